@@ -1,0 +1,141 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+COPY_BUFFER_BYTES = 1 << 20
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches exactly ``path``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Path and size of everything under ``folder`` that matches a glob pattern, in order of path."""
+    file_system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    found = file_system.globStatus(location) or []
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under a path; 0 if there is nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of every data file under the paths, left unread."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see either its old content or all of the new."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder or '.'}/_{name}.{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    publish(spark, draft, path)
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Make a new file of the bytes of ``parts``, which lie in the same folder and may be used up.
+
+    HDFS only relinks the parts' blocks. Stores that can't do so get the bytes through a fixed buffer.
+    """
+    file_system, location = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    sources = [hadoop.fs.Path(part) for part in parts]
+    target = file_system.create(location, False)
+    if file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+        target.close()
+        file_system.concat(location, _java_array(spark, hadoop.fs.Path, sources))
+        return
+    try:
+        for source in sources:
+            stream = file_system.open(source)
+            try:
+                hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
+            finally:
+                stream.close()
+    finally:
+        target.close()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name in one step, superseding an earlier file of that name."""
+    file_system, target = _resolve(spark, path)
+    hadoop_fs = spark._jvm.org.apache.hadoop.fs
+    context = hadoop_fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    rename = getattr(hadoop_fs, "Options$Rename")
+    context.rename(hadoop_fs.Path(draft), target, _java_array(spark, rename, [rename.OVERWRITE]))
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that supersedes what an earlier Spark write left in ``folder``, and nothing else.
+
+    Spark's overwrite mode would take any other content with it, so a path that has any is refused.
+    """
+    spark = rows.sparkSession
+    file_system, location = _resolve(spark, folder)
+
+    def entries(pattern: str) -> int:
+        return len(file_system.globStatus(_resolve(spark, f"{literal_glob(folder)}/{pattern}")[1]) or [])
+
+    if file_system.exists(location) and (
+        file_system.getFileStatus(location).isFile()
+        or entries("*") > entries("{part-*,_SUCCESS,_temporary,.*.crc}")
+    ):
+        raise FileExistsError(f"{folder} holds something other than the output of a Spark write")
+    return rows.write.mode("overwrite")
+
+
+class PrivateFolder:
+    """A folder with a new, unique name. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_when_application_ends(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_array(spark: SparkSession, element_class, elements: Sequence):
+    array = spark.sparkContext._gateway.new_array(element_class, len(elements))
+    for position, element in enumerate(elements):
+        array[position] = element
+    return array

@@ -1,0 +1,87 @@
+"""Where jobs keep what they need more than once.
+
+Everything written here goes to the shared folder that ``spark.checkpoint.dir`` names, so it outlives any
+executor.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from churnloom.sources.files import PrivateFolder, replacing
+
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="churnloom-"))
+    return context.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """A job's own folder: ``<output_dir>/<job>``, or a new one in the shared folder."""
+    if output_dir is None:
+        return PrivateFolder(spark, shared_folder(spark), job).path
+    return f"{output_dir.rstrip('/')}/{job}"
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows as a Parquet table, in place of an earlier one, and return them as stored."""
+    replacing(rows, folder).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. The copy lasts as long as the ``scratch_scope`` or the application."""
+    spark = rows.sparkSession
+    scratch = PrivateFolder(spark, shared_folder(spark), "scratch")
+    stored = store(rows, scratch.path)
+    if scope := _scratch_scope.get():
+        scope.enter_context(scratch)
+    else:
+        scratch.remove_when_application_ends()
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that a block materializes when it ends, as each batch of an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
+@contextmanager
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost blocks are recomputed from lineage.
+
+    ``eager`` fills the cache first, so that actions run side by side don't each compute the rows.
+    """
+    rows.persist()
+    try:
+        if eager:
+            rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Statistics or model parameters as a DataFrame that takes no tasks to produce."""
+    schema = StructType.fromDDL(ddl)
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
