@@ -29,10 +29,15 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isin(0, 1))
 
 
+def without_nulls(rows: DataFrame) -> DataFrame:
+    """The rows that have every value. Columns that can't be null aren't computed just to be tested."""
+    return rows.dropna(subset=[field.name for field in rows.schema if field.nullable])
+
+
 def complete_cases(features: DataFrame) -> DataFrame:
     """The rows with a label and every predictor. A blank gender is a level of its own and drops no row."""
     gender = F.when(F.col("gender") != "", F.col("gender")).otherwise(UNKNOWN)
-    return labelled(features).select(KEY, LABEL, *FOREST_PREDICTORS).withColumn("gender", gender).dropna()
+    return without_nulls(labelled(features).select(KEY, LABEL, *FOREST_PREDICTORS).withColumn("gender", gender))
 
 
 def design_matrix(cases: DataFrame, label: str = LABEL, predictors: Sequence[str] = FOREST_PREDICTORS) -> DataFrame:

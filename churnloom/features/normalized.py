@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.features.tables import TRAIN_ENCODED
+from churnloom.features.tables import FLAGS, TRAIN_ENCODED
 from churnloom.operators.profiling import numeric_columns
 from churnloom.operators.scaling import CLIP_DEVIATIONS, Normalizer
 from churnloom.schemas import KEY, LABEL
@@ -20,7 +20,8 @@ def predictors_of(features: DataFrame) -> list[str]:
 
 
 def fit_normalizer(features: DataFrame, deviations: float | None = CLIP_DEVIATIONS) -> Normalizer:
-    return Normalizer.fit(features, predictors_of(features), deviations)
+    """Learn the scale of every predictor that the data shows to be continuous. Known flags needn't be examined."""
+    return Normalizer.fit(features, [name for name in predictors_of(features) if name not in FLAGS], deviations)
 
 
 def model_inputs(features: DataFrame, normalizer: Normalizer) -> DataFrame:

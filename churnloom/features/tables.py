@@ -19,6 +19,7 @@ from churnloom.sources.tables import is_csv, read_tables
 from churnloom.sources.workspace import materialize
 
 GENDER_FLAGS = ("gen_male", "gen_female", "gen_unk")
+FLAGS = (*GENDER_FLAGS, "reg_via_unk")
 PAYMENT_FEATURES = ("days_since_last_trans", "payment_plan_days", "actual_amount_paid")
 USAGE_FEATURES = ("lcount", "num_unq", "total_secs")
 
@@ -165,7 +166,7 @@ _NON_MEASURE_TYPES = {
     "texpdate": "date",
     "registered_via": "bigint",
     "payment_method_id": "bigint",
-    **dict.fromkeys((*GENDER_FLAGS, "reg_via_unk"), "int"),
+    **dict.fromkeys(FLAGS, "int"),
 }
 
 

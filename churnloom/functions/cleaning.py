@@ -31,5 +31,4 @@ def capped(count: Column, cap: int, missing: int = SENTINEL) -> Column:
 
 def signed_gender(gender: Column) -> Column:
     """-1 for female and 1 for male, in any letter case; 0 for everything else."""
-    lowered = F.lower(gender)
-    return F.when(lowered == "female", -1).when(lowered == "male", 1).otherwise(0)
+    return F.when(gender.rlike(r"(?i)\Afemale\z"), -1).when(gender.rlike(r"(?i)\Amale\z"), 1).otherwise(0)

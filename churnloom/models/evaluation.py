@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.features.cases import labelled
+from churnloom.functions.cleaning import clamp
 from churnloom.functions.statistics import log_loss, squared_error
 from churnloom.operators.profiling import per_name
 from churnloom.operators.ranking import quantile_summary
@@ -34,16 +35,12 @@ def probability_summary(scored: DataFrame, group: str, weight: str | None = None
 
 def calibration(scored: DataFrame, bands: int = BANDS) -> DataFrame:
     """Predicted against observed churn in equally wide bands of ``probability``, empty ones included."""
-    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int").alias("band")
-    observed = (
-        scored.dropna(subset="probability")
-        .groupBy(band)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum(LABEL).alias("churned"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg(LABEL).alias("churn_rate"),
-        )
+    band = clamp(F.floor(F.col("probability") * bands), 0, bands - 1).cast("int").alias("band")
+    observed = scored.groupBy(band).agg(
+        F.count("*").alias("row_count"),
+        F.sum(LABEL).alias("churned"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("churn_rate"),
     )
     every_band = scored.sparkSession.range(bands, numPartitions=1).select(F.col("id").cast("int").alias("band"))
     return every_band.join(observed, "band", "left").fillna(0, ["row_count", "churned"])

@@ -10,17 +10,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnloom.features.cases import labelled
+from churnloom.features.cases import labelled, without_nulls
 from churnloom.features.normalized import predictors_of
 from churnloom.functions.statistics import varies
 from churnloom.models.folds import FOLD_SEED, FOLDS, fold_number
 from churnloom.models.newton import NO_FOLD, Design, Fits, fit_together
+from churnloom.operators.matrix_sums import RowBlocks, row_blocks
 from churnloom.operators.profiling import per_name
 from churnloom.schemas import KEY, LABEL
-from churnloom.sources.workspace import cached, small_table
+from churnloom.sources.workspace import small_table
 
 PATH_STEPS = 100
 
@@ -28,7 +29,12 @@ PATH_STEPS = 100
 PATH_END = 1e-4
 
 # A row costs far more to compute on than to read, so tasks are sized by rows and not by bytes.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 4_000, 1_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 500_000
+
+# A variance that is this small beside the mean square is floating-point noise.
+_VARIANCE_NOISE = 1e-13
+
+_NEEDS_BOTH_LABELS = f"The lasso needs training rows of both labels, {LABEL} 0 and {LABEL} 1"
 
 
 @dataclass(frozen=True)
@@ -96,7 +102,7 @@ class CrossValidation:
 
 def training_rows(features: DataFrame) -> DataFrame:
     """The rows that can be fitted: those with a label and no null."""
-    return labelled(features).dropna()
+    return without_nulls(labelled(features))
 
 
 def screen_predictors(rows: DataFrame) -> DataFrame:
@@ -120,13 +126,13 @@ def fit_lasso(rows: DataFrame, penalty: float) -> LassoModel:
     if not penalty >= 0:
         raise ValueError(f"The penalty can't be {penalty}")
     penalties = np.array([penalty], dtype=float)
-    with _prepared(rows, F.lit(1)) as problem:
+    with _prepared(rows) as problem:
         return problem.models(penalties, problem.fit_all_rows(penalties))[0]
 
 
 def fit_path(rows: DataFrame, steps: int = PATH_STEPS) -> list[LassoModel]:
     """Fits at geometrically falling penalties, starting at the smallest that keeps every predictor out."""
-    with _prepared(rows, F.lit(1)) as problem:
+    with _prepared(rows) as problem:
         penalties = problem.penalty_path(steps)
         return problem.models(penalties, problem.fit_all_rows(penalties))
 
@@ -138,8 +144,7 @@ def cross_validate(
 
     Without a key column, rows are assigned to folds by their values.
     """
-    fold = fold_number(folds, seed, [KEY] if KEY in rows.columns else rows.columns)
-    with _prepared(rows, fold) as problem:
+    with _prepared(rows, folds, seed) as problem:
         used = np.flatnonzero(problem.design.fold_sizes)
         if len(used) < 2:
             raise ValueError("Cross-validation needs training rows in at least two folds")
@@ -155,30 +160,43 @@ def cross_validate(
 
 
 class _Moments:
-    """Means, spreads and label covariances of the predictors, pooled over the given folds' statistics."""
+    """The churn share, and the predictors' means, spreads and covariances with the label, from their sums."""
 
-    def __init__(self, folds: Sequence[Row]):
-        def pooled(per_fold: np.ndarray) -> np.ndarray:
-            return np.average(per_fold, axis=0, weights=[fold.size for fold in folds])
+    def __init__(self, sums: np.ndarray):
+        plain, squared, with_label = sums / sums[0, 0]
+        self.churn_share, self.mean = with_label[0], plain[1:]
+        variance = squared[1:] - self.mean**2
+        self.varies = variance > _VARIANCE_NOISE * squared[1:]
+        self.stddev = np.sqrt(np.where(self.varies, variance, 0))
+        self.covariance = with_label[1:] - self.mean * self.churn_share
 
-        shares = np.array([fold.churn_share for fold in folds])
-        means, variances, covariances, lows, highs = (
-            np.array([fold[name] for fold in folds]) for name in ("mean", "variance", "covariance", "low", "high")
-        )
-        self.churn_share, self.mean = pooled(shares), pooled(means)
-        self.varies = lows.min(axis=0) < highs.max(axis=0)
-        self.stddev = np.sqrt(pooled(variances + (means - self.mean) ** 2)) * self.varies
-        self.covariance = pooled(covariances + (means - self.mean) * (shares - self.churn_share)[:, None])
+    @staticmethod
+    def sums_per_fold(blocks: RowBlocks, folds: int) -> np.ndarray:
+        """By fold number, the sums of the constant and the predictors: plain, squared and times the label."""
+
+        def block_sum(block: np.ndarray) -> np.ndarray:
+            in_fold, label, values = np.arange(folds + 1)[:, None] == block[:, 0], block[:, 1:2], block[:, 2:]
+            return in_fold @ np.hstack([values, values**2, values * label])
+
+        return blocks.sum(block_sum).reshape(folds + 1, 3, -1)
 
 
-@dataclass(frozen=True)
 class _Problem:
-    """Training rows made ready for the solver, which sees only the varying predictors, standardized."""
+    """Training rows made ready for the solver, which sees only the varying predictors, standardized.
+
+    The blocks hold the predictors less ``origin``, so that sums of their squares lose no precision.
+    """
 
-    predictors: Sequence[str]
-    folds: Sequence[Row]
-    moments: _Moments
-    design: Design
+    def __init__(self, blocks: RowBlocks, origin: dict[str, float], folds: int):
+        self.origin = origin
+        self.fold_sums = _Moments.sums_per_fold(blocks, folds)
+        self.moments = moments = _Moments(self.fold_sums.sum(axis=0))
+        if not 0 < moments.churn_share < 1:
+            raise ValueError(_NEEDS_BOTH_LABELS)
+        centred = np.vstack([-moments.mean, np.eye(len(origin))])
+        intercept = np.eye(len(origin) + 1, 1)
+        basis = np.hstack([intercept, centred[:, moments.varies] / moments.stddev[moments.varies]])
+        self.design = Design(blocks, basis, self.fold_sums[:, 0, 0])
 
     def penalty_path(self, steps: int) -> np.ndarray:
         varying = self.moments.varies
@@ -198,13 +216,12 @@ class _Problem:
         return fit_together(self.design, costs, np.repeat(folds, len(penalties)), start)
 
     def models(self, penalties: np.ndarray, fits: Fits) -> list[LassoModel]:
-        varying = self.moments.varies
-        coefficients = np.zeros((len(penalties), len(self.predictors)))
-        coefficients[:, varying] = fits.weights[:, 1:] / self.moments.stddev[varying]
-        intercepts = fits.weights[:, 0] - coefficients @ self.moments.mean
+        terms = fits.weights @ self.design.basis.T
+        coefficients = terms[:, 1:]
+        intercepts = terms[:, 0] - coefficients @ np.array(list(self.origin.values()))
         objectives = fits.loss + penalties * (np.abs(coefficients) @ self.moments.stddev)
         return [
-            LassoModel(penalty, intercept, dict(zip(self.predictors, weights)), objective, 2 * loss)
+            LassoModel(penalty, intercept, dict(zip(self.origin, weights)), objective, 2 * loss)
             for penalty, intercept, weights, objective, loss in zip(
                 *(values.tolist() for values in (penalties, intercepts, coefficients, objectives, fits.loss))
             )
@@ -216,42 +233,21 @@ class _Problem:
         A predictor that is constant there only duplicates the intercept, so any cost above 0 keeps it out.
         """
         varying = self.moments.varies
-        fitted = _Moments([fold for fold in self.folds if fold.number != left_out])
+        fitted = _Moments(np.delete(self.fold_sums, left_out, axis=0).sum(axis=0))
         relative = fitted.stddev[varying] / self.moments.stddev[varying]
         return np.array([0, *np.where(relative > 0, relative, 1)])
 
 
 @contextmanager
-def _prepared(rows: DataFrame, fold: Column) -> Iterator[_Problem]:
+def _prepared(rows: DataFrame, folds: int = 1, seed: int = FOLD_SEED) -> Iterator[_Problem]:
     predictors = predictors_of(rows)
-    folds = _fold_statistics(rows, predictors, fold)
-    moments = _Moments(folds) if folds else None
-    if moments is None or not 0 < moments.churn_share < 1:
-        raise ValueError(f"The lasso needs training rows of both labels, {LABEL} 0 and {LABEL} 1")
-
-    sizes = np.bincount([one.number for one in folds], weights=[one.size for one in folds])
+    least = F.struct(*(F.min(name).cast("double").alias(name) for name in predictors))
+    row_count, origin = rows.agg(F.count("*"), least).first()
+    if not row_count:
+        raise ValueError(_NEEDS_BOTH_LABELS)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = math.ceil(max(sizes.sum() / _MOST_ROWS_PER_TASK, min(sizes.sum() / _FEWEST_ROWS_PER_TASK, cores)))
-    standardized = [
-        ((F.col(predictors[at]) - float(moments.mean[at])) / float(moments.stddev[at])).alias(predictors[at])
-        for at in np.flatnonzero(moments.varies)
-    ]
-    numbers = rows.select(fold.alias("_fold"), F.col(LABEL).cast("double"), F.lit(1.0).alias("_one"), *standardized)
-    with cached(numbers.repartition(partitions)) as kept:
-        yield _Problem(predictors, folds, moments, Design(kept, partitions, sizes))
-
-
-def _fold_statistics(rows: DataFrame, predictors: Sequence[str], fold: Column) -> list[Row]:
-    aggregates = {
-        "mean": F.avg,
-        "variance": F.var_pop,
-        "covariance": lambda name: F.covar_pop(name, LABEL),
-        "low": F.min,
-        "high": F.max,
-    }
-    per_fold = rows.groupBy(fold.alias("number")).agg(
-        F.count("*").alias("size"),
-        F.avg(LABEL).alias("churn_share"),
-        *(F.array(*map(aggregate, predictors)).alias(name) for name, aggregate in aggregates.items()),
-    )
-    return sorted(per_fold.collect())
+    partitions = math.ceil(max(row_count / _MOST_ROWS_PER_TASK, min(row_count / _FEWEST_ROWS_PER_TASK, cores)))
+    fold = fold_number(folds, seed, [KEY] if KEY in rows.columns else rows.columns)
+    shifted = ((F.col(name) - origin[name]).alias(name) for name in predictors)
+    with row_blocks(rows.select(fold.alias("_fold"), LABEL, F.lit(1).alias("_one"), *shifted), partitions) as blocks:
+        yield _Problem(blocks, origin.asDict(), folds)

@@ -14,9 +14,8 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from churnloom.operators.matrix_sums import sum_over_blocks
+from churnloom.operators.matrix_sums import RowBlocks
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +28,8 @@ HELD_OUT_MARGIN = 1e-5
 TOLERANCE = 1e-10
 MAX_PASSES = 100
 
-# Cells of the rows-by-fits matrices that a task works on at a time, chosen to stay in the processor's cache.
-_BLOCK_CELLS = 1 << 16
+# Rows that a task works on at a time, few enough for its fits-by-rows matrices to stay in the processor's cache.
+_BLOCK_ROWS = 256
 
 # Added to the Hessian's diagonal, since flags that sum to 1 make it singular. It doesn't move the optimum.
 _DAMPING = 1e-10
@@ -40,13 +39,14 @@ _MAX_SWEEPS = 200
 
 @dataclass(frozen=True)
 class Design:
-    """Cached training rows: fold number, 0/1 label, a constant 1 and the standardized predictors.
+    """Training rows, each a fold number, a 0/1 label, a constant 1 and the predictors.
 
+    ``basis`` maps the constant and the predictors to the terms that are fitted, the intercept being the first.
     ``fold_sizes[f]`` is the number of rows in fold ``f``; no row is in ``NO_FOLD``.
     """
 
-    rows: DataFrame
-    partitions: int
+    rows: RowBlocks
+    basis: np.ndarray
     fold_sizes: np.ndarray
 
 
@@ -89,13 +89,13 @@ def fit_together(design: Design, costs: np.ndarray, held_out: np.ndarray, start:
 def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
     """One pass over the data: each fit's mean loss, held-out loss, gradient and Hessian at its weights."""
     count, width = weights.shape
-    left, right = np.triu_indices(width)
+    basis, (left, right) = design.basis, np.triu_indices(width)
     least_loss, most_loss = -math.log1p(-HELD_OUT_MARGIN), -math.log(HELD_OUT_MARGIN)
 
     def block_sum(block: np.ndarray) -> np.ndarray:
         learned = held_out[:, None] != block[:, 0]
         # With churners' signs flipped, a positive margin is a mistake for both labels.
-        signed = block[:, 2:] * (1 - 2 * block[:, 1:2])
+        signed = block[:, 2:] @ basis * (1 - 2 * block[:, 1:2])
         odds = np.exp(np.minimum(weights @ signed.T, 700))
         losses, miss = np.log1p(odds), odds / (1 + odds) * learned
         return np.column_stack(
@@ -107,8 +107,7 @@ def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> t
             ]
         )
 
-    block_rows = max(_BLOCK_CELLS // count, len(left))
-    sums = sum_over_blocks(design.rows, design.partitions, block_sum, block_rows).reshape(count, -1)
+    sums = design.rows.sum(block_sum, _BLOCK_ROWS).reshape(count, -1)
     means = sums / (design.fold_sizes.sum() - design.fold_sizes[held_out])[:, None]
     hessian = np.empty((count, width, width))
     hessian[:, left, right] = hessian[:, right, left] = means[:, 2 + width :]
@@ -121,22 +120,34 @@ def _minimize_quadratic(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarra
     A sweep of coordinate descent decides which weights are nonzero. Solving for those exactly, up to the first
     change of sign, avoids the crawl that coordinate descent alone has on correlated predictors.
     """
-    weights = start.copy()
-    width = weights.shape[1]
+    weights, pending = start.copy(), np.arange(len(start))
     for _ in range(_MAX_SWEEPS):
-        for at in range(width):
-            curvature = hessian[:, at, at]
-            pull = curvature * weights[:, at] - linear[:, at] - np.vecdot(hessian[:, at], weights)
-            excess = np.abs(pull) - cost[:, at]
-            weights[:, at] = np.where(excess > _SLOPE_NOISE, np.sign(pull) * excess / curvature, 0)
-
-        free = weights != 0
-        slope = linear + np.matvec(hessian, weights) + cost * np.sign(weights)
-        if np.all(np.abs(slope) <= np.where(free, 0, cost) + 10 * _SLOPE_NOISE):
+        problem = hessian[pending], linear[pending], cost[pending]
+        weights[pending], optimal = _solve_nonzero(*problem, _sweep(*problem, weights[pending]))
+        pending = pending[~optimal]
+        if not len(pending):
             break
-        system = np.where(free[:, :, None] & free[:, None, :], hessian, np.eye(width))
-        step = -np.linalg.solve(system, (slope * free)[:, :, None])[:, :, 0]
-        to_zero = np.divide(-weights, step, out=np.full_like(step, np.inf), where=(cost > 0) & (weights * step < 0))
-        length = np.minimum(to_zero.min(axis=1, keepdims=True), 1)
-        weights = np.where(to_zero <= length, 0, weights + length * step)
     return weights
+
+
+def _sweep(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    for at in range(weights.shape[1]):
+        curvature = hessian[:, at, at]
+        pull = curvature * weights[:, at] - linear[:, at] - np.vecdot(hessian[:, at], weights)
+        excess = np.abs(pull) - cost[:, at]
+        weights[:, at] = np.where(excess > _SLOPE_NOISE, np.sign(pull) * excess / curvature, 0)
+    return weights
+
+
+def _solve_nonzero(
+    hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The improved weights, and which fits were at their minimum already."""
+    free = weights != 0
+    slope = linear + np.matvec(hessian, weights) + cost * np.sign(weights)
+    optimal = np.all(np.abs(slope) <= np.where(free, 0, cost) + 10 * _SLOPE_NOISE, axis=1)
+    system = np.where(free[:, :, None] & free[:, None, :], hessian, np.eye(weights.shape[1]))
+    step = -np.linalg.solve(system, (slope * free * ~optimal[:, None])[:, :, None])[:, :, 0]
+    to_zero = np.divide(-weights, step, out=np.full_like(step, np.inf), where=(cost > 0) & (weights * step < 0))
+    length = np.minimum(to_zero.min(axis=1, keepdims=True), 1)
+    return np.where(to_zero <= length, 0, weights + length * step), optimal

@@ -1,44 +1,69 @@
-"""Adding up a fixed-size matrix over all rows of a numeric table."""
+"""Adding up fixed-size matrices over all rows of a numeric table, many times over.
+
+This is for iterative fits whose totals have far more cells than an aggregation could have columns. The functions
+that tasks run are closures over numpy and Arrow only, so executors don't need this package installed.
+"""
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from churnloom.sources.workspace import cached
+
 # No task, nor the caller, receives many more partial sums than this.
 FAN_IN = 32
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def sum_over_blocks(
-    rows: DataFrame, partitions: int, block_sum: Callable[[np.ndarray], np.ndarray], block_rows: int
-) -> np.ndarray:
-    """The flattened total of ``block_sum`` over blocks of rows, each given as a two-dimensional array.
+@dataclass(frozen=True)
+class RowBlocks:
+    """A numeric table as cached blocks of doubles, which a pass hands to numpy without touching single rows."""
+
+    blocks: DataFrame
+    partitions: int
+    width: int
+
+    def sum(self, function: Callable[[np.ndarray], np.ndarray], rows_at_a_time: int = 10_000) -> np.ndarray:
+        """The flattened total of ``function`` over all rows, which it gets as two-dimensional arrays.
+
+        Each partition emits one partial sum, and those are added up in a tree of shuffles.
+        """
+        width = self.width
+
+        def over_rows(values: np.ndarray) -> np.ndarray:
+            block = values.reshape(-1, width)
+            return sum(function(block[at : at + rows_at_a_time]) for at in range(0, len(block), rows_at_a_time))
+
+        partial_sums, partitions = _add_per_partition(self.blocks, over_rows), self.partitions
+        while partitions > FAN_IN:
+            partitions = math.ceil(partitions / FAN_IN)
+            partial_sums = _add_per_partition(partial_sums.repartition(partitions), np.asarray)
+        return sum(np.frombuffer(partial.doubles) for partial in partial_sums.collect())
+
 
-    This is for totals with far more cells than an aggregation could have columns. ``rows`` must not be empty,
-    and has ``partitions`` partitions. Each emits one partial sum, and those are added in a tree of shuffles.
-    """
+@contextmanager
+def row_blocks(rows: DataFrame, partitions: int) -> Iterator[RowBlocks]:
+    """Spread a non-empty table of numbers without nulls evenly, and keep it packed for the length of a block."""
 
-    def adding(terms: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Callable[[Batches], Batches]:
-        def add(batches: Batches) -> Batches:
-            total = sum(term for batch in batches for term in terms(batch))
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
+    def pack(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            block = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float, copy=False)
+            yield pa.record_batch({"doubles": [block.tobytes()]})
 
-        return add
+    with cached(rows.repartition(partitions).mapInArrow(pack, "doubles binary")) as blocks:
+        yield RowBlocks(blocks, partitions, len(rows.columns))
 
-    def of_rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        values = np.column_stack([column.to_numpy() for column in batch.columns])
-        return (block_sum(values[start : start + block_rows]) for start in range(0, len(values), block_rows))
 
-    def of_partial_sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (np.frombuffer(partial.as_buffer()) for partial in batch["total"])
+def _add_per_partition(packed: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def add(batches: Batches) -> Batches:
+        total = sum(term(np.frombuffer(values.as_buffer())) for batch in batches for values in batch["doubles"])
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"doubles": [total.tobytes()]})
 
-    partial_sums = rows.mapInArrow(adding(of_rows), "total binary")
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        partial_sums = partial_sums.repartition(partitions).mapInArrow(adding(of_partial_sums), "total binary")
-    return sum(np.frombuffer(partial.total) for partial in partial_sums.collect())
+    return packed.mapInArrow(add, "doubles binary")

@@ -1,5 +1,6 @@
 """Building input folders, and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,11 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from churnloom.operators.joins import BROADCAST_BYTES_SETTING
+from churnloom.operators.skew import ROWS_PER_SLICE_SETTING
 from churnloom.schemas import Table
 from churnloom.sql_specs import sql_spec
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 
+# Under these settings nothing is small enough to broadcast, and a dozen rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0, ROWS_PER_SLICE_SETTING: 12}
+
 
 def write_rows(folder: Path, table: Table, rows: Iterable[Sequence], part: str = "0") -> None:
     """Add a Parquet file of rows to a table in an input folder."""
@@ -29,6 +35,15 @@ def read_rows(folder: str | Path, table: Table) -> list[tuple]:
     return as_tuples(pq.read_table(Path(folder) / f"{table.name}.parquet", columns=table.columns))
 
 
+def read_csv_records(path: Path) -> list[dict[str, str]]:
+    """The records of a CSV file or a folder of shards, as another tool would read them."""
+    records = []
+    for shard in sorted(path.glob("*.csv")) if path.is_dir() else [path]:
+        with shard.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text, strict=True)
+    return records
+
+
 def run_sql(folder: str | Path, query: str) -> pa.Table:
     """The result of a DuckDB query over the Parquet tables of an input folder."""
     with duckdb.connect() as database:
