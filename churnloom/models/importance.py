@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from churnloom.features.cases import FOREST_PREDICTORS
 from churnloom.functions.statistics import squared_error
-from churnloom.models.forest import ChurnForest, task_count
-from churnloom.operators.row_identity import with_donor, with_row_ids
-from churnloom.schemas import KEY, LABEL
+from churnloom.models.forest import ChurnForest, identified, task_count
+from churnloom.operators.row_identity import with_donor
+from churnloom.schemas import LABEL
 from churnloom.sources.workspace import small_table
 
 _UNSHUFFLED = "nothing"
@@ -33,8 +33,7 @@ def permutation_importance(forest: ChurnForest, unseen: DataFrame, seed: int = 1
         raise ValueError("Permutation importance needs at least one held-out row")
     variants = (_UNSHUFFLED, *FOREST_PREDICTORS)
     tasks = task_count(row_count * len(variants))
-    identified = with_row_ids(unseen.select(KEY, LABEL, *FOREST_PREDICTORS), tasks)
-    paired = with_donor(identified, FOREST_PREDICTORS, row_count, tasks, seed)
+    paired = with_donor(identified(unseen, tasks), FOREST_PREDICTORS, row_count, tasks, seed)
     altered = (
         F.struct(
             F.lit(shuffled).alias("shuffled"),

@@ -77,7 +77,7 @@ class HotKeys:
         """
         if not self.slices:
             return rows
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        draw = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
         chosen = F.coalesce(F.pmod(draw, F.col(_SLICES)).cast("int") + 1, F.lit(0))
         return self._with_slice_count(rows).select(*rows.columns, chosen.alias(SLICE))
 

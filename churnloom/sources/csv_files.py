@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnloom.functions.cleaning import nan_to_null
 from churnloom.functions.csv_fields import is_missing
@@ -62,9 +62,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     ``types`` applies by header name, whatever the order of columns; columns that it doesn't name stay text.
     Without it, types are inferred. Text where a number belongs, or a shard with another header, is an error.
     """
-    rows = _reader(spark, path).csv(path, inferSchema=types is None)
+    reader = _reader(spark, path)
+    rows = reader.csv(path, inferSchema=types is None)
     if rows.columns[:1] == [_ROW_INDEX]:
-        rows = rows.drop(_ROW_INDEX)
+        # Every file's header is checked against the schema, so that must have the name as it is written.
+        as_written = StructType([StructField("", StringType()), *rows.schema[1:]])
+        rows = reader.schema(as_written).csv(path).toDF(*rows.columns).drop(_ROW_INDEX)
     return with_types(rows, types) if types else rows
 
 

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -105,5 +106,14 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stopping_at(module, function: str):
+    """Makes the job in a block stop when it gets to a function."""
+    return mock.patch.object(module, function, side_effect=Stop)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
