@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnloom.functions.cleaning import capped
 from churnloom.functions.dates import AS_OF, days_before, decode_date
 from churnloom.functions.flags import has_activity
+from churnloom.operators.joins import merge_by_key
 from churnloom.schemas import KEY, USAGE_MEASURES
 
 
@@ -105,12 +106,8 @@ def activity_snapshot(members: DataFrame, payments: DataFrame, logs: DataFrame,
     def or_zero(name: str, alias: str | None = None) -> Column:
         return F.coalesce(name, F.lit(0)).alias(alias or name)
 
-    everyone = (
-        members.select(KEY, F.lit(True).alias("has_profile"))
-        .join(PAYING.summarize(payments), KEY, "full")
-        .join(USING.summarize(logs), KEY, "full")
-    )
-    return everyone.select(
+    profiles = members.select(KEY, F.lit(True).alias("has_profile"))
+    return merge_by_key(KEY, profiles, PAYING.summarize(payments), USING.summarize(logs)).select(
         KEY,
         F.col("has_profile").isNotNull().alias("has_profile"),
         or_zero(PAYING.count),

@@ -12,7 +12,8 @@ from churnloom.features.payments import PRECEDENCE, current_payments, recency, w
 from churnloom.features.profile import with_profile_features
 from churnloom.functions.cleaning import clean_age
 from churnloom.functions.dates import AS_OF, decode_date
-from churnloom.operators.joins import attach
+from churnloom.operators.joins import attach, merge_by_key, narrowed
+from churnloom.operators.latest import greatest_row
 from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USAGE_MEASURES, USER_LOGS, Table
 from churnloom.sources.csv_files import read_csv, with_types, without_nan
 from churnloom.sources.tables import is_csv, read_tables
@@ -65,6 +66,11 @@ def with_scoring_features(rows: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return with_subscriber_features(rows, as_of).withColumns(recency(as_of))
 
 
+def without_ties(features: DataFrame) -> DataFrame:
+    """Of a subscriber's rows, which differ only in their equally late payments, that of the current payment."""
+    return greatest_row(features, KEY, PRECEDENCE[1:])
+
+
 def with_narrow_features(rows: DataFrame) -> DataFrame:
     """Derive the features of the narrow scoring table, each row as of the day in its own ``as_of`` column."""
     since_payment = F.datediff("as_of", decode_date(F.col("transaction_date")))
@@ -78,19 +84,23 @@ def with_narrow_features(rows: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, input_dir: str, *cohorts: Table) -> tuple[History, *tuple[DataFrame, ...]]:
-    """The history in an input folder, followed by the cohorts asked for."""
+    """The history in an input folder, as far as the given cohorts need it, followed by those cohorts."""
     members, payments, logs, *cohort_rows = read_tables(spark, input_dir, MEMBERS, PAYMENTS, USER_LOGS, *cohorts)
-    return History.of(members, payments, logs), *cohort_rows
+    return History.of(*narrowed([members, payments, logs], cohort_rows, KEY)), *cohort_rows
 
 
 def training_and_scoring(
     spark: SparkSession, input_dir: str, columns: Sequence[str], as_of: date = AS_OF
 ) -> tuple[DataFrame, DataFrame]:
-    """The given feature columns for both cohorts, with the training rows stored for repeated passes."""
+    """The given feature columns for both cohorts, stored for repeated passes. The scoring rows have no label.
+
+    The cohorts overlap, so their features are built together, in a single pass over the history.
+    """
     history, training, scoring = read_history(spark, input_dir, TRAINING_COHORT, SCORING_COHORT)
-    history = history.with_stored_usage(columns)
-    training_rows = materialize(history.training_rows(training, as_of).select(*columns))
-    return training_rows, history.scoring_rows(scoring, as_of).select(*columns)
+    either = merge_by_key(KEY, training.withColumn("_trains", F.lit(True)), scoring.selectExpr(KEY, "true AS _scores"))
+    stored = materialize(history.training_rows(either, as_of).select(*columns, "_trains", "_scores"))
+    to_score = stored.where("_scores").select(*columns).drop(LABEL)
+    return stored.where("_trains").select(*columns), without_ties(to_score)
 
 
 @dataclass(frozen=True)

@@ -48,12 +48,11 @@ def is_malformed_number(field: Column, kind: str) -> Column:
 
 
 def field_value(field: Column, kind: str) -> Column:
-    """A well-formed field as a value of the given type."""
+    """A field as a value of the given type. It must not be malformed."""
     if kind == "string":
         return F.when(~is_missing(field), field_text(field))
-    if kind == "bigint":
-        return F.substring_index(field, ".", 1).try_cast(kind)
-    return F.when(~is_missing(field), field.try_cast(kind))
+    digits = F.substring_index(field, ".", 1) if kind == "bigint" else field
+    return F.when(~is_missing(field), digits.try_cast(kind))
 
 
 def narrowest_type(field: Column) -> Column:

@@ -28,8 +28,8 @@ HELD_OUT_MARGIN = 1e-5
 TOLERANCE = 1e-10
 MAX_PASSES = 100
 
-# Rows that a task works on at a time, few enough for its fits-by-rows matrices to stay in the processor's cache.
-_BLOCK_ROWS = 256
+# The size of the fits-by-rows matrices that a task works on, small enough to stay in the processor's cache.
+_CELLS_AT_A_TIME = 50_000
 
 # Added to the Hessian's diagonal, since flags that sum to 1 make it singular. It doesn't move the optimum.
 _DAMPING = 1e-10
@@ -87,31 +87,40 @@ def fit_together(design: Design, costs: np.ndarray, held_out: np.ndarray, start:
 
 
 def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One pass over the data: each fit's mean loss, held-out loss, gradient and Hessian at its weights."""
+    """One pass over the data: each fit's mean loss, held-out loss, gradient and Hessian at its weights.
+
+    Fits with equal weights, as those of one penalty have at their start, share the work on each fold.
+    """
     count, width = weights.shape
     basis, (left, right) = design.basis, np.triu_indices(width)
+    points, point_of_fit = np.unique(weights, axis=0, return_inverse=True)
     least_loss, most_loss = -math.log1p(-HELD_OUT_MARGIN), -math.log(HELD_OUT_MARGIN)
 
-    def block_sum(block: np.ndarray) -> np.ndarray:
-        learned = held_out[:, None] != block[:, 0]
-        # With churners' signs flipped, a positive margin is a mistake for both labels.
-        signed = block[:, 2:] @ basis * (1 - 2 * block[:, 1:2])
-        odds = np.exp(np.minimum(weights @ signed.T, 700))
-        losses, miss = np.log1p(odds), odds / (1 + odds) * learned
-        return np.column_stack(
-            [
-                losses.sum(axis=1, where=learned),
-                losses.clip(least_loss, most_loss).sum(axis=1, where=~learned),
-                miss @ signed,
-                (miss * (1 - miss)) @ (signed[:, left] * signed[:, right]),
-            ]
-        )
-
-    sums = design.rows.sum(block_sum, _BLOCK_ROWS).reshape(count, -1)
+    def sums_at(some_points: np.ndarray, signed: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        odds = np.exp((some_points @ signed).clip(-700, 700))
+        hit = 1 / (1 + odds)
+        losses, miss = -np.log(hit), odds * hit
+        held = losses.clip(least_loss, most_loss).sum(axis=1)
+        return np.column_stack([held, losses.sum(axis=1), miss @ signed.T, (miss * hit) @ pairs.T])
+
+    def sums_per_fit(block: np.ndarray) -> np.ndarray:
+        total = np.zeros((count, 2 + width + len(left)))
+        for fold in np.unique(block[:, 0]):
+            rows, judged = block[block[:, 0] == fold].T, held_out == fold
+            # With churners' signs flipped, a positive margin is a mistake for both labels.
+            signed = basis.T @ rows[2:] * (1 - 2 * rows[1])
+            pairs = signed[left] * signed[right]
+            groups = np.array_split(points, min(len(points), math.ceil(len(points) * len(rows.T) / _CELLS_AT_A_TIME)))
+            sums = np.vstack([sums_at(group, signed, pairs) for group in groups])[point_of_fit]
+            sums[judged, 1:] = sums[~judged, 0] = 0
+            total += sums
+        return total
+
+    sums = design.rows.sum(sums_per_fit).reshape(count, -1)
     means = sums / (design.fold_sizes.sum() - design.fold_sizes[held_out])[:, None]
     hessian = np.empty((count, width, width))
     hessian[:, left, right] = hessian[:, right, left] = means[:, 2 + width :]
-    return means[:, 0], sums[:, 1], means[:, 2 : 2 + width], hessian + _DAMPING * np.eye(width)
+    return means[:, 1], sums[:, 0], means[:, 2 : 2 + width], hessian + _DAMPING * np.eye(width)
 
 
 def _minimize_quadratic(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -1,22 +1,50 @@
-"""Left joins between a table with one row per key and one in which a key may have very many."""
+"""Joins on one key, among tables with one row per key and tables in which a key may have very many."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.operators.skew import SLICE, HotKeys, fits_one_task
+from churnloom.operators.skew import SLICE, HotKeys, file_bytes, fits_one_task
 from churnloom.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.churnloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_MUCH_SMALLER = 5
+
 
 def attach(subjects: DataFrame, key: str, *blocks: DataFrame) -> DataFrame:
     """Left-join blocks that have one row per key. All joins share one partitioning."""
     return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, subjects)
 
 
+def merge_by_key(key: str, *blocks: DataFrame) -> DataFrame:
+    """The full outer join of blocks that have one row per key and no other column in common.
+
+    As an aggregate it takes one shuffle for any number of blocks, and leaves the rows partitioned by key. Each full
+    join would lose that partitioning.
+    """
+    stacked = reduce(lambda rows, block: rows.unionByName(block, allowMissingColumns=True), blocks)
+    return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.columns if name != key))
+
+
+def narrowed(tables: Sequence[DataFrame], subjects: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """Tables without the rows that can match no subject, if dropping those before any shuffle is cheap and pays.
+
+    That is when the subjects' files are small enough to broadcast, and much smaller than any of the tables.
+    Otherwise the tables are left as they are, and the joins drop those rows later.
+    """
+    size = sum(map(file_bytes, subjects))
+    if size * _MUCH_SMALLER > min(_broadcast_bytes(subjects[0]), *map(file_bytes, tables)):
+        return list(tables)
+    keys = reduce(DataFrame.union, (rows.select(key) for rows in subjects))
+    if all(map(fits_one_task, tables)) or _uncompressed_bytes(keys) > _broadcast_bytes(keys):
+        return list(tables)
+    return [rows.join(F.broadcast(keys), key, "left_semi") for rows in tables]
+
+
 def expand(subjects: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """One row per fact of each subject, and one padded row for a subject without any."""
     hot = HotKeys.find(facts, key)
@@ -42,8 +70,7 @@ def lookup(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
     if fits_one_task(facts):
         return facts.join(details, key, "left")
     details = materialize(details)
-    allowed = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _uncompressed_bytes(details) <= allowed:
+    if _uncompressed_bytes(details) <= _broadcast_bytes(facts):
         return facts.join(F.broadcast(details), key, "left")
     hot = HotKeys.find(facts, key)
     replicated = hot.replicate(details).hint("merge")
@@ -56,5 +83,9 @@ def exclude(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return marked.where(F.col("_listed").isNull()).select(*facts.columns)
 
 
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _uncompressed_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -29,18 +29,13 @@ class RowBlocks:
     partitions: int
     width: int
 
-    def sum(self, function: Callable[[np.ndarray], np.ndarray], rows_at_a_time: int = 10_000) -> np.ndarray:
+    def sum(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened total of ``function`` over all rows, which it gets as two-dimensional arrays.
 
         Each partition emits one partial sum, and those are added up in a tree of shuffles.
         """
-        width = self.width
-
-        def over_rows(values: np.ndarray) -> np.ndarray:
-            block = values.reshape(-1, width)
-            return sum(function(block[at : at + rows_at_a_time]) for at in range(0, len(block), rows_at_a_time))
-
-        partial_sums, partitions = _add_per_partition(self.blocks, over_rows), self.partitions
+        width, partitions = self.width, self.partitions
+        partial_sums = _add_per_partition(self.blocks, lambda values: function(values.reshape(-1, width)))
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             partial_sums = _add_per_partition(partial_sums.repartition(partitions), np.asarray)

@@ -29,10 +29,14 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The planner's idea of a table's size, which it gets from the files without reading them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether, going by the size of its files, a table is too small for any key to be a problem."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether a table is too small for any key to be a problem."""
+    return file_bytes(rows) <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
 
 
 @dataclass(frozen=True)

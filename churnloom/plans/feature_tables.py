@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnloom.features.activity import PAYING, USING, activity_snapshot
 from churnloom.features.backfill import point_in_time_features
-from churnloom.features.payments import PRECEDENCE, with_latest_payments, with_payment_features
+from churnloom.features.payments import with_latest_payments, with_payment_features
 from churnloom.features.profile import with_profile_features
 from churnloom.features.tables import (
     SCORE_ENCODED,
@@ -29,11 +29,11 @@ from churnloom.features.tables import (
     FeatureTable,
     read_history,
     with_subscriber_features,
+    without_ties,
 )
 from churnloom.functions.cleaning import SENTINEL
 from churnloom.functions.dates import AS_OF
 from churnloom.operators.joins import attach
-from churnloom.operators.latest import greatest_row
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, USAGE_MEASURES, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import write_csv_file, write_csv_shards
@@ -125,7 +125,7 @@ class _Export:
     def _write(self, subscribers: DataFrame, latest: DataFrame, folder: str) -> DataFrame:
         wide = with_payment_features(with_subscriber_features(latest, self.as_of), self.as_of)
         with_ties = wide.select(*self.table.columns)
-        result = with_ties if self.table.keeps_ties else greatest_row(with_ties, KEY, PRECEDENCE[1:])
+        result = with_ties if self.table.keeps_ties else without_ties(with_ties)
         shards = {"features": with_ties, **self._side_tables(subscribers, latest)}
         singles = self._single_files(shards["members"], with_ties, result) if self.single_files else {}
         writes = [

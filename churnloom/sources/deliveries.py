@@ -62,7 +62,7 @@ class Feed:
         return conform(spark.read.parquet(path), self.lines)
 
     def judge(self, lines: DataFrame) -> DataFrame:
-        """Every line with its ``verdict`` and typed values. Only lines not accepted keep their text."""
+        """Every line with its ``verdict``, and its typed values if it is accepted, or else its text."""
         types = self.records.types
         positions = {f"_at_{name}": F.array_position("_header", name).cast("int") - 1 for name in types}
         fields = {name: F.get("_fields", f"_at_{name}") for name in types}
@@ -76,11 +76,12 @@ class Feed:
             .otherwise(ACCEPTED)
         )
         judged = _split_lines(lines, positions).withColumn("verdict", _evaluated_once(verdict))
+        accepted = F.col("verdict") == ACCEPTED
         return judged.select(
             *PLACE,
             "verdict",
-            F.when(F.col("verdict") != ACCEPTED, F.col("line_text")).alias("line_text"),
-            *(csv_fields.field_value(fields[name], kind).alias(name) for name, kind in types.items()),
+            F.when(~accepted, F.col("line_text")).alias("line_text"),
+            *(F.when(accepted, csv_fields.field_value(fields[name], kind)).alias(name) for name, kind in types.items()),
         )
 
     def accepted(self, judged: DataFrame) -> DataFrame:

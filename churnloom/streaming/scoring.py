@@ -1,15 +1,14 @@
 """Scoring subscribers as they arrive."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnloom.features.tables import TRAIN_ENCODED, read_history, with_scoring_features
+from churnloom.features.tables import TRAIN_ENCODED, History, with_scoring_features
 from churnloom.functions.dates import AS_OF
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
-from churnloom.operators.joins import attach
-from churnloom.schemas import KEY, SCORING_COHORT, TRAINING_COHORT
+from churnloom.operators.joins import attach, merge_by_key
+from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources import files
 from churnloom.sources.workspace import job_folder, materialize, store
@@ -42,9 +41,9 @@ def stream_score_cohort(
 
 def _prepare(spark: SparkSession, input_dir: str, folder: str, as_of: date, penalty: float) -> None:
     """The model is saved last, so that it vouches for the features."""
-    raw_history, training = read_history(spark, input_dir, TRAINING_COHORT)
-    history = raw_history.with_stored_usage(TRAIN_ENCODED.columns)
-    everyone = reduce(lambda known, block: known.join(block, KEY, "full"), history.blocks())
+    training, *known = read_tables(spark, input_dir, TRAINING_COHORT, MEMBERS, PAYMENTS, USER_LOGS)
+    history = History.of(*known).with_stored_usage(TRAIN_ENCODED.columns)
+    everyone = merge_by_key(KEY, *history.blocks())
     scorer, _ = side_by_side(
         spark,
         [
