@@ -178,7 +178,7 @@ class _Moments:
             in_fold, label, values = np.arange(folds + 1)[:, None] == block[:, 0], block[:, 1:2], block[:, 2:]
             return in_fold @ np.hstack([values, values**2, values * label])
 
-        return blocks.sum(block_sum).reshape(folds + 1, 3, -1)
+        return blocks.sum(block_sum, (folds + 1, 3, blocks.width - 2))
 
 
 class _Problem:

@@ -93,6 +93,7 @@ def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> t
     """
     count, width = weights.shape
     basis, (left, right) = design.basis, np.triu_indices(width)
+    shape = count, 2 + width + len(left)
     points, point_of_fit = np.unique(weights, axis=0, return_inverse=True)
     least_loss, most_loss = -math.log1p(-HELD_OUT_MARGIN), -math.log(HELD_OUT_MARGIN)
 
@@ -104,7 +105,7 @@ def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> t
         return np.column_stack([held, losses.sum(axis=1), miss @ signed.T, (miss * hit) @ pairs.T])
 
     def sums_per_fit(block: np.ndarray) -> np.ndarray:
-        total = np.zeros((count, 2 + width + len(left)))
+        total = np.zeros(shape)
         for fold in np.unique(block[:, 0]):
             rows, judged = block[block[:, 0] == fold].T, held_out == fold
             # With churners' signs flipped, a positive margin is a mistake for both labels.
@@ -116,7 +117,7 @@ def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> t
             total += sums
         return total
 
-    sums = design.rows.sum(sums_per_fit).reshape(count, -1)
+    sums = design.rows.sum(sums_per_fit, shape)
     means = sums / (design.fold_sizes.sum() - design.fold_sizes[held_out])[:, None]
     hessian = np.empty((count, width, width))
     hessian[:, left, right] = hessian[:, right, left] = means[:, 2 + width :]

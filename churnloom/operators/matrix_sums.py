@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from churnloom.sources.workspace import cached
 
-# No task, nor the caller, receives many more partial sums than this.
+# About how many partial sums a task adds up, and how small several must be together to be fetched as they are.
 FAN_IN = 32
+MAX_FETCHED_CELLS = 1 << 17
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,17 +30,17 @@ class RowBlocks:
     partitions: int
     width: int
 
-    def sum(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flattened total of ``function`` over all rows, which it gets as two-dimensional arrays.
+    def sum(self, function: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The total of ``function`` over all rows. It gets them as two-dimensional arrays, and fills ``shape``.
 
         Each partition emits one partial sum, and those are added up in a tree of shuffles.
         """
         width, partitions = self.width, self.partitions
         partial_sums = _add_per_partition(self.blocks, lambda values: function(values.reshape(-1, width)))
-        while partitions > FAN_IN:
+        while partitions > max(1, MAX_FETCHED_CELLS // math.prod(shape)):
             partitions = math.ceil(partitions / FAN_IN)
             partial_sums = _add_per_partition(partial_sums.repartition(partitions), np.asarray)
-        return sum(np.frombuffer(partial.doubles) for partial in partial_sums.collect())
+        return sum(np.frombuffer(partial.doubles) for partial in partial_sums.collect()).reshape(shape)
 
 
 @contextmanager

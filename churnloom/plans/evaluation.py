@@ -12,7 +12,7 @@ from churnloom.features.tables import TRAIN_ENCODED, TRAIN_FOREST
 from churnloom.functions.dates import AS_OF
 from churnloom.models.evaluation import baseline_losses, errors, probability_summary, segment_churn
 from churnloom.models.folds import hold_out
-from churnloom.models.forest import USUAL_FOREST, ChurnForest, ForestSettings
+from churnloom.models.forest import USUAL_FOREST, ChurnForest, ForestSettings, arranged
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
 from churnloom.operators.audit import stacked
 from churnloom.operators.joins import attach
@@ -56,7 +56,7 @@ def model_comparison(
     results = {
         "base_rate": errors(judged, F.lit(base_rate)),
         "lasso": errors(scorer.score(judged, LABEL), F.col("probability")),
-        "forest": errors(forest.predict(judged), F.col("prediction")),
+        "forest": errors(forest.predict(arranged(judged)), F.col("prediction")),
     }
     sizes = F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("row_count").alias("test_rows")
     return stacked(results, "model").select("model", *sizes, "log_loss", "mse")

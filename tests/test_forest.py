@@ -8,9 +8,9 @@ from churnloom.features.cases import FOREST_PREDICTORS
 from churnloom.models import forest as forest_module
 from churnloom.models.forest import ChurnForest, ForestSettings
 from churnloom.models.importance import impurity_importance, permutation_importance
-from churnloom.models.out_of_bag import bootstrap_sample, error_curve, is_out_of_bag, out_of_bag_curve
+from churnloom.models.out_of_bag import BaggedForest, binned, out_of_bag_curve
 from churnloom.plans import evaluation, feature_tables, forest_jobs, lasso_jobs
-from churnloom.sources.workspace import small_table
+from churnloom.sources.workspace import cached, small_table
 from tests import brute_force_lasso as brute
 from tests.helpers import assert_same_rows, expected, read_csv_records
 
@@ -126,29 +126,60 @@ def test_models_are_compared_on_unseen_subscribers(spark, medium):
     assert max(results["lasso"].mse, results["forest"].mse) < 0.9 * results["base_rate"].mse
 
 
-def test_a_bootstrap_sample_is_as_large_as_the_table_and_misses_exactly_its_out_of_bag_rows(spark):
-    rows = spark.range(20_000).toDF("row_id")
-    drawn = [row_id for (row_id,) in bootstrap_sample(rows, seed=1, tree=3).collect()]
-    left_out, by_next_tree = ({row_id for (row_id,) in rows.where(is_out_of_bag(1, tree)).collect()} for tree in (3, 4))
-    assert len(drawn) == pytest.approx(20_000, rel=0.03)
-    assert left_out == set(range(20_000)) - set(drawn)
-    assert len(left_out) / 20_000 == pytest.approx(np.exp(-1), abs=0.015)
-    assert len(left_out & by_next_tree) / 20_000 == pytest.approx(np.exp(-2), abs=0.015)
-
-
-def test_the_error_curve_agrees_with_averaging_the_votes_anew_for_each_size(spark):
-    draw = np.random.default_rng(5)
-    labels, outputs, voted = draw.integers(0, 2, 60), draw.random((60, 8)), draw.random((60, 8)) < 0.4
-    voted[:, [0, 4]] = False
-    records = [(row, int(labels[row]), tree + 1, outputs[row, tree]) for row, tree in np.argwhere(voted).tolist()]
-    wanted = [(1, 0, None, None)]
-    for size in range(2, 9):
-        judged = voted[:, :size].any(axis=1)
-        means = np.mean(outputs[judged, :size], axis=1, where=voted[judged, :size])
+@pytest.fixture(scope="module")
+def bagged(spark):
+    """A small forest that tries every predictor, its error curve, and every row as each of its trees sees it."""
+
+    def listed(labels, bins, trees):
+        for tree, draws, node in trees:
+            yield {"tree": [tree] * len(node), "draws": draws, "leaf": node, "label": labels, "bins": list(bins)}
+
+    cases = made_up_cases(spark, "abcd", lambda case: (case["gender"] in "ac") * 40 + case["lcount"] > 90 * case["total_secs"])
+    with cached(binned(cases, split_points=64)) as rows:
+        forest = BaggedForest.grow(rows, ForestSettings(trees=6, max_depth=3, predictors_per_split=10))
+        seen = forest.per_task(rows, listed, "tree bigint, draws bigint, leaf bigint, label double, bins array<byte>")
+        return forest, forest.error_curve(rows).collect(), seen.toArrow().to_pandas()
+
+
+def test_each_tree_has_its_own_bootstrap_sample(bagged):
+    draws = np.array([rows.draws for _, rows in bagged[2].groupby("tree")])
+    assert draws.shape == (6, 600)
+    assert (draws.mean(), (draws == 0).mean()) == pytest.approx((1, np.exp(-1)), abs=0.04)
+    assert np.abs(np.corrcoef(draws) - np.eye(6)).max() < 0.15
+
+
+def test_each_split_is_the_best_that_trying_them_all_finds(bagged):
+    def error_after(labels, goes_left):
+        sides = labels[goes_left], labels[~goes_left]
+        return sum(len(side) * side.var() for side in sides) if min(map(len, sides)) >= 5 else np.inf
+
+    forest, _, seen = bagged
+    for tree, rows in seen.loc[seen.index.repeat(seen.draws)].groupby("tree"):
+        for node in {leaf >> up for leaf in rows.leaf for up in range(4)} - {0}:
+            inside = rows[[node in (leaf >> up for up in range(4)) for leaf in rows.leaf]]
+            labels, bins = inside.label.to_numpy(), np.stack(inside.bins)
+            assert forest.mean[tree, node] == pytest.approx(labels.mean())
+            if node < 8:
+                by_number = [bins[:, at] <= cut for at in range(10) if at != 1 for cut in range(64)]
+                by_gender = [(levels >> bins[:, 1]) % 2 == 1 for levels in range(32)]
+                unsplit = len(labels) * labels.var()
+                least = min(unsplit, *(error_after(labels, split) for split in by_number + by_gender))
+                chosen = (forest.left_bins[tree, node] >> bins[:, forest.predictor[tree, node]]) % 2 == 1
+                assert (error_after(labels, chosen) if chosen.any() else unsplit) == pytest.approx(least)
+
+
+def test_the_error_curve_agrees_with_averaging_the_votes_anew_for_each_size(bagged):
+    forest, curve, seen = bagged
+    trees = [rows for _, rows in seen.groupby("tree")]
+    outputs = np.array([forest.mean[rows.tree, rows.leaf] for rows in trees])
+    labels, left_out = trees[0].label.to_numpy(), np.array([rows.draws == 0 for rows in trees])
+    wanted = []
+    for size in range(1, 7):
+        judged = left_out[:size].any(axis=0)
+        means = np.mean(outputs[:size, judged], axis=0, where=left_out[:size, judged])
         mse = float(np.mean((means - labels[judged]) ** 2))
         wanted.append((size, int(judged.sum()), mse, float(1 - mse / labels[judged].var())))
-    votes = small_table(spark, records, "row_id bigint, is_churn bigint, tree int, prediction double")
-    assert_same_rows(error_curve(votes, trees=8), wanted)
+    assert_same_rows(curve, wanted)
 
 
 def test_out_of_bag_error_is_not_fooled_by_trees_that_learn_noise(spark):
@@ -159,8 +190,8 @@ def test_out_of_bag_error_is_not_fooled_by_trees_that_learn_noise(spark):
 
 
 def test_out_of_bag_error_falls_as_trees_are_added(spark, small):
-    curve = forest_jobs.forest_oob_curve(spark, small, settings=ForestSettings(trees=30)).collect()
-    assert [point.trees for point in curve] == list(range(1, 31))
+    curve = forest_jobs.forest_oob_curve(spark, small).collect()
+    assert [point.trees for point in curve] == list(range(1, 201))
     assert curve[-1].oob_rows == expected(small, "complete_cases").num_rows
     assert curve[-1].oob_mse < curve[4].oob_mse < curve[0].oob_mse
     assert curve[-1].explained_variance > 0.05

@@ -135,8 +135,9 @@ def test_both_labels_are_needed(spark, labels):
 
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(matrix_sums, "FAN_IN", 3)
+    monkeypatch.setattr(matrix_sums, "MAX_FETCHED_CELLS", 4)
     with matrix_sums.row_blocks(spark.range(10).selectExpr("1", "id"), partitions=12) as blocks:
-        assert blocks.sum(lambda block: block.T @ block).tolist() == [10, 45, 45, 285]
+        assert blocks.sum(lambda block: block.T @ block, (2, 2)).tolist() == [[10, 45], [45, 285]]
 
 
 def test_folds_are_even_within_each_label_and_follow_the_seed(spark, medium):
