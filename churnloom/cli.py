@@ -30,8 +30,8 @@ from churnloom.plans import (
     staged_run,
 )
 from churnloom.session import open_session
+from churnloom.sources import files
 from churnloom.sources.csv_files import write_csv_shards
-from churnloom.sources.workspace import store
 from churnloom.streaming import payments as payment_streams
 from churnloom.streaming import scoring as scoring_streams
 from churnloom.streaming import usage as usage_streams
@@ -75,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
                 for field in dataclasses.fields(parameter.annotation):
@@ -82,15 +83,18 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 _add_argument(command, parameter.name, parameter.annotation, parameter.default)
         result = command.add_mutually_exclusive_group()
-        result.add_argument("--save-csv", metavar="FOLDER", help="write the result as CSV shards")
-        result.add_argument("--save-parquet", metavar="FOLDER", help="write the result as a Parquet table")
+        result.add_argument("--save-csv", metavar="FOLDER", help="write the result to a new folder of CSV shards")
+        result.add_argument("--save-parquet", metavar="FOLDER", help="write the result to a new Parquet table")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows (default: 20)")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
-    job = jobs()[given["job"]]
+    parser = build_parser()
+    given = vars(parser.parse_args(arguments))
+    job, spark = jobs()[given["job"]], open_session()
+    if (target := given["save_csv"] or given["save_parquet"]) and files.exists(spark, target):
+        parser.error(f"{target} exists already")
 
     def value(parameter: inspect.Parameter):
         kind = parameter.annotation
@@ -98,11 +102,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             return kind(**{field.name: given[field.name] for field in dataclasses.fields(kind)})
         return given[parameter.name]
 
-    result = job(open_session(), *map(value, _parameters(job)))
+    result = job(spark, *map(value, _parameters(job)))
     if given["save_csv"]:
-        write_csv_shards(result, given["save_csv"])
+        write_csv_shards(result, target)
     elif given["save_parquet"]:
-        store(result, given["save_parquet"])
+        result.write.parquet(target)
     else:
         result.show(given["show"], truncate=48)
 

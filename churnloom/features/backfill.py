@@ -32,7 +32,9 @@ def point_in_time_features(
     paid = known(payments, "transaction_date").groupBy(KEY).agg(*map(_payment_until, cutoffs.values()))
     used = known(logs, "log_date").groupBy(KEY).agg(*map(_usage_until, cutoffs.values()))
     states = [
-        F.struct(F.lit(day).alias("as_of"), F.col(f"paid_{cutoff}").alias("paid"), F.col(f"used_{cutoff}").alias("used"))
+        F.struct(
+            F.lit(day).alias("as_of"), F.col(f"paid_{cutoff}").alias("paid"), F.col(f"used_{cutoff}").alias("used")
+        )
         for day, cutoff in cutoffs.items()
     ]
     per_day = (

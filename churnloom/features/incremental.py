@@ -43,10 +43,10 @@ class _Merge(ExitStack):
     def new_lines(self, feed: Feed, lines: DataFrame) -> DataFrame:
         """The accepted records of the files that aren't merged yet."""
         ledger = Table(f"merged_{feed.lines.name}", {"file_name": "string"})
-        judged = self._keep(feed.judge(exclude(lines, self.table.attached(ledger), "file_name")))
-        self.receipts[ledger.name] = judged.select("file_name").distinct()
-        self.rejected.append(feed.rejected(judged))
-        return feed.accepted(judged)
+        parsed = self._keep(feed.parse(exclude(lines, self.table.attached(ledger), "file_name")))
+        self.receipts[ledger.name] = parsed.select("file_name").distinct()
+        self.rejected.append(feed.rejected(parsed))
+        return feed.accepted(parsed)
 
     def new_records(self, late_logs: DataFrame) -> DataFrame:
         """One row for each usage record that isn't merged yet."""

@@ -8,13 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.features.activity import USING
-from churnloom.features.payments import PRECEDENCE, current_payments, recency, with_latest_payments, with_payment_features
+from churnloom.features.payments import (
+    PRECEDENCE,
+    current_payments,
+    recency,
+    with_latest_payments,
+    with_payment_features,
+)
 from churnloom.features.profile import with_profile_features
 from churnloom.functions.cleaning import clean_age
 from churnloom.functions.dates import AS_OF, decode_date
 from churnloom.operators.joins import attach, merge_by_key, narrowed
 from churnloom.operators.latest import greatest_row
-from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USAGE_MEASURES, USER_LOGS, Table
+from churnloom.schemas import (
+    KEY,
+    LABEL,
+    MEMBERS,
+    PAYMENTS,
+    SCORING_COHORT,
+    TRAINING_COHORT,
+    USAGE_MEASURES,
+    USER_LOGS,
+    Table,
+)
 from churnloom.sources.csv_files import read_csv, with_types, without_nan
 from churnloom.sources.tables import is_csv, read_tables
 from churnloom.sources.workspace import materialize

@@ -22,6 +22,6 @@ def fold_number(folds: int = FOLDS, seed: int = FOLD_SEED, identity: Sequence[st
 
 
 def hold_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows to learn from, and those of the first two folds to judge on."""
+    """The rows to learn from, and those of the first two folds to test on."""
     judged = fold_number() <= HELD_OUT_FOLDS
     return rows.where(~judged), rows.where(judged)

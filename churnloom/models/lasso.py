@@ -140,7 +140,7 @@ def fit_path(rows: DataFrame, steps: int = PATH_STEPS) -> list[LassoModel]:
 def cross_validate(
     rows: DataFrame, folds: int = FOLDS, steps: int = PATH_STEPS, seed: int = FOLD_SEED
 ) -> CrossValidation:
-    """Fit the path on all rows, and again without each fold in order to judge it on that fold.
+    """Fit the path on all rows, and again without each fold in order to test it on that fold.
 
     Without a key column, rows are assigned to folds by their values.
     """

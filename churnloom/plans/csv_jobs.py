@@ -28,7 +28,7 @@ def csv_scan_indexed(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def csv_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every payment and profile line that can't be loaded, with its place and the reason."""
-    rejected = (feed.rejected(feed.judge(feed.read(spark, input_dir))) for feed in FEEDS)
+    rejected = (feed.rejected(feed.parse(feed.read(spark, input_dir))) for feed in FEEDS)
     return store(reduce(DataFrame.union, rejected), job_folder(spark, output_dir, "csv_rejects"))
 
 
@@ -56,6 +56,6 @@ def csv_sink_single(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def _load(spark: SparkSession, feed: Feed, input_dir: str, folder: str) -> DataFrame:
     """Parse the lines once, and write ``table`` and ``quarantine`` from that."""
-    with cached(feed.judge(feed.read(spark, input_dir, own_folder=True)), eager=True) as judged:
-        outputs = {"table": feed.accepted(judged), "quarantine": feed.rejected(judged)}
+    with cached(feed.parse(feed.read(spark, input_dir, own_folder=True)), eager=True) as parsed:
+        outputs = {"table": feed.accepted(parsed), "quarantine": feed.rejected(parsed)}
         return side_by_side(spark, [partial(store, rows, f"{folder}/{name}") for name, rows in outputs.items()])[0]

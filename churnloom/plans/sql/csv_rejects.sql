@@ -1 +1 @@
-SELECT source_table, file_name, line_no, reason, line_text FROM judged_lines WHERE reason IS NOT NULL
+SELECT source_table, file_name, line_no, reason, line_text FROM parsed_lines WHERE reason IS NOT NULL

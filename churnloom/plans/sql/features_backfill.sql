@@ -4,7 +4,8 @@ WITH days AS (
     SELECT as_of, msno, as_of - day AS days_ago, payment_plan_days, actual_amount_paid
     FROM payments JOIN calendar ON packed = transaction_date JOIN days ON day <= as_of
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY as_of, msno ORDER BY day DESC, payment_plan_days DESC NULLS LAST, actual_amount_paid DESC NULLS LAST
+        PARTITION BY as_of, msno
+        ORDER BY day DESC, payment_plan_days DESC NULLS LAST, actual_amount_paid DESC NULLS LAST
     )
 ), used AS (
     SELECT as_of, msno, count(*) AS log_rows, sum(num_unq)::BIGINT AS num_unq, sum(total_secs) AS total_secs

@@ -1,5 +1,6 @@
 SELECT predictor, stddev_pop(value) AS stddev,
-       CASE WHEN min(value) < max(value) AND min(is_churn) < max(is_churn) THEN corr(value, is_churn) END AS correlation,
+       CASE WHEN min(value) < max(value) AND min(is_churn) < max(is_churn) THEN corr(value, is_churn)
+       END AS correlation,
        CASE WHEN min(value) < max(value) THEN abs(covar_pop(value, is_churn)) / stddev ELSE 0 END AS entry_penalty
 FROM (
     SELECT is_churn, COLUMNS(* EXCLUDE (msno, is_churn))::DOUBLE

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default cache of 100 holds, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

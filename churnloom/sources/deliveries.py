@@ -61,7 +61,7 @@ class Feed:
             return number_lines(with_origin(spark.read.text(path)))
         return conform(spark.read.parquet(path), self.lines)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its ``verdict``, and its typed values if it is accepted, or else its text."""
         types = self.records.types
         positions = {f"_at_{name}": F.array_position("_header", name).cast("int") - 1 for name in types}
@@ -75,22 +75,22 @@ class Feed:
             .when(reduce(operator.or_, malformed, F.lit(False)), "bad_number")
             .otherwise(ACCEPTED)
         )
-        judged = _split_lines(lines, positions).withColumn("verdict", _evaluated_once(verdict))
+        parsed = _split_lines(lines, positions).withColumn("verdict", _evaluated_once(verdict))
         accepted = F.col("verdict") == ACCEPTED
-        return judged.select(
+        return parsed.select(
             *PLACE,
             "verdict",
             F.when(~accepted, F.col("line_text")).alias("line_text"),
             *(F.when(accepted, csv_fields.field_value(fields[name], kind)).alias(name) for name, kind in types.items()),
         )
 
-    def accepted(self, judged: DataFrame) -> DataFrame:
+    def accepted(self, parsed: DataFrame) -> DataFrame:
         """The typed records, each with its place."""
-        return judged.where(F.col("verdict") == ACCEPTED).select(*PLACE, *self.records.columns)
+        return parsed.where(F.col("verdict") == ACCEPTED).select(*PLACE, *self.records.columns)
 
-    def rejected(self, judged: DataFrame) -> DataFrame:
+    def rejected(self, parsed: DataFrame) -> DataFrame:
         """The lines that can't be loaded, in the layout of ``QUARANTINE``."""
-        return judged.where(is_rejected()).select(
+        return parsed.where(is_rejected()).select(
             F.lit(self.lines.name).alias("source_table"), *PLACE, F.col("verdict").alias("reason"), "line_text"
         )
 

@@ -116,13 +116,17 @@ class PrivateFolder:
     """A folder with a new, unique name. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
 
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
     def remove_when_application_ends(self) -> None:

@@ -1,6 +1,5 @@
 """A Parquet table with one row per key that takes all-or-nothing upserts."""
 
-import re
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -16,15 +15,14 @@ from churnloom.sources.workspace import small_table
 
 _FULL, _CHANGES = "full", "changes"
 _FINISHED = "_FINISHED"
-_VERSION_NAME = re.compile(rf"(\d{{8}})-({_FULL}|{_CHANGES})$")
 
 
 class KeyedTable:
     """The key is the layout's first column. Each write adds a numbered folder, which counts once it is marked.
 
     An upsert writes just the changed rows, and reading lays them over the last full copy. After
-    ``max_change_sets`` upserts a new full copy is written, which keeps reading cheap. Nothing is
-    altered in place, so a stop at any point leaves the table as it was. There may be one writer at a time.
+    ``max_change_sets`` upserts a new full copy is written, which keeps reading cheap. Nothing is altered in
+    place, so a stop at any point leaves the table as it was. There may be one writer at a time.
 
     A write can carry attachments: further tables, such as the list of merged files, that take effect
     together with its rows.
@@ -36,6 +34,7 @@ class KeyedTable:
         self.layout = layout
         self.key = layout.columns[0]
         self.max_change_sets = max_change_sets
+        self._expirable: list[files.PrivateFolder] = []
 
     @classmethod
     def for_rows(cls, rows: DataFrame, path: str) -> "KeyedTable":
@@ -43,16 +42,19 @@ class KeyedTable:
         return cls(rows.sparkSession, path, Table(path, dict(rows.dtypes)))
 
     def exists(self) -> bool:
-        return bool(self._finished_versions())
+        return bool(self._versions_with(_FINISHED))
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid and unchanged through later writes."""
+        """The current rows. The DataFrame stays unchanged through later writes."""
         versions = self._live_versions()
         if not versions:
             return small_table(self.spark, [], self.layout.ddl)
         reader = self.spark.read.schema(self.layout.ddl)
-        full, *change_sets = (reader.parquet(f"{version}/rows") for version in versions)
-        return self._overlay(full, self._newest_rows(change_sets)) if change_sets else full
+        full, *change_sets = (reader.parquet(f"{self.path}/{version}/rows") for version in versions)
+        if not change_sets:
+            return full
+        changed = self._newest_rows(change_sets)
+        return full.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
@@ -60,11 +62,10 @@ class KeyedTable:
 
     def attached(self, attachment: Table) -> DataFrame:
         """All rows that finished writes have attached under the name of ``attachment``."""
-        finished = set(self._finished_versions())
-        candidates = files.matching(self.spark, self.path, f"*/{attachment.name}")
-        folders = [folder for folder in candidates if folder.rpartition("/")[0] in finished]
-        if not folders:
+        versions = set(self._versions_with(_FINISHED)) & set(self._versions_with(attachment.name))
+        if not versions:
             return small_table(self.spark, [], attachment.ddl)
+        folders = (f"{self.path}/{version}/{attachment.name}" for version in sorted(versions))
         return self.spark.read.schema(attachment.ddl).parquet(*folders)
 
     def upsert(self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None) -> None:
@@ -73,28 +74,36 @@ class KeyedTable:
         if len(self._live_versions()) > self.max_change_sets:
             self._write(_FULL, self.read(), {})
 
+    def expire_own_versions(self) -> None:
+        """Remove what this object wrote before the last full copy but one, so that an endless stream doesn't pile up.
+
+        Readers thus have the time between two full copies to finish. Versions with attachments stay.
+        """
+        full_copies = [version for version in self._versions_with(_FINISHED) if _FULL in version]
+        while len(full_copies) > 1 and self._expirable and self._expirable[0].name < full_copies[-2]:
+            self._expirable.pop(0).remove()
+
     def _write(self, kind: str, rows: DataFrame, attachments: Mapping[str, DataFrame]) -> None:
-        started = filter(None, map(_VERSION_NAME.search, files.matching(self.spark, self.path, "*")))
-        number = max((int(name[1]) for name in started), default=0) + 1
-        version = f"{self.path}/{number:08d}-{kind}"
+        number = max((int(name.partition("-")[0]) for name in self._versions_with(_FINISHED)), default=0) + 1
+        version = files.PrivateFolder(self.spark, self.path, f"{number:010d}-{kind}")
         parts = {"rows": rows, **attachments}
-        side_by_side(self.spark, [partial(part.write.parquet, f"{version}/{name}") for name, part in parts.items()])
-        files.write_text(self.spark, f"{version}/{_FINISHED}", "")
+        writes = [partial(part.write.parquet, f"{version.path}/{name}") for name, part in parts.items()]
+        side_by_side(self.spark, writes)
+        files.write_text(self.spark, f"{version.path}/{_FINISHED}", "")
+        if not attachments:
+            self._expirable.append(version)
 
-    def _finished_versions(self) -> list[str]:
-        return [marker.rpartition("/")[0] for marker in files.matching(self.spark, self.path, f"*/{_FINISHED}")]
+    def _versions_with(self, entry: str) -> list[str]:
+        """The names of the version folders that hold a file or folder called ``entry``, oldest first."""
+        return [path.split("/")[-2] for path in files.matching(self.spark, self.path, f"*/{entry}")]
 
     def _live_versions(self) -> list[str]:
         """The last full copy and the change sets after it."""
-        versions = self._finished_versions()
-        last_full = max((at for at, version in enumerate(versions) if version.endswith(_FULL)), default=0)
-        return versions[last_full:]
+        versions = self._versions_with(_FINISHED)
+        return versions[max((at for at, version in enumerate(versions) if _FULL in version), default=0) :]
 
     def _newest_rows(self, change_sets: list[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
             return change_sets[0]
         numbered = (changes.withColumn("_version", F.lit(at)) for at, changes in enumerate(change_sets))
         return greatest_row(reduce(DataFrame.union, numbered), self.key, ["_version"]).drop("_version")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer.select(self.key), self.key, "left_anti").unionByName(newer)

@@ -10,11 +10,19 @@ from churnloom.features.payments import current_payments, expiry
 from churnloom.functions.dates import AS_OF
 from churnloom.schemas import PAYMENT_CSV, PAYMENTS
 from churnloom.session import side_by_side
-from churnloom.sources import files
 from churnloom.sources.deliveries import ACCEPTED, EMPTY, PAYMENT_FEED, is_rejected, number_lines, with_origin
 from churnloom.sources.keyed_table import KeyedTable
-from churnloom.sources.workspace import cached, job_folder, scratch_scope, small_table, store
-from churnloom.streaming.runner import CATCH_UP, Pace, read_stream, run_streams, upsert_into, watched
+from churnloom.sources.workspace import cached, job_folder, scratch_scope
+from churnloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    read_batches,
+    read_stream,
+    run_streams,
+    store_batch,
+    upsert_into,
+    watched,
+)
 
 LEDGER = "file_name string, accepted_lines bigint, rejected_lines bigint, empty_lines bigint, amount_paid bigint"
 
@@ -36,8 +44,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load payment files as they arrive into ``table`` and ``quarantine``, and return the ``ledger`` per file.
 
-    The files arrive as CSV, or as Parquet files of lines in which each CSV file is whole. Each batch writes its
-    own partition of the three outputs, so a batch that is repeated after a stop only replaces itself.
+    The files arrive as CSV, or as Parquet files of lines in which each CSV file is whole.
     """
     source = PAYMENT_FEED.locate(spark, input_dir, own_folder=True)
     folder = job_folder(spark, output_dir, "stream_csv_ingest")
@@ -46,27 +53,25 @@ def stream_csv_ingest(
     else:
         arrivals = with_origin(pace.reader(spark).text(watched(source)))
     run_streams(spark, folder, pace, files=arrivals.writeStream.foreachBatch(partial(_ingest, folder)))
-    if not files.exists(spark, f"{folder}/ledger"):
-        return small_table(spark, [], LEDGER)
-    return spark.read.schema(LEDGER).parquet(f"{folder}/ledger").drop("batch")
+    return read_batches(spark, f"{folder}/ledger", LEDGER)
 
 
 @scratch_scope()
 def _ingest(folder: str, arrived: DataFrame, batch: int) -> None:
     lines = arrived if "line_no" in arrived.columns else number_lines(arrived)
-    with cached(PAYMENT_FEED.judge(lines), eager=True) as judged:
+    with cached(PAYMENT_FEED.parse(lines), eager=True) as parsed:
         outputs = {
-            "table": PAYMENT_FEED.accepted(judged),
-            "quarantine": PAYMENT_FEED.rejected(judged),
-            "ledger": _ledger(judged),
+            "table": PAYMENT_FEED.accepted(parsed),
+            "quarantine": PAYMENT_FEED.rejected(parsed),
+            "ledger": _ledger(parsed),
         }
-        writes = [partial(store, rows, f"{folder}/{name}/batch={batch}") for name, rows in outputs.items()]
+        writes = [partial(store_batch, rows, f"{folder}/{name}", batch) for name, rows in outputs.items()]
         side_by_side(arrived.sparkSession, writes)
 
 
-def _ledger(judged: DataFrame) -> DataFrame:
+def _ledger(parsed: DataFrame) -> DataFrame:
     accepted = F.col("verdict") == ACCEPTED
-    return judged.groupBy("file_name").agg(
+    return parsed.groupBy("file_name").agg(
         F.count_if(accepted).alias("accepted_lines"),
         F.count_if(is_rejected()).alias("rejected_lines"),
         F.count_if(F.col("verdict") == EMPTY).alias("empty_lines"),

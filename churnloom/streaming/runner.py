@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from churnloom.schemas import Table
+from churnloom.sources import files
 from churnloom.sources.csv_files import without_nan
-from churnloom.sources.files import literal_glob
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import is_csv, locate
+from churnloom.sources.workspace import small_table, store
 
 # State per subscriber or record outgrows an executor's heap. These apply unless the session chooses otherwise.
 STATE_ON_DISK = {
@@ -47,7 +48,7 @@ CATCH_UP = Pace()
 def watched(path: str) -> str:
     """A pattern for exactly this path. A stream takes a single file only in that form."""
     folder, _, name = path.rstrip("/").rpartition("/")
-    return f"{literal_glob(folder or '.')}/{{{literal_glob(name)}}}"
+    return f"{files.literal_glob(folder or '.')}/{{{files.literal_glob(name)}}}"
 
 
 def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -> DataFrame:
@@ -68,7 +69,24 @@ def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
 
     They hold totals and not increments, so a batch that is repeated after a stop does no harm.
     """
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        table.upsert(changed)
+        table.expire_own_versions()
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+
+
+def store_batch(rows: DataFrame, folder: str, batch: int) -> None:
+    """Append a batch's rows as a partition of their own, so that a repeated batch only replaces itself."""
+    store(rows, f"{folder}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """All rows that ``store_batch`` has put in a folder."""
+    if not files.exists(spark, folder):
+        return small_table(spark, [], ddl)
+    return spark.read.schema(ddl).parquet(folder).drop("batch")
 
 
 def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from churnloom.features.tables import TRAIN_ENCODED, History, with_scoring_features
 from churnloom.functions.dates import AS_OF
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
-from churnloom.operators.joins import attach, merge_by_key
+from churnloom.operators.joins import attach, merge_by_key, narrowed
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources import files
+from churnloom.sources.tables import read_tables
 from churnloom.sources.workspace import job_folder, materialize, store
-from churnloom.streaming.runner import CATCH_UP, Pace, append_to, read_stream, run_streams
+from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch
 
 
 def stream_score_cohort(
@@ -26,17 +27,22 @@ def stream_score_cohort(
     """Append a churn probability to ``scores`` for each subscriber who joins the scoring cohort.
 
     The first run stores ``model.json`` and the ``features`` of every known subscriber. Batches and later runs
-    only read those, so they never touch the raw history and all score alike.
+    only read those, so they never touch the raw history and all score alike. A small batch picks its subscribers
+    out of the features as they are scanned, without shuffling them.
     """
     folder = job_folder(spark, output_dir, "stream_score_cohort")
     if not files.exists(spark, f"{folder}/model.json"):
         _prepare(spark, input_dir, folder, as_of, penalty)
     scorer = ChurnScorer.load(spark, f"{folder}/model.json")
+    everyone = spark.read.parquet(f"{folder}/features")
+
+    def score(arrived: DataFrame, batch: int) -> None:
+        features = with_scoring_features(attach(arrived, KEY, *narrowed([everyone], [arrived], KEY)), as_of)
+        store_batch(scorer.score(features, KEY), f"{folder}/scores", batch)
+
     arrivals = read_stream(spark, input_dir, SCORING_COHORT, pace).select(KEY)
-    features = with_scoring_features(attach(arrivals, KEY, spark.read.parquet(f"{folder}/features")), as_of)
-    scores = scorer.score(features, KEY)
-    run_streams(spark, folder, pace, scores=append_to(scores, f"{folder}/scores"))
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    run_streams(spark, folder, pace, scores=arrivals.writeStream.foreachBatch(score))
+    return read_batches(spark, f"{folder}/scores", f"{KEY} string, probability double")
 
 
 def _prepare(spark: SparkSession, input_dir: str, folder: str, as_of: date, penalty: float) -> None:

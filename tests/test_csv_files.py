@@ -25,8 +25,8 @@ def test_text_survives_being_written_and_read(spark, tmp_path, write, name):
     rows = small_table(spark, records, "first string, number bigint, last string").repartition(3)
     write(rows, str(tmp_path / "new" / name))
     assert_same_rows(read_csv_export(spark, str(tmp_path / "new" / name), rows.schema), records)
-    read_by_python = [(one["first"], int(one["number"]), one["last"]) for one in read_csv_records(tmp_path / "new" / name)]
-    assert_same_rows(read_by_python, records)
+    read_by_python = read_csv_records(tmp_path / "new" / name)
+    assert_same_rows([(one["first"], int(one["number"]), one["last"]) for one in read_by_python], records)
 
 
 def test_numbers_and_dates_keep_every_digit_and_missing_values_become_null(spark, tmp_path):

@@ -1,3 +1,5 @@
+import pytest
+
 from churnloom.plans import csv_jobs
 from churnloom.schemas import PAYMENT_CSV
 from churnloom.sources.deliveries import PAYMENT_FEED
@@ -8,7 +10,7 @@ from tests.inputs import MEMBER_FILES, PAYMENT_FILES, lines_of, write_files
 
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     lines = small_table(spark, lines_of(PAYMENT_FILES), PAYMENT_CSV.ddl)
-    verdicts = {(row.file_name[:2], row.line_no): row.verdict for row in PAYMENT_FEED.judge(lines).collect()}
+    verdicts = {(row.file_name[:2], row.line_no): row.verdict for row in PAYMENT_FEED.parse(lines).collect()}
     assert [verdicts["p1", number] for number in range(1, 21)] == [
         "header",
         *["accepted"] * 2,
@@ -24,9 +26,10 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     assert [verdicts[name, 2] for name in ("p4", "p5", "p6")] == ["no_header", "no_header", "no_key"]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [200, 1500])
+def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path, block_bytes):
     write_files(tmp_path / "payment_csv", PAYMENT_FILES, line_end="\r\n")
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": 300}):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": block_bytes}):
         assert_same_rows(PAYMENT_FEED.read(spark, str(tmp_path)), lines_of(PAYMENT_FILES))
 
 

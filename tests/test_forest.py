@@ -76,25 +76,27 @@ def test_training_needs_rows(spark):
         ChurnForest.fit(made_up_cases(spark, "a", bool, rows=0))
 
 
-def test_fitting_delivers_its_reports_and_scoring_uses_the_same_forest(spark, small, tmp_path):
-    fitted = forest_jobs.forest_fit(spark, small, str(tmp_path)).toPandas()
-    cases = expected(small, "complete_cases").to_pandas()
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_fitting_delivers_its_reports_and_scoring_uses_the_same_forest(spark, request, tmp_path, tables):
+    inputs = request.getfixturevalue(tables)
+    fitted = forest_jobs.forest_fit(spark, inputs, str(tmp_path)).toPandas()
+    cases = expected(inputs, "complete_cases").to_pandas()
     assert sorted(fitted.msno) == sorted(cases.msno)
     assert fitted.prediction.mean() == pytest.approx(fitted.is_churn.mean(), abs=0.02)
     assert ((fitted.prediction - fitted.is_churn) ** 2).mean() < 0.9 * fitted.is_churn.var(ddof=0)
 
-    folder, features = tmp_path / "forest_fit", expected(small, "train_forest").to_pandas()
+    folder, features = tmp_path / "forest_fit", expected(inputs, "train_forest").to_pandas()
     assert ChurnForest.load(spark, str(folder / "model")).model.getNumTrees == 200
     assert int(read_csv_records(folder / "missing_labels.csv")[0]["null_count"]) == features.is_churn.isna().sum()
     assert len(read_csv_records(folder / "channel_levels.csv")) == features.registered_via.nunique()
     for report in ("impurity_importance.csv", "permutation_importance.csv"):
         assert {one["predictor"] for one in read_csv_records(folder / report)} == set(FOREST_PREDICTORS)
 
-    scored = forest_jobs.forest_score_cohort(spark, small).toPandas()
-    assert sorted(scored.msno) == sorted(expected(small, "score_minimal")["msno"].to_pylist())
+    scored = forest_jobs.forest_score_cohort(spark, inputs).toPandas()
+    assert sorted(scored.msno) == sorted(expected(inputs, "score_minimal")["msno"].to_pylist())
     assert (scored.prediction.notna() == scored.is_complete).all() and not scored.is_complete.all()
     in_both = fitted[fitted.msno.isin(features.msno.drop_duplicates(keep=False))].merge(scored, on="msno")
-    assert len(in_both) > 500 and (in_both.prediction_x == in_both.prediction_y).all()
+    assert len(in_both) > scored.is_complete.sum() / 2 and (in_both.prediction_x == in_both.prediction_y).all()
 
 
 def test_a_stored_csv_table_gives_the_same_forest(spark, awkward, tmp_path):
@@ -106,15 +108,18 @@ def test_a_stored_csv_table_gives_the_same_forest(spark, awkward, tmp_path):
 def test_payment_recency_matters_most_and_gender_not_at_all(spark, medium):
     by_splits = {row.predictor: row.importance_rank for row in forest_jobs.forest_importance(spark, medium).collect()}
     assert by_splits["days_since_last_trans"] == 1 and by_splits["gender"] > 5
-    rises = {row.predictor: row.mse_increase for row in forest_jobs.forest_permutation_importance(spark, medium).collect()}
+    rises = dict(forest_jobs.forest_permutation_importance(spark, medium).select("predictor", "mse_increase").collect())
     assert rises["days_since_last_trans"] == max(rises.values()) > 0.005
     assert abs(rises["gender"]) < 0.002
 
 
-def test_models_are_compared_on_unseen_subscribers(spark, medium):
-    results = {row.model: row for row in evaluation.model_comparison(spark, medium).collect()}
-    cases = expected(medium, "complete_cases").to_pandas()
-    judged = (cases.msno.map({row.msno: row.fold for row in lasso_jobs.cv_folds(spark, medium).collect()}) <= 2).to_numpy()
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+def test_models_are_compared_on_unseen_subscribers(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    results = {row.model: row for row in evaluation.model_comparison(spark, folder).collect()}
+    cases = expected(folder, "complete_cases").to_pandas()
+    fold_of = {row.msno: row.fold for row in lasso_jobs.cv_folds(spark, folder).collect()}
+    judged = (cases.msno.map(fold_of) <= 2).to_numpy()
     measures = cases.drop(columns=["msno", "is_churn", "gender", "num_985"])
     scaled = ((measures - measures[~judged].mean()) / measures[~judged].std()).clip(-2, 2)
     male, female = cases.gender == "male", cases.gender == "female"
@@ -123,7 +128,8 @@ def test_models_are_compared_on_unseen_subscribers(spark, medium):
     for model, predicted in {"base_rate": np.full(judged.sum(), y[~judged].mean()), "lasso": lasso}.items():
         errors = brute.mean_log_loss(y[judged], predicted), np.mean((predicted - y[judged]) ** 2)
         assert results[model][1:] == pytest.approx(((~judged).sum(), judged.sum(), *errors))
-    assert max(results["lasso"].mse, results["forest"].mse) < 0.9 * results["base_rate"].mse
+    if len(cases) > 10_000:
+        assert max(results["lasso"].mse, results["forest"].mse) < 0.9 * results["base_rate"].mse
 
 
 @pytest.fixture(scope="module")
@@ -134,8 +140,10 @@ def bagged(spark):
         for tree, draws, node in trees:
             yield {"tree": [tree] * len(node), "draws": draws, "leaf": node, "label": labels, "bins": list(bins)}
 
-    cases = made_up_cases(spark, "abcd", lambda case: (case["gender"] in "ac") * 40 + case["lcount"] > 90 * case["total_secs"])
-    with cached(binned(cases, split_points=64)) as rows:
+    def churns(case):
+        return (case["gender"] in "ac") * 40 + case["lcount"] > 90 * case["total_secs"]
+
+    with cached(binned(made_up_cases(spark, "abcd", churns), split_points=64)) as rows:
         forest = BaggedForest.grow(rows, ForestSettings(trees=6, max_depth=3, predictors_per_split=10))
         seen = forest.per_task(rows, listed, "tree bigint, draws bigint, leaf bigint, label double, bins array<byte>")
         return forest, forest.error_curve(rows).collect(), seen.toArrow().to_pandas()

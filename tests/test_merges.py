@@ -31,10 +31,20 @@ def test_upserts_write_only_changes_until_it_is_time_for_a_full_copy(spark, tmp_
         wanted.update(changes)
         assert_same_rows(table.read(), wanted.items())
         assert_same_rows(earlier, as_it_was)
-    kinds = [version.name.partition("-")[2] for version in sorted(tmp_path.iterdir())]
+    kinds = [version.name.split("-")[1] for version in sorted(tmp_path.iterdir())]
     assert kinds == ["full", "changes", "changes", "changes", "full", "changes"]
 
 
+def test_a_writer_expires_only_its_own_outdated_versions(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), COUNTS).upsert(small_table(spark, [("a", 0)], COUNTS.ddl))
+    table = KeyedTable(spark, str(tmp_path), COUNTS, max_change_sets=1)
+    for count in (1, 2, 3):
+        table.upsert(small_table(spark, [("b", count)], COUNTS.ddl))
+        table.expire_own_versions()
+    assert sorted(int(version.name.split("-")[0]) for version in tmp_path.iterdir()) == [1, 5, 6, 7]
+    assert_same_rows(table.read(), [("a", 0), ("b", 3)])
+
+
 def deliver(source, folder, chosen, with_history=False) -> str:
     """An input folder with the delivered files and records for which ``chosen`` holds of a number of theirs."""
     for table in (PAYMENT_CSV, MEMBER_CSV):
@@ -46,7 +56,8 @@ def deliver(source, folder, chosen, with_history=False) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [merges.members_upsert, merges.payment_summary_merge, merges.log_summary_merge, merges.score_features_refresh]
+    "job",
+    [merges.members_upsert, merges.payment_summary_merge, merges.log_summary_merge, merges.score_features_refresh],
 )
 def test_deliveries_count_once_despite_disorder_overlap_and_a_stop(spark, awkward, tmp_path, job):
     output = str(tmp_path / "output")

@@ -85,9 +85,7 @@ def test_faulty_keys_are_counted_and_refused(spark):
     records = [("a", math.nan), ("a", math.nan), ("a", None), ("A", None), (None, 1.0), (None, 1.0)]
     rows = small_table(spark, records, "key string, value double")
     assert_same_rows(audit.key_statistics(rows, "key", unique=False), [(6, 2, 2, 1, 3, 2, False)])
-    assert [audit.key_statistics(rows.dropna(subset="key"), "key", unique).first().passes for unique in (False, True)] == [
-        True,
-        False,
-    ]
+    for unique in (False, True):
+        assert audit.key_statistics(rows.dropna(subset="key"), "key", unique).first().passes != unique
     with pytest.raises(ValueError, match="things has 2 null and 1 repeated keys"):
         audit.require_unique_keys({"things": rows}, "key")

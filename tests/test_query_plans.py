@@ -49,5 +49,5 @@ def test_coverage_reads_only_keys_and_each_table_once(spark, tiny):
 
 
 def test_a_delivered_line_is_split_once_however_many_checks_it_gets(spark, tiny):
-    plan = physical_plan(PAYMENT_FEED.accepted(PAYMENT_FEED.judge(PAYMENT_FEED.read(spark, tiny))))
+    plan = physical_plan(PAYMENT_FEED.accepted(PAYMENT_FEED.parse(PAYMENT_FEED.read(spark, tiny))))
     assert plan.count("regexp_extract_all") == len(["header", "line"])

@@ -28,8 +28,9 @@ def test_quantiles_are_exact_across_ranges(spark):
     }
     records = [(name, value) for name, values in groups.items() for value in [*values, None]]
     summary = quantile_summary(small_table(spark, records, "name string, value double"), "name", "value", QUARTILES)
+    quartiles = {name: np.quantile(values, list(QUARTILES.values())).tolist() for name, values in groups.items()}
     wanted = [
-        (name, len(values), min(values), float(np.mean(values)), max(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist())
+        (name, len(values), min(values), sum(values) / len(values), max(values), *quartiles[name])
         for name, values in groups.items()
     ]
     assert_same_rows(summary, wanted)
@@ -38,7 +39,8 @@ def test_quantiles_are_exact_across_ranges(spark):
 
 def test_a_weight_stands_for_equal_values(spark):
     rows = small_table(spark, [("g", 1.0, 3), ("g", 5.0, 1), ("g", 9.0, 0)], "name string, value double, times int")
-    assert_same_rows(quantile_summary(rows, "name", "value", QUARTILES, "times"), [("g", 4, 1.0, 2.0, 5.0, 1.0, 1.0, 2.0)])
+    summary = quantile_summary(rows, "name", "value", QUARTILES, "times")
+    assert_same_rows(summary, [("g", 4, 1.0, 2.0, 5.0, 1.0, 1.0, 2.0)])
 
 
 def test_many_levels_are_numbered_without_gaps(spark):

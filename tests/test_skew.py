@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnloom.operators import row_identity
-from churnloom.operators.joins import BROADCAST_BYTES_SETTING, exclude, expand, lookup
+from churnloom.operators.joins import BROADCAST_BYTES_SETTING, exclude, expand, lookup, merge_by_key, narrowed
 from churnloom.operators.latest import attach_latest_rows, greatest_row
 from churnloom.operators.row_identity import ROW_ID, with_donor, with_row_ids
 from churnloom.operators.skew import ROWS_PER_SLICE_SETTING, HotKeys
@@ -62,6 +62,20 @@ def test_lookup_shuffles_nothing_when_the_details_measure_small(spark, subjects,
         assert "Exchange hashpartitioning" not in physical_plan(lookup(facts, subjects, "key"))
 
 
+def test_facts_are_narrowed_before_the_shuffle_only_for_few_subjects(spark, subjects, facts):
+    assert narrowed([facts], [subjects], "key") == [facts]
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1_000_000}):
+        assert narrowed([facts, subjects], [subjects], "key") == [facts, subjects]
+        (kept,) = narrowed([facts], [subjects], "key")
+    assert_same_rows(kept, facts.where("key < 900"))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+
+
+def test_merging_by_key_is_a_full_join(subjects, facts):
+    sizes = facts.groupBy("key").count()
+    assert_same_rows(merge_by_key("key", subjects, sizes), subjects.join(sizes, "key", "full"))
+
+
 def test_exclude_is_an_anti_join(subjects, facts):
     assert_same_rows(exclude(facts, subjects, "key"), facts.join(subjects, "key", "left_anti"))
 
@@ -74,7 +88,10 @@ def test_latest_rows_keep_all_ties_and_spread_them(subjects, facts, hot_day):
         days.setdefault(key, []).append(day)
     latest = {key: max(found, key=lambda day: -1 if day is None else day) for key, found in days.items()}
     wanted = [
-        (key, detail, day) for key, detail in subjects.collect() for day in days.get(key, [None]) if day == latest.get(key)
+        (key, detail, day)
+        for key, detail in subjects.collect()
+        for day in days.get(key, [None])
+        if day == latest.get(key)
     ]
     attached = attach_latest_rows(subjects, facts, "key", "day")
     assert_same_rows(attached, wanted)
