@@ -4,9 +4,8 @@ Cross-validating 100 penalties on 10 folds means 1,100 fits. Run one by one, as
 thousands of passes. Here a pass has the executors sum the loss, gradient and Hessian of every unfinished fit at
 once, and each fit then takes one proximal Newton step, which involves only a matrix with a row per predictor.
 
-The method follows Friedman, Hastie and Tibshirani (2010), "Regularization Paths for Generalized Linear Models
-via Coordinate Descent", and Lee, Sun and Saunders (2014), "Proximal Newton-Type Methods for Minimizing
-Composite Functions".
+See Lee, Sun and Saunders (2014), "Proximal Newton-Type Methods for Minimizing Composite Functions", and, for the
+step itself, Osborne, Presnell and Turlach (2000), "A New Approach to Variable Selection in Least Squares Problems".
 """
 
 import logging
@@ -34,7 +33,7 @@ _CELLS_AT_A_TIME = 50_000
 # Added to the Hessian's diagonal, since flags that sum to 1 make it singular. It doesn't move the optimum.
 _DAMPING = 1e-10
 _SLOPE_NOISE = 1e-12
-_MAX_SWEEPS = 200
+_MAX_EXCHANGES = 500
 
 
 @dataclass(frozen=True)
@@ -125,39 +124,34 @@ def _expand_loss(design: Design, weights: np.ndarray, held_out: np.ndarray) -> t
 
 
 def _minimize_quadratic(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimize ``w'Hw / 2 + linear'w + cost'|w|`` for every fit.
+    """Minimize ``w'Hw / 2 + linear'w + cost'|w|`` for every fit, by an active-set method.
 
-    A sweep of coordinate descent decides which weights are nonzero. Solving for those exactly, up to the first
-    change of sign, avoids the crawl that coordinate descent alone has on correlated predictors.
+    With their signs held, the nonzero weights solve a linear system; a weight that would change sign on the way
+    drops out instead. Once they are settled, the zero weight that would help most joins them, until none would.
     """
     weights, pending = start.copy(), np.arange(len(start))
-    for _ in range(_MAX_SWEEPS):
-        problem = hessian[pending], linear[pending], cost[pending]
-        weights[pending], optimal = _solve_nonzero(*problem, _sweep(*problem, weights[pending]))
+    for _ in range(_MAX_EXCHANGES):
+        weights[pending], optimal = _exchange(hessian[pending], linear[pending], cost[pending], weights[pending])
         pending = pending[~optimal]
         if not len(pending):
             break
     return weights
 
 
-def _sweep(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    for at in range(weights.shape[1]):
-        curvature = hessian[:, at, at]
-        pull = curvature * weights[:, at] - linear[:, at] - np.vecdot(hessian[:, at], weights)
-        excess = np.abs(pull) - cost[:, at]
-        weights[:, at] = np.where(excess > _SLOPE_NOISE, np.sign(pull) * excess / curvature, 0)
-    return weights
-
-
-def _solve_nonzero(
-    hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The improved weights, and which fits were at their minimum already."""
-    free = weights != 0
-    slope = linear + np.matvec(hessian, weights) + cost * np.sign(weights)
-    optimal = np.all(np.abs(slope) <= np.where(free, 0, cost) + 10 * _SLOPE_NOISE, axis=1)
-    system = np.where(free[:, :, None] & free[:, None, :], hessian, np.eye(weights.shape[1]))
-    step = -np.linalg.solve(system, (slope * free * ~optimal[:, None])[:, :, None])[:, :, 0]
-    to_zero = np.divide(-weights, step, out=np.full_like(step, np.inf), where=(cost > 0) & (weights * step < 0))
+def _exchange(hessian: np.ndarray, linear: np.ndarray, cost: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The weights after one step of the active-set method, and which fits were at their minimum already."""
+    identity = np.eye(weights.shape[1], dtype=bool)
+    slope, signs = linear + np.matvec(hessian, weights), np.sign(weights)
+    settled = np.all((signs == 0) | (np.abs(slope + cost * signs) <= _SLOPE_NOISE), axis=1, keepdims=True)
+    benefit = np.where(signs == 0, np.abs(slope) - cost, 0)
+    # Comparing in single precision lets the first of two duplicate predictors win, and not their last digits.
+    joining = settled & identity[benefit.astype(np.float32).argmax(axis=1)] & (benefit > 10 * _SLOPE_NOISE)
+    optimal = settled[:, 0] & ~joining.any(axis=1)
+
+    signs = np.where(joining, -np.sign(slope), signs)
+    free = (signs != 0) & ~optimal[:, None]
+    system = np.where(free[:, :, None] & free[:, None, :], hessian, identity)
+    step = -np.linalg.solve(system, ((slope + cost * signs) * free)[:, :, None])[:, :, 0]
+    to_zero = np.divide(-weights, step, out=np.full_like(step, np.inf), where=(cost > 0) & (signs * step < 0))
     length = np.minimum(to_zero.min(axis=1, keepdims=True), 1)
     return np.where(to_zero <= length, 0, weights + length * step), optimal

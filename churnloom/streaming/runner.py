@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -24,6 +25,9 @@ STATE_ON_DISK = {
 
 _WATCH_SECONDS = 1
 
+# Jobs in different threads share the session's settings, so they take turns to start.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -94,7 +98,7 @@ def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStr
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
-        with _defaults(spark, STATE_ON_DISK):
+        with _starting, _defaults(spark, STATE_ON_DISK):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 running.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())

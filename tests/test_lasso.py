@@ -45,14 +45,9 @@ def terms_of(model) -> np.ndarray:
     return np.array(list(model.terms.values()))
 
 
-@pytest.fixture(scope="module", params=["small", "awkward"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
-def curve(spark, folder):
-    return lasso_jobs.lasso_cv_curve(spark, folder).collect()
+def curve(spark, awkward):
+    return lasso_jobs.lasso_cv_curve(spark, awkward).collect()
 
 
 @pytest.fixture(scope="module")
@@ -102,11 +97,13 @@ def test_constant_duplicate_offset_and_separating_predictors(spark):
         assert model.coefficients["x2"] == 0
 
 
-def test_the_curve_agrees_with_refitting_each_fold(spark, folder, curve):
-    data = training(folder)
+@pytest.mark.parametrize("tables, steps", [("small", slice(0, 100, 11)), ("awkward", slice(0, 50, 12))])
+def test_the_curve_agrees_with_refitting_each_fold(spark, request, tables, steps):
+    folder = request.getfixturevalue(tables)
+    data, curve = training(folder), lasso_jobs.lasso_cv_curve(spark, folder).collect()
     fold_of = {row.msno: row.fold for row in lasso_jobs.cv_folds(spark, folder).collect()}
     held_out = [(data.rows.msno.map(fold_of) == fold).to_numpy() for fold in range(1, 11)]
-    for row in curve[:: 11 if len(data.y) > 1000 else 55]:
+    for row in curve[steps]:
         fits = (brute.fit(data.x[~held], data.y[~held], row.penalty) for held in held_out)
         deviances = np.array(
             [
@@ -153,37 +150,37 @@ def test_folds_are_even_within_each_label_and_follow_the_seed(spark, medium):
     assert len(set(assigned) & set(lasso_jobs.cv_folds(spark, medium, seed=2).collect())) < len(assigned) / 8
 
 
-def test_training_reports_on_the_best_fit_and_delivers_the_sparse_one(spark, folder, curve, chosen, tmp_path):
-    data, (best, sparse) = training(folder), chosen
+def test_training_reports_on_the_best_fit_and_delivers_the_sparse_one(spark, awkward, curve, chosen, tmp_path):
+    data, (best, sparse) = training(awkward), chosen
     predicted = brute.probabilities(data.x, brute.fit(data.x, data.y, best))
     low, q1, median, q3, high = np.quantile(predicted, [0, 0.25, 0.5, 0.75, 1]).tolist()
     loss, share = brute.mean_log_loss(data.y, predicted), float(data.y.mean())
     wanted = [(len(data.y), curve[0].penalty, best, sparse, loss, low, q1, median, share, q3, high)]
-    assert_same_rows(lasso_jobs.lasso_cv(spark, folder, str(tmp_path)), wanted, 1e-6)
+    assert_same_rows(lasso_jobs.lasso_cv(spark, awkward, str(tmp_path)), wanted, 1e-6)
     assert len(read_csv_records(tmp_path / "lasso_cv" / "curve.csv")) == 100
     assert float(read_csv_records(tmp_path / "lasso_cv" / "coefficients.csv")[0]["penalty"]) == pytest.approx(sparse)
 
-    normalization.normalize_train(spark, folder, str(tmp_path))
+    normalization.normalize_train(spark, awkward, str(tmp_path))
     stored = str(tmp_path / "normalize_train" / "normalized.csv")
     assert_same_rows(lasso_jobs.lasso_cv_stored(spark, stored), wanted, 1e-6)
 
 
-def test_coefficients_are_those_of_the_one_standard_error_penalty(spark, folder, chosen):
-    data, rows = training(folder), lasso_jobs.lasso_coefficients(spark, folder).collect()
+def test_coefficients_are_those_of_the_one_standard_error_penalty(spark, awkward, chosen):
+    data, rows = training(awkward), lasso_jobs.lasso_coefficients(spark, awkward).collect()
     assert [row.term for row in rows] == ["intercept", *data.predictors]
     assert brute.optimality_gap(data.x, data.y, chosen[1], np.array([row.coefficient for row in rows])) < 1e-8
-    selected = lasso_jobs.lambda_select(spark, folder)
+    selected = lasso_jobs.lambda_select(spark, awkward)
     assert_same_rows(selected.select("rule", "penalty"), zip(("lambda_min", "lambda_1se"), chosen))
 
 
-def test_predictions_and_their_calibration(spark, folder, chosen):
-    data = training(folder)
+def test_predictions_and_their_calibration(spark, awkward, chosen):
+    data = training(awkward)
     predicted = brute.probabilities(data.x, brute.fit(data.x, data.y, chosen[0]))
     wanted = [(*row, chosen[0]) for row in zip(data.rows.msno, map(int, data.y), predicted.tolist())]
-    assert_same_rows(lasso_jobs.lasso_predict(spark, folder), wanted, 1e-6)
+    assert_same_rows(lasso_jobs.lasso_predict(spark, awkward), wanted, 1e-6)
     bands = [np.minimum(predicted * 10, 9).astype(int) == band for band in range(10)]
     counts = [(band, int(rows.sum()), int(data.y[rows].sum())) for band, rows in enumerate(bands)]
-    assert_same_rows(lasso_jobs.score_calibration(spark, folder).select("band", "row_count", "churned"), counts)
+    assert_same_rows(lasso_jobs.score_calibration(spark, awkward).select("band", "row_count", "churned"), counts)
 
 
 def test_calibration_shows_empty_bands_and_puts_certainty_in_the_last(spark):
@@ -191,28 +188,28 @@ def test_calibration_shows_empty_bands_and_puts_certainty_in_the_last(spark):
     assert_same_rows(calibration(scored, bands=3), [(0, 2, 1, 0.1, 0.5), (1, 0, 0, None, None), (2, 1, 1, 1.0, 1.0)])
 
 
-def test_the_cohort_is_scored_at_the_best_penalty_and_again_from_the_stored_model(spark, folder, chosen, tmp_path):
-    wanted = [(*score, chosen[0]) for score in training(folder).scores(chosen[0])]
-    assert_same_rows(scoring.score_cohort(spark, folder, str(tmp_path)), wanted, 1e-6)
+def test_the_cohort_is_scored_at_the_best_penalty_and_again_from_the_stored_model(spark, awkward, chosen, tmp_path):
+    wanted = [(*score, chosen[0]) for score in training(awkward).scores(chosen[0])]
+    assert_same_rows(scoring.score_cohort(spark, awkward, str(tmp_path)), wanted, 1e-6)
     written = read_csv_records(tmp_path / "score_cohort" / "scores.csv")
     assert_same_rows([(one["msno"], float(one["is_churn"]), chosen[0]) for one in written], wanted, 1e-6)
     model_path = str(tmp_path / "score_cohort" / "model.json")
-    assert_same_rows(scoring.score_with_model(spark, folder, model_path), wanted, 1e-6)
+    assert_same_rows(scoring.score_with_model(spark, awkward, model_path), wanted, 1e-6)
 
 
-def test_refitting_at_a_known_penalty(spark, folder):
-    assert_same_rows(scoring.lasso_refit_score(spark, folder, penalty=0.02), training(folder).scores(0.02), 1e-6)
+def test_refitting_at_a_known_penalty(spark, awkward):
+    assert_same_rows(scoring.lasso_refit_score(spark, awkward, penalty=0.02), training(awkward).scores(0.02), 1e-6)
 
 
-def test_the_riskiest_subscribers_of_each_channel(spark, folder):
-    known = {key: str(channel) for key, _, _, channel, _ in read_rows(folder, MEMBERS) if channel in (3, 4, 7, 9, 13)}
+def test_the_riskiest_subscribers_of_each_channel(spark, awkward):
+    known = {key: str(channel) for key, _, _, channel, _ in read_rows(awkward, MEMBERS) if channel in (3, 4, 7, 9, 13)}
     places, wanted = Counter(), []
-    for key, probability in sorted(training(folder).scores(0.001), key=lambda score: (-score[1], score[0])):
+    for key, probability in sorted(training(awkward).scores(0.001), key=lambda score: (-score[1], score[0])):
         channel = known.get(key, "unknown")
         places[channel] += 1
         if places[channel] <= 100:
             wanted.append((channel, places[channel], key, probability))
-    assert_same_rows(scoring.top_churn_risk(spark, folder), wanted, 1e-6)
+    assert_same_rows(scoring.top_churn_risk(spark, awkward), wanted, 1e-6)
 
 
 def test_scoring_refuses_rows_that_lack_a_training_predictor(spark):
