@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.features.activity import PAYING, USING
+from churnloom.features.late_records import RECEIPT_TYPES, new_records
 from churnloom.features.payments import PRECEDENCE
 from churnloom.features.tables import SCORE_MINIMAL, History, with_narrow_features
 from churnloom.functions.dates import AS_OF
@@ -22,7 +23,7 @@ from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED, PLACE, QUARA
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.workspace import cached
 
-_MERGED_RECORDS = Table("merged_records", {"record_id": "bigint"})
+_MERGED_RECORDS = Table("merged_records", RECEIPT_TYPES)
 
 # The delivered line that a stored profile came from; null for an original one, which every delivery beats.
 _PLACE_TYPES = {"file_name": "string", "line_no": "bigint"}
@@ -50,9 +51,8 @@ class _Merge(ExitStack):
 
     def new_records(self, late_logs: DataFrame) -> DataFrame:
         """One row for each usage record that isn't merged yet."""
-        merged = self.table.attached(_MERGED_RECORDS)
-        records = self._keep(late_logs.dropDuplicates(["record_id"]).join(merged, "record_id", "left_anti"))
-        self.receipts[_MERGED_RECORDS.name] = records.select("record_id")
+        records = self._keep(new_records(late_logs, self.table.attached(_MERGED_RECORDS)))
+        self.receipts[_MERGED_RECORDS.name] = records.select(*RECEIPT_TYPES)
         return records
 
     def commit(self, rows: DataFrame) -> None:

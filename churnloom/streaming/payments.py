@@ -35,7 +35,7 @@ def stream_latest_payment(
     rows = current.withColumn("days2texp", expiry(as_of)["days2texp"])
     folder = job_folder(spark, output_dir, "stream_latest_payment")
     table = KeyedTable.for_rows(rows, f"{folder}/table")
-    run_streams(spark, folder, pace, table=upsert_into(table, rows))
+    run_streams(spark, folder, pace, {"table": upsert_into(table, rows)})
     return table.read()
 
 
@@ -52,7 +52,7 @@ def stream_csv_ingest(
         arrivals = read_stream(spark, input_dir, PAYMENT_CSV, pace)
     else:
         arrivals = with_origin(pace.reader(spark).text(watched(source)))
-    run_streams(spark, folder, pace, files=arrivals.writeStream.foreachBatch(partial(_ingest, folder)))
+    run_streams(spark, folder, pace, {"files": arrivals.writeStream.foreachBatch(partial(_ingest, folder))})
     return read_batches(spark, f"{folder}/ledger", LEDGER)
 
 

@@ -1,6 +1,6 @@
 """Reading input tables as streams, and running streaming queries with saved progress."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -63,11 +63,6 @@ def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -
     return without_nan(pace.reader(spark).schema(table.ddl).parquet(watched(path)))
 
 
-def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A Parquet sink. It logs the files of each finished batch, and readers see only those."""
-    return rows.writeStream.format("parquet").option("path", folder)
-
-
 def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
     """A sink for the aggregates that each batch changes.
 
@@ -86,19 +81,25 @@ def store_batch(rows: DataFrame, folder: str, batch: int) -> None:
     store(rows, f"{folder}/batch={batch}")
 
 
-def read_batches(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """All rows that ``store_batch`` has put in a folder."""
+def read_batches(spark: SparkSession, folder: str, ddl: str, before: int | None = None) -> DataFrame:
+    """The rows that ``store_batch`` has put in a folder, from all batches or from those ``before`` one."""
     if not files.exists(spark, folder):
         return small_table(spark, [], ddl)
-    return spark.read.schema(ddl).parquet(folder).drop("batch")
+    rows = spark.read.schema(f"{ddl}, batch bigint").parquet(folder)
+    return (rows if before is None else rows.where(rows.batch < before)).drop("batch")
 
 
-def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run queries, each with its progress saved under its name, until all have ended or one fails."""
+def run_streams(
+    spark: SparkSession, folder: str, pace: Pace, writers: Mapping[str, DataStreamWriter], partitions: int | None = None
+) -> None:
+    """Run queries, each with its progress saved under its name, until all have ended or one fails.
+
+    ``partitions`` divides their state otherwise than the session's number of shuffle partitions would.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
-        with _starting, _defaults(spark, STATE_ON_DISK):
+        with _starting, _state_settings(spark, partitions):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 running.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
@@ -110,13 +111,19 @@ def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStr
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps the ones it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings for a while. A query keeps the ones it was started with."""
+    wanted = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

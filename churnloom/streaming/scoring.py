@@ -41,7 +41,7 @@ def stream_score_cohort(
         store_batch(scorer.score(features, KEY), f"{folder}/scores", batch)
 
     arrivals = read_stream(spark, input_dir, SCORING_COHORT, pace).select(KEY)
-    run_streams(spark, folder, pace, scores=arrivals.writeStream.foreachBatch(score))
+    run_streams(spark, folder, pace, {"scores": arrivals.writeStream.foreachBatch(score)})
     return read_batches(spark, f"{folder}/scores", f"{KEY} string, probability double")
 
 

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.features.activity import USING
-from churnloom.functions.dates import decode_date, is_valid_date
+from churnloom.features.late_records import LATE_RECORDS, new_records
+from churnloom.functions.dates import is_valid_date
 from churnloom.functions.statistics import estimated_distinct
+from churnloom.operators.profiling import MAX_SKETCH_TASKS
 from churnloom.schemas import KEY, LATE_LOGS, SCORING_COHORT, USER_LOGS
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import read_table
 from churnloom.sources.workspace import job_folder
-from churnloom.streaming.runner import CATCH_UP, Pace, append_to, read_stream, run_streams, upsert_into
+from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch, upsert_into
+
+# There are few days however large the logs are, and every partition of state costs time in every batch.
+PARTITIONS_FOR_DAYS = 8
 
 
 def stream_log_summary(
@@ -25,7 +30,7 @@ def stream_log_summary(
     rows = summaries.join(cohort, KEY, "left_semi").select(*USING.summary_columns())
     folder = job_folder(spark, output_dir, "stream_log_summary")
     table = KeyedTable.for_rows(rows, f"{folder}/table")
-    run_streams(spark, folder, pace, table=upsert_into(table, rows))
+    run_streams(spark, folder, pace, {"table": upsert_into(table, rows)})
     return table.read()
 
 
@@ -40,6 +45,7 @@ def stream_daily_usage(
     dated = is_valid_date(F.col("log_date"))
     days = (
         logs.where(dated)
+        .coalesce(MAX_SKETCH_TASKS)
         .groupBy("log_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -50,26 +56,24 @@ def stream_daily_usage(
     )
     folder = job_folder(spark, output_dir, "stream_daily_usage")
     table = KeyedTable.for_rows(days, f"{folder}/table")
-    undated = append_to(logs.where(~dated), f"{folder}/quarantine")
-    run_streams(spark, folder, pace, table=upsert_into(table, days), quarantine=undated)
+    undated = logs.where(~dated).writeStream.format("parquet").option("path", f"{folder}/quarantine")
+    run_streams(spark, folder, pace, {"table": upsert_into(table, days), "quarantine": undated}, PARTITIONS_FOR_DAYS)
     return table.read()
 
 
 def stream_late_logs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each late usage record to ``table`` once, however often it is sent, with how late it came."""
-    received_on = F.col("received_at").cast("date")
-    records = (
-        read_stream(spark, input_dir, LATE_LOGS, pace)
-        .dropDuplicates(["record_id"])
-        .select(
-            "record_id",
-            received_on.alias("received_on"),
-            *USER_LOGS.columns,
-            F.datediff(received_on, decode_date(F.col("log_date"))).cast("bigint").alias("days_late"),
-        )
-    )
+    """Append each late usage record to ``table`` once, however often it is sent, with how late it came.
+
+    A copy may come any time later, so the table itself, and not ever-growing stream state, tells what was seen.
+    """
     folder = job_folder(spark, output_dir, "stream_late_logs")
-    run_streams(spark, folder, pace, table=append_to(records, f"{folder}/table"))
-    return spark.read.schema(records.schema).parquet(f"{folder}/table")
+
+    def append_new(arrived: DataFrame, batch: int) -> None:
+        earlier = read_batches(spark, f"{folder}/table", LATE_RECORDS.ddl, before=batch)
+        store_batch(new_records(arrived, earlier), f"{folder}/table", batch)
+
+    arrivals = read_stream(spark, input_dir, LATE_LOGS, pace)
+    run_streams(spark, folder, pace, {"table": arrivals.writeStream.foreachBatch(append_new)})
+    return read_batches(spark, f"{folder}/table", LATE_RECORDS.ddl)
