@@ -75,13 +75,16 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.epilog = inspect.getdoc(inspect.getmodule(job))
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
+                group = command.add_argument_group(parameter.annotation.__name__, inspect.getdoc(parameter.annotation))
                 for field in dataclasses.fields(parameter.annotation):
-                    _add_argument(command, field.name, field.type, getattr(parameter.default, field.name))
+                    _add_argument(group, field.name, field.type, getattr(parameter.default, field.name))
             else:
                 _add_argument(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         result = command.add_mutually_exclusive_group()
         result.add_argument("--save-csv", metavar="FOLDER", help="write the result to a new folder of CSV shards")
         result.add_argument("--save-parquet", metavar="FOLDER", help="write the result to a new Parquet table")
@@ -92,17 +95,18 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     given = vars(parser.parse_args(arguments))
-    job, spark = jobs()[given["job"]], open_session()
+    job = jobs()[given["job"]]
+    spark = open_session({key: value for key, _, value in (setting.partition("=") for setting in given["conf"])})
     if (target := given["save_csv"] or given["save_parquet"]) and files.exists(spark, target):
         parser.error(f"{target} exists already")
 
-    def value(parameter: inspect.Parameter):
+    def argument(parameter: inspect.Parameter) -> object:
         kind = parameter.annotation
         if dataclasses.is_dataclass(kind):
             return kind(**{field.name: given[field.name] for field in dataclasses.fields(kind)})
         return given[parameter.name]
 
-    result = job(spark, *map(value, _parameters(job)))
+    result = job(spark, *map(argument, _parameters(job)))
     if given["save_csv"]:
         write_csv_shards(result, target)
     elif given["save_parquet"]:
@@ -117,7 +121,7 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
-def _add_argument(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
+def _add_argument(command, name: str, annotation, default) -> None:
     if default is inspect.Parameter.empty:
         command.add_argument(name)
         return

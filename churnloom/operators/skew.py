@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 
 from churnloom.sources.workspace import small_table
 
-ROWS_PER_SLICE_SETTING = "spark.churnloom.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+HOT_KEY_ROWS_SETTING = "spark.churnloom.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds what is collected and broadcast. Any further key holds under a thousandth of the rows and is
 # handled, just as exactly, without being spread.
 MAX_HOT_KEYS = 1_000
 
-# A key with one slice's worth of rows shows up about this often in the sample that finds hot keys.
-_SIGHTINGS_PER_SLICE = 200
+# A key that is just hot shows up about this often in the sample that finds hot keys.
+_SIGHTINGS = 200
+
+# Slices land on tasks by hash, which is even only if there are several per task.
+_SLICES_PER_TASK = 8
+
 _BYTES_PER_ROW = 64
 
 SLICE = "_slice"
 _SLICES = "_slices"
 
 
-def rows_per_slice(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of a single key one task may be given."""
-    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def file_bytes(rows: DataFrame) -> int:
@@ -36,7 +40,7 @@ def file_bytes(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether a table is too small for any key to be a problem."""
-    return file_bytes(rows) <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
+    return file_bytes(rows) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 @dataclass(frozen=True)
@@ -55,18 +59,18 @@ class HotKeys:
         """Estimate the rows per key from a scan of the key column that shuffles only a sample."""
         if fits_one_task(rows):
             return cls(key, {})
-        limit = rows_per_slice(rows.sparkSession)
-        share = min(1.0, _SIGHTINGS_PER_SLICE / limit)
+        limit = hot_key_rows(rows.sparkSession)
+        share = min(1.0, _SIGHTINGS / limit)
         estimates = rows.select(key).dropna().sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
         largest = estimates.where(F.col("n") > limit).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
         return cls.from_counts(rows.sparkSession, key, largest)
 
     @classmethod
     def from_counts(cls, spark: SparkSession, key: str, counts: Iterable[tuple[Hashable, float]]) -> "HotKeys":
-        limit = rows_per_slice(spark)
-        # A few slices per shuffle partition are enough to load all partitions evenly.
-        most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(key, {value: min(math.ceil(n / limit), most) for value, n in counts if n > limit})
+        limit = hot_key_rows(spark)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = {value: min(math.ceil(n / limit), partitions) for value, n in counts if n > limit}
+        return cls(key, {value: wanted * _SLICES_PER_TASK for value, wanted in tasks.items()})
 
     @property
     def shuffle_keys(self) -> list[str]:

@@ -5,8 +5,6 @@ The four main jobs write, under their own folder:
 - ``table``: the result as Parquet, for later jobs;
 - ``features`` and ``features.csv``: the result as CSV shards, in which tied payments stay, and as one file;
 - ``cohort``, ``members``, ``members.csv``, ``payments_*`` and ``logs_*``: the side tables, as CSV.
-
-Without ``single_files`` they skip the single CSV files, which few tools can use beyond a certain size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,34 +41,64 @@ from churnloom.sources.workspace import cached, job_folder, store
 LAST_FOUR_WEEKS = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0))
 
 
+@dataclass(frozen=True)
+class ExportOptions:
+    """Without ``single_files``, the single CSV files are skipped, which few tools can use beyond a certain size.
+
+    ``empty_sum`` stands in for a sum with nothing to add up, which is otherwise null.
+    """
+
+    single_files: bool = True
+    empty_sum: int | None = None
+
+
+EVERYTHING = ExportOptions()
+
+
 def train_forest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_files: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    options: ExportOptions = EVERYTHING,
 ) -> DataFrame:
     """Write the wide training table: profile, latest payments and usage, with categories left as they are."""
-    return _Export(TRAIN_FOREST, as_of, single_files, payment_count_cap=25).run(spark, input_dir, output_dir)
+    return _Export(TRAIN_FOREST, as_of, options, payment_count_cap=25).run(spark, input_dir, output_dir)
 
 
 def train_encoded(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_files: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    options: ExportOptions = EVERYTHING,
 ) -> DataFrame:
     """Write the all-numeric training table for the lasso. Its single CSV file leaves the key out."""
-    export = _Export(TRAIN_ENCODED, as_of, single_files, payment_count_cap=15, left_out_of_file=(KEY,))
+    export = _Export(TRAIN_ENCODED, as_of, options, payment_count_cap=15, left_out_of_file=(KEY,))
     return export.run(spark, input_dir, output_dir)
 
 
 def score_encoded(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_files: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    options: ExportOptions = EVERYTHING,
 ) -> DataFrame:
     """Write the all-numeric scoring table, with exactly one row per subscriber."""
-    return _Export(SCORE_ENCODED, as_of, single_files, payment_count_cap=25).run(spark, input_dir, output_dir)
+    return _Export(SCORE_ENCODED, as_of, options, payment_count_cap=25).run(spark, input_dir, output_dir)
 
 
 def score_minimal(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_files: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    options: ExportOptions = EVERYTHING,
 ) -> DataFrame:
     """Write the narrow, unlabelled scoring table, and how it stands after the profile and payment stages."""
     snapshots = {"model_mem": SCORE_MINIMAL.columns[:2], "model_trans": SCORE_MINIMAL.columns[:5]}
-    export = _Export(SCORE_MINIMAL, as_of, single_files, payment_count_cap=15, snapshots=snapshots)
+    export = _Export(SCORE_MINIMAL, as_of, options, payment_count_cap=15, snapshots=snapshots)
     return export.run(spark, input_dir, output_dir)
 
 
@@ -104,7 +132,7 @@ class _Export:
 
     table: FeatureTable
     as_of: date
-    single_files: bool
+    options: ExportOptions
     payment_count_cap: int
     left_out_of_file: Sequence[str] = ()
     snapshots: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -117,7 +145,10 @@ class _Export:
         """Reduce the inputs to two cached tables, and write every output from those at the same time."""
         history, cohort = read_history(spark, input_dir, self.table.cohort)
         blocks = history.members, history.usage, PAYING.summarize(history.payments)
-        with cached(attach(cohort.select(*self.cohort_columns), KEY, *blocks)) as subscribers:
+        joined = attach(cohort.select(*self.cohort_columns), KEY, *blocks)
+        if self.options.empty_sum is not None:
+            joined = joined.fillna(self.options.empty_sum, [*PAYING.measures, *USING.measures])
+        with cached(joined) as subscribers:
             without_payments = subscribers.drop(PAYING.packed_date, *PAYING.measures)
             with cached(with_latest_payments(without_payments, history.payments), eager=True) as latest:
                 return self._write(subscribers, latest, job_folder(spark, output_dir, self.table.name))
@@ -127,7 +158,7 @@ class _Export:
         with_ties = wide.select(*self.table.columns)
         result = with_ties if self.table.keeps_ties else without_ties(with_ties)
         shards = {"features": with_ties, **self._side_tables(subscribers, latest)}
-        singles = self._single_files(shards["members"], with_ties, result) if self.single_files else {}
+        singles = self._single_files(shards["members"], with_ties, result) if self.options.single_files else {}
         writes = [
             partial(store, result, f"{folder}/table"),
             *(partial(write_csv_file, rows, f"{folder}/{name}.csv") for name, rows in singles.items()),

@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 COPY_BUFFER_BYTES = 1 << 20
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+def plain(path: str) -> str:
+    """The path without a final slash. One that Spark would write to literally but read as a pattern is refused."""
+    if re.search(r"[*?\[\]{}\\]", path):
+        raise ValueError(f"Spark would read the path {path} as a pattern; use one without * ? [ ] {{ }} or \\")
+    return path.rstrip("/")
 
 
-def literal_glob(path: str) -> str:
-    """A glob pattern that matches exactly ``path``."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, plain(path))
+    return file_system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """Path and size of everything under ``folder`` that matches a glob pattern, in order of path."""
-    file_system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
-    found = file_system.globStatus(location) or []
-    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found))
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in _glob(spark, folder, pattern)))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -100,13 +100,9 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """
     spark = rows.sparkSession
     file_system, location = _resolve(spark, folder)
-
-    def entries(pattern: str) -> int:
-        return len(file_system.globStatus(_resolve(spark, f"{literal_glob(folder)}/{pattern}")[1]) or [])
-
     if file_system.exists(location) and (
         file_system.getFileStatus(location).isFile()
-        or entries("*") > entries("{part-*,_SUCCESS,_temporary,.*.crc}")
+        or len(_glob(spark, folder, "*")) > len(_glob(spark, folder, "{part-*,_SUCCESS,_temporary,.*.crc}"))
     ):
         raise FileExistsError(f"{folder} holds something other than the output of a Spark write")
     return rows.write.mode("overwrite")
@@ -138,6 +134,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, location = _resolve(spark, f"{plain(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def _java_array(spark: SparkSession, element_class, elements: Sequence):
     array = spark.sparkContext._gateway.new_array(element_class, len(elements))
     for position, element in enumerate(elements):

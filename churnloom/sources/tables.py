@@ -11,8 +11,13 @@ from churnloom.sources.csv_files import read_csv, without_nan
 
 
 def locate(spark: SparkSession, input_dir: str, table: Table) -> str:
-    """The file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>`` in ``input_dir``."""
-    candidates = [f"{input_dir.rstrip('/')}/{table.name}{ending}" for ending in (".parquet", ".csv", "")]
+    """The file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>`` in ``input_dir``.
+
+    The setting ``spark.churnloom.table.<name>`` gives it another name there or, with a slash in it, another path.
+    """
+    chosen = spark.conf.get(f"spark.churnloom.table.{table.name}", None)
+    names = [chosen.rstrip("/")] if chosen else [f"{table.name}{ending}" for ending in (".parquet", ".csv", "")]
+    candidates = [name if "/" in name else f"{input_dir.rstrip('/')}/{name}" for name in names]
     for path in candidates:
         if files.exists(spark, path):
             return path

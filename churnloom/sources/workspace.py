@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnloom.sources.files import PrivateFolder, replacing
+from churnloom.sources.files import PrivateFolder, plain, replacing
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,7 +36,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """A job's own folder: ``<output_dir>/<job>``, or a new one in the shared folder."""
     if output_dir is None:
         return PrivateFolder(spark, shared_folder(spark), job).path
-    return f"{output_dir.rstrip('/')}/{job}"
+    return f"{plain(output_dir)}/{job}"
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:

@@ -51,8 +51,8 @@ CATCH_UP = Pace()
 
 def watched(path: str) -> str:
     """A pattern for exactly this path. A stream takes a single file only in that form."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return f"{files.literal_glob(folder or '.')}/{{{files.literal_glob(name)}}}"
+    folder, _, name = files.plain(path).rpartition("/")
+    return f"{folder or '.'}/{{{name}}}"
 
 
 def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -> DataFrame:

@@ -13,14 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.operators.joins import BROADCAST_BYTES_SETTING
-from churnloom.operators.skew import ROWS_PER_SLICE_SETTING
+from churnloom.operators.skew import HOT_KEY_ROWS_SETTING
 from churnloom.schemas import Table
 from churnloom.sql_specs import sql_spec
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 
 # Under these settings nothing is small enough to broadcast, and a dozen rows make a key hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0, ROWS_PER_SLICE_SETTING: 12}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0, HOT_KEY_ROWS_SETTING: 12}
 
 
 def write_rows(folder: Path, table: Table, rows: Iterable[Sequence], part: str = "0") -> None:

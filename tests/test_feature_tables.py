@@ -6,8 +6,9 @@ import pytest
 
 from churnloom.features.tables import SCORE_MINIMAL, TRAIN_FOREST
 from churnloom.plans import feature_tables, side_tables
+from churnloom.plans.feature_tables import ExportOptions
 from churnloom.schemas import MEMBERS, PAYMENTS, TRAINING_COHORT, USER_LOGS, Table
-from tests.helpers import as_tuples, assert_same_rows, expected, read_csv_records, read_rows, write_rows
+from tests.helpers import as_tuples, assert_same_rows, expected, read_csv_records, read_rows, settings, write_rows
 
 NO_USAGE = (0, None, None, None, None, None)
 WORKED_OUT = [
@@ -57,7 +58,7 @@ def test_side_tables_are_written_with_the_result(spark, awkward, tmp_path):
 
 
 def test_single_files_can_be_left_out(spark, awkward, tmp_path):
-    feature_tables.score_encoded(spark, awkward, str(tmp_path), single_files=False)
+    feature_tables.score_encoded(spark, awkward, str(tmp_path), options=ExportOptions(single_files=False))
     folder = tmp_path / "score_encoded"
     assert not list(folder.glob("*.csv"))
     assert max(int(record["tcount"]) for record in read_csv_records(folder / "payments_count")) == 25
@@ -97,6 +98,13 @@ def test_csv_inputs_bind_by_name(spark, worked_example, tmp_path):
     assert_same_rows(TRAIN_FOREST.from_folder(spark, str(tmp_path)), WORKED_OUT)
 
 
+def test_a_table_can_have_another_name_or_lie_elsewhere(spark, worked_example, tmp_path):
+    (tmp_path / "march.csv").write_text("is_churn,msno\n1,a\n")
+    places = {"training_cohort": "march.csv", "user_logs": f"{worked_example}/user_logs.parquet"}
+    with settings(spark, {f"spark.churnloom.table.{name}": place for name, place in places.items()}):
+        assert_same_rows(side_tables.log_count(spark, str(tmp_path)), [("a", 2, 2)])
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     write_rows(tmp_path, TRAINING_COHORT, [("a", 0)])
     with pytest.raises(FileNotFoundError, match="Table members"):
@@ -107,6 +115,8 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 
 def test_empty_sums_can_be_zero_and_caps_chosen(spark, worked_example):
+    features = feature_tables.score_minimal(spark, worked_example, options=ExportOptions(empty_sum=0))
+    assert_same_rows(features.where("msno = 'd'"), [("d", 25, 0, None, None, 0, 0, 0.0)])
     totals = side_tables.transaction_totals(spark, worked_example, empty_sum=0)
     assert_same_rows(totals, [("a", 0, 278, 0), ("b", 1, 149, 1), ("c", 0, 400, 0), ("d", 1, 0, 0)])
     counts = side_tables.transaction_count(spark, worked_example, cap=1).drop("is_churn")

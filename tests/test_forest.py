@@ -95,6 +95,8 @@ def test_fitting_delivers_its_reports_and_scoring_uses_the_same_forest(spark, re
     scored = forest_jobs.forest_score_cohort(spark, inputs).toPandas()
     assert sorted(scored.msno) == sorted(expected(inputs, "score_minimal")["msno"].to_pylist())
     assert (scored.prediction.notna() == scored.is_complete).all() and not scored.is_complete.all()
+    from_storage = forest_jobs.forest_score_cohort(spark, inputs, model_dir=str(folder / "model")).toPandas()
+    assert from_storage.set_index("msno").sort_index().equals(scored.set_index("msno").sort_index())
     in_both = fitted[fitted.msno.isin(features.msno.drop_duplicates(keep=False))].merge(scored, on="msno")
     assert len(in_both) > scored.is_complete.sum() / 2 and (in_both.prediction_x == in_both.prediction_y).all()
 

@@ -9,7 +9,7 @@ from churnloom.operators import row_identity
 from churnloom.operators.joins import BROADCAST_BYTES_SETTING, exclude, expand, lookup, merge_by_key, narrowed
 from churnloom.operators.latest import attach_latest_rows, greatest_row
 from churnloom.operators.row_identity import ROW_ID, with_donor, with_row_ids
-from churnloom.operators.skew import ROWS_PER_SLICE_SETTING, HotKeys
+from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
 from churnloom.sources.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, settings
 
@@ -18,7 +18,7 @@ FAIR_SHARE = 0.15
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    spread = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False, ROWS_PER_SLICE_SETTING: 50}
+    spread = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False, HOT_KEY_ROWS_SETTING: 50}
     with settings(spark, {**AS_IF_LARGE, **spread}):
         yield
 
@@ -41,7 +41,7 @@ def largest_share(rows) -> float:
 
 
 def test_only_the_hot_key_is_found(facts):
-    assert HotKeys.find(facts, "key").slices == {0: 60}
+    assert HotKeys.find(facts, "key").slices == {0: 16 * 8}
 
 
 def test_expand_spreads_a_hot_key_without_padding_its_empty_slices(subjects, facts):

@@ -5,7 +5,7 @@ import pytest
 
 from churnloom.session import side_by_side
 from churnloom.sources import files
-from churnloom.sources.workspace import cached, materialize, scratch_scope, shared_folder
+from churnloom.sources.workspace import cached, job_folder, materialize, scratch_scope, shared_folder
 from tests.helpers import Stop
 
 
@@ -24,6 +24,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(session)
 
 
+def test_an_output_folder_that_spark_would_read_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="as a pattern"):
+        job_folder(spark, "results/*", "scores")
+
+
 def test_a_cache_is_released_even_after_a_failure(spark):
     with pytest.raises(Stop), cached(spark.range(3), eager=True) as rows:
         raise Stop
