@@ -19,8 +19,9 @@ from churnloom.functions.dates import AS_OF
 from churnloom.operators.joins import attach, exclude
 from churnloom.schemas import KEY, MEMBERS, USAGE_MEASURES, Table
 from churnloom.session import side_by_side
-from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED, PLACE, QUARANTINE, Feed
+from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED, QUARANTINE, Feed
 from churnloom.sources.keyed_table import KeyedTable
+from churnloom.sources.lines import PLACE
 from churnloom.sources.workspace import cached
 
 _MERGED_RECORDS = Table("merged_records", RECEIPT_TYPES)

@@ -7,13 +7,14 @@ import csv
 import io
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from churnloom.functions.cleaning import nan_to_null
 from churnloom.functions.csv_fields import is_missing
 from churnloom.sources import files
+from churnloom.sources.lines import csv_records, has_unpaired_quote, number_lines, with_origin
 
 # A file up to this size is read by a single task without holding the others up.
 UNSPLIT_FILE_BYTES = 512 << 20
@@ -24,15 +25,18 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
 }
+_RECORD_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+_READ_OPTIONS = {**_RECORD_OPTIONS, "header": True, "enforceSchema": False}
 
 # What Spark calls a first column whose header is blank, which is how a row index is exported.
 _ROW_INDEX = "_c0"
 
 
 def write_csv_shards(rows: DataFrame, folder: str) -> None:
-    """Write one CSV file per partition, each with a header, in place of any earlier shards."""
-    files.replacing(without_nan(rows), folder).csv(folder, header=True, **_WRITE_OPTIONS)
+    """Write CSV files from all partitions, each with a header, in place of any earlier shards."""
+    files.replacing(without_nan(rows), folder).options(**_WRITE_OPTIONS).csv(folder, header=True)
 
 
 def write_csv_file(rows: DataFrame, path: str) -> None:
@@ -44,16 +48,23 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
     with files.PrivateFolder(spark, path.rpartition("/")[0] or ".", "_parts") as staging:
-        without_nan(rows).write.csv(staging, **_WRITE_OPTIONS)
+        without_nan(rows).write.options(**_WRITE_OPTIONS).csv(staging)
         files.write_text(spark, f"{staging}/header", header.getvalue())
-        shards = [shard for shard, size in files.matching(spark, staging, "part-*").items() if size]
-        files.concatenate(spark, [f"{staging}/header", *shards], f"{staging}/whole")
+        files.concatenate(spark, files.matching(spark, staging, "{header,part-*}"), f"{staging}/whole")
         files.publish(spark, f"{staging}/whole", path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose columns are exactly those of ``schema``, as the writers above leave it."""
-    return _reader(spark, path).schema(schema).csv(path)
+    """Read CSV whose headers name exactly the columns of ``schema``, as the writers above leave it.
+
+    Spark can split a file among tasks, or read line breaks inside quotes, but not both. So a small file goes to one
+    task, a large one is split, and a large one with such line breaks has its records put together by a shuffle.
+    """
+    if not _has_large_file(spark, path):
+        return spark.read.csv(path, schema, multiLine=True, **_READ_OPTIONS)
+    if spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty():
+        return spark.read.csv(path, schema, **_READ_OPTIONS)
+    return _read_records_that_span_lines(spark, path, schema)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -62,12 +73,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     ``types`` applies by header name, whatever the order of columns; columns that it doesn't name stay text.
     Without it, types are inferred. Text where a number belongs, or a shard with another header, is an error.
     """
-    reader = _reader(spark, path)
-    rows = reader.csv(path, inferSchema=types is None)
-    if rows.columns[:1] == [_ROW_INDEX]:
-        # Every file's header is checked against the schema, so that must have the name as it is written.
-        as_written = StructType([StructField("", StringType()), *rows.schema[1:]])
-        rows = reader.schema(as_written).csv(path).toDF(*rows.columns).drop(_ROW_INDEX)
+    found = spark.read.csv(path, multiLine=True, inferSchema=types is None, **_READ_OPTIONS).schema
+    if found.names[:1] == [_ROW_INDEX]:
+        as_written = StructType([StructField("", StringType()), *found[1:]])
+        rows = read_csv_export(spark, path, as_written).toDF(*found.names).drop(_ROW_INDEX)
+    else:
+        rows = read_csv_export(spark, path, found)
     return with_types(rows, types) if types else rows
 
 
@@ -90,18 +101,19 @@ def _parsed(name: str, kind: str) -> Column:
     return F.when(~is_missing(text), F.coalesce(plain.try_cast(kind), complaint))
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    whole = _must_read_files_whole(spark, path)
-    return spark.read.options(header=True, escape='"', multiLine=whole, enforceSchema=False, mode="FAILFAST")
-
-
-def _must_read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Spark can split a file among tasks, or read line breaks inside quotes, but not both.
-
-    Small files gain nothing from being split. Large ones are, unless a line leaves a quote open.
-    """
+def _has_large_file(spark: SparkSession, path: str) -> bool:
     if files.stored_bytes(spark, path) <= UNSPLIT_FILE_BYTES:
-        return True
-    if files.listing(spark, [path]).where(F.col("length") > UNSPLIT_FILE_BYTES).isEmpty():
-        return True
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+        return False
+    return not files.listing(spark, [path]).where(F.col("length") > UNSPLIT_FILE_BYTES).isEmpty()
+
+
+def _read_records_that_span_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    records = csv_records(number_lines(with_origin(spark.read.text(path, lineSep="\n"))))
+    types = {f"field_{at}": field.dataType.simpleString() for at, field in enumerate(schema, start=1)}
+    record = F.regexp_replace("line_text", r"\r\z", "")
+    fields = F.from_csv(record, ", ".join(f"{name} string" for name in types), _RECORD_OPTIONS)
+    split = records.where(record != "").select("line_no", F.inline(F.array(fields)))
+    names = F.array(*(F.coalesce(name, F.lit("")) for name in types))
+    if not split.where((F.col("line_no") == 1) & (names != F.lit(schema.names))).isEmpty():
+        raise ValueError(f"A header in {path} does not conform to the columns {', '.join(schema.names)}")
+    return with_types(split.where(F.col("line_no") > 1).select(*types), types).toDF(*schema.names)

@@ -9,16 +9,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.functions import csv_fields
 from churnloom.operators.joins import lookup
 from churnloom.schemas import KEY, MEMBER_CSV, MEMBERS, PAYMENT_CSV, PAYMENTS, Table
+from churnloom.sources.lines import PLACE, number_lines, with_origin
 from churnloom.sources.tables import conform, is_csv, locate
-from churnloom.sources.workspace import materialize
-
-PLACE = ("file_name", "line_no")
 
 # Verdicts other than these three are reasons for rejection.
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
@@ -126,40 +124,6 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source, with the file and the block of it that each was read from."""
-    return text.select(
-        # The source gives the name as part of a URI, in which a plus sign stands for itself.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the rows of ``with_origin`` their line numbers, without bringing a file into one task.
-
-    Lines are counted within the block that one task reads. Adding the sizes of the file's earlier blocks
-    then takes a window over blocks, not lines.
-    """
-    counted = materialize(
-        text.select(
-            F.struct("file_name", "block").alias("origin"),
-            F.monotonically_increasing_id().alias("serial"),
-            "line_text",
-        )
-    )
-    so_far = Window.partitionBy("origin.file_name").orderBy("origin.block")
-    earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
-    shifts = (
-        counted.groupBy("origin")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select("origin", (earlier_lines + 1 - F.col("first_serial")).alias("shift"))
-    )
-    line_no = F.col("serial") + F.col("shift")
-    return lookup(counted, shifts, "origin").select("origin.file_name", line_no.alias("line_no"), "line_text")
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
     header = _evaluated_once(csv_fields.split_fields(F.col("line_text")))

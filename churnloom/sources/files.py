@@ -1,12 +1,17 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from itertools import accumulate
+from pathlib import Path
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
+MAX_STREAMED_BYTES = 128 << 20
 
 
 def plain(path: str) -> str:
@@ -40,11 +45,8 @@ def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -52,36 +54,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     folder, _, name = path.rpartition("/")
     draft = f"{folder or '.'}/_{name}.{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     publish(spark, draft, path)
 
 
-def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
-    """Make a new file of the bytes of ``parts``, which lie in the same folder and may be used up.
+def concatenate(spark: SparkSession, sizes: Mapping[str, int], path: str) -> None:
+    """Make a new file of the bytes of the files in ``sizes``, which lie in the same folder and may be used up.
 
-    HDFS only relinks the parts' blocks. Stores that can't do so get the bytes through a fixed buffer.
+    HDFS only relinks their blocks. On a mounted file system, executors copy large amounts into place side by side.
+    Small amounts, and any on a store that allows neither, are streamed through a fixed buffer.
     """
     file_system, location = _resolve(spark, path)
     hadoop = spark._jvm.org.apache.hadoop
-    sources = [hadoop.fs.Path(part) for part in parts]
-    target = file_system.create(location, False)
+    sources = [hadoop.fs.Path(part) for part, size in sizes.items() if size]
     if file_system.hasPathCapability(location, "fs.capability.paths.concat"):
-        target.close()
+        file_system.create(location, False).close()
         file_system.concat(location, _java_array(spark, hadoop.fs.Path, sources))
-        return
-    try:
-        for source in sources:
-            stream = file_system.open(source)
-            try:
-                hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
-            finally:
-                stream.close()
-    finally:
-        target.close()
+    elif file_system.getUri().getScheme() == "file" and sum(sizes.values()) > MAX_STREAMED_BYTES:
+        _copy_into_place(spark, sizes, file_system.makeQualified(location).toUri().getPath())
+    else:
+        with closing(file_system.create(location, False)) as target:
+            for source in sources:
+                with closing(file_system.open(source)) as stream:
+                    hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -129,6 +125,19 @@ class PrivateFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def _copy_into_place(spark: SparkSession, sizes: Mapping[str, int], path: str) -> None:
+    """Each part has its own range of the file, so a task that is rerun only writes the same bytes again."""
+
+    def copy(part: Row) -> None:
+        with open(part.path.removeprefix("file:"), "rb") as source, open(path, "r+b") as target:
+            target.seek(part.start)
+            shutil.copyfileobj(source, target)
+
+    Path(path).touch(exist_ok=False)
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    spark.createDataFrame(starts, "path string, start bigint").foreach(copy)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

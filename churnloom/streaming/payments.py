@@ -10,8 +10,9 @@ from churnloom.features.payments import current_payments, expiry
 from churnloom.functions.dates import AS_OF
 from churnloom.schemas import PAYMENT_CSV, PAYMENTS
 from churnloom.session import side_by_side
-from churnloom.sources.deliveries import ACCEPTED, EMPTY, PAYMENT_FEED, is_rejected, number_lines, with_origin
+from churnloom.sources.deliveries import ACCEPTED, EMPTY, PAYMENT_FEED, is_rejected
 from churnloom.sources.keyed_table import KeyedTable
+from churnloom.sources.lines import number_lines, with_origin
 from churnloom.sources.workspace import cached, job_folder, scratch_scope
 from churnloom.streaming.runner import (
     CATCH_UP,

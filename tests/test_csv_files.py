@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from churnloom.sources import csv_files
+from churnloom.sources import csv_files, files
 from churnloom.sources.csv_files import read_csv, read_csv_export, write_csv_file, write_csv_shards
 from churnloom.sources.workspace import small_table
 from tests.helpers import assert_same_rows, read_csv_records, settings
@@ -79,11 +79,28 @@ def test_shards_with_different_headers_are_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), {"a": "bigint", "b": "bigint"}).collect()
 
 
-@pytest.mark.parametrize("text, is_split", [('one ""line""', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(csv_files, "UNSPLIT_FILE_BYTES", 1000)
-    (tmp_path / "table.csv").write_text("number,text\n" + "".join(f'{number},"{text}"\n' for number in range(500)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        rows = read_csv(spark, str(tmp_path / "table.csv"), {"number": "bigint"})
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(rows, [(number, text.replace('""', '"')) for number in range(500)])
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "UNSPLIT_FILE_BYTES", 1)
+    monkeypatch.setattr(files, "MAX_STREAMED_BYTES", 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        yield
+
+
+@pytest.mark.parametrize("text", ['one ""line""', "three\n\nlines"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, every_file_is_large, text):
+    lines = [",number,text", *(f'0,{number},"{text}"' for number in range(1000))]
+    (tmp_path / "table.csv").write_bytes("\r\n".join(lines).encode())
+    rows = read_csv(spark, str(tmp_path / "table.csv"), {"number": "bigint"})
+    assert rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows, [(number, text.replace('""', '"')) for number in range(1000)])
+
+
+def test_text_survives_in_a_large_single_file(spark, tmp_path, every_file_is_large):
+    records = [(text, number / 7, date(2017, 3, 31), text) for number, text in enumerate([*AWKWARD_TEXT, None])]
+    rows = small_table(spark, records, "first string, share double, day date, last string")
+    path = str(tmp_path / "a folder" / "all.csv")
+    write_csv_file(rows, path)
+    assert_same_rows(read_csv_export(spark, path, rows.schema), records, tolerance=0)
+    with pytest.raises(ValueError, match="does not conform"):
+        read_csv_export(spark, path, rows.withColumnRenamed("day", "night").schema)
