@@ -71,6 +71,7 @@ class Activity:
         return rows.groupBy(KEY).agg(last, count.alias(self.count), *sums, *further)
 
 
+# Counts are capped at 15 payments and at 25 usage rows.
 PAYING = Activity(
     packed_date="transaction_date",
     measures=("actual_amount_paid", "is_cancel"),

@@ -34,10 +34,10 @@ def without_nulls(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[field.name for field in rows.schema if field.nullable])
 
 
-def complete_cases(features: DataFrame) -> DataFrame:
+def complete_cases(features: DataFrame, predictors: Sequence[str] = FOREST_PREDICTORS) -> DataFrame:
     """The rows with a label and every predictor. A blank gender is a level of its own and drops no row."""
     gender = F.when(F.col("gender") != "", F.col("gender")).otherwise(UNKNOWN)
-    return without_nulls(labelled(features).select(KEY, LABEL, *FOREST_PREDICTORS).withColumn("gender", gender))
+    return without_nulls(labelled(features).withColumn("gender", gender).select(KEY, LABEL, *predictors))
 
 
 def design_matrix(cases: DataFrame, label: str = LABEL, predictors: Sequence[str] = FOREST_PREDICTORS) -> DataFrame:

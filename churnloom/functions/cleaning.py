@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Ages are typed in by subscribers: the plausible range, and what a missing one is taken to be.
 YOUNGEST, OLDEST, USUAL_AGE = 18, 70, 25
 
+# Stands for a missing count or amount where null can't be used.
 SENTINEL = -1
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The day that ages are measured to, the length of a month of tenure, and the age of a missing day.
 AS_OF = date(2017, 3, 31)
 DAYS_PER_MONTH = 30
 NO_DISTANCE = -1

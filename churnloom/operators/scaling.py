@@ -16,6 +16,7 @@ from churnloom.operators.profiling import ColumnProfile, collect_per_column, mom
 from churnloom.sources import files
 from churnloom.sources.workspace import small_table
 
+# Values further than this many standard deviations from the mean count as outliers.
 CLIP_DEVIATIONS = 2.0
 
 # A mean this close to zero is floating-point noise.

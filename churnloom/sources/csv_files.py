@@ -75,6 +75,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """
     found = spark.read.csv(path, multiLine=True, inferSchema=types is None, **_READ_OPTIONS).schema
     if found.names[:1] == [_ROW_INDEX]:
+        # Headers are checked against the schema, so that must have the blank name as it is written.
         as_written = StructType([StructField("", StringType()), *found[1:]])
         rows = read_csv_export(spark, path, as_written).toDF(*found.names).drop(_ROW_INDEX)
     else:

@@ -27,8 +27,8 @@ def stream_score_cohort(
     """Append a churn probability to ``scores`` for each subscriber who joins the scoring cohort.
 
     The first run stores ``model.json`` and the ``features`` of every known subscriber. Batches and later runs
-    only read those, so they never touch the raw history and all score alike. A small batch picks its subscribers
-    out of the features as they are scanned, without shuffling them.
+    only read those, so they never touch the raw history and, given the same ``as_of``, all score alike. A small batch
+    picks its subscribers out of the features as they are scanned, without shuffling them.
     """
     folder = job_folder(spark, output_dir, "stream_score_cohort")
     if not files.exists(spark, f"{folder}/model.json"):

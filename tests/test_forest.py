@@ -71,6 +71,13 @@ def test_the_forest_is_the_same_under_another_layout_and_after_storing(spark, tm
     assert predictions(ChurnForest.fit(with_copies, replace(FEW_TREES, seed=2)), cases) != first
 
 
+def test_the_design_matrix_takes_other_labels_and_predictors(spark, worked_example):
+    matrix = forest_jobs.design_matrix(spark, worked_example, label="is_cancel", predictors=["gender", "days2texp"])
+    assert matrix.columns == ["msno", "label", "gender_level", "days2texp"]
+    wanted = [("a", 0.0, 2.0, 15.0), ("b", 0.0, 3.0, 0.0), ("b", 1.0, 3.0, -23.0), ("c", 0.0, 1.0, 0.0)]
+    assert_same_rows(matrix, wanted)
+
+
 def test_training_needs_rows(spark):
     with pytest.raises(ValueError, match="at least two rows"):
         ChurnForest.fit(made_up_cases(spark, "a", bool, rows=0))
