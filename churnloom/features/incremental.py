@@ -177,10 +177,14 @@ class ScoringFeatureStore(_Store):
 
     def merge(self, member_lines: DataFrame, payment_lines: DataFrame, late_logs: DataFrame) -> None:
         with _Merge(self.table) as merge:
-            profiles = merge.new_lines(MEMBER_FEED, member_lines).select(KEY, *PLACE, "bd")
-            payments = merge.new_lines(PAYMENT_FEED, payment_lines).select(KEY, *PRECEDENCE)
-            dated = F.col("log_date").isNotNull().cast("bigint").alias(USING.count)
-            usage = merge.new_records(late_logs).select(KEY, dated, "num_unq", "total_secs")
+            profiles, payments, usage = side_by_side(
+                self.table.spark,
+                [
+                    lambda: merge.new_lines(MEMBER_FEED, member_lines).select(KEY, *PLACE, "bd"),
+                    lambda: merge.new_lines(PAYMENT_FEED, payment_lines).select(KEY, *PRECEDENCE),
+                    lambda: USING.summarize(merge.new_records(late_logs)),
+                ],
+            )
             changes = profiles.unionByName(payments, True).unionByName(usage, True)
             combined = (
                 self._with_stored(changes)

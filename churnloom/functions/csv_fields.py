@@ -38,21 +38,25 @@ def field_text(field: Column) -> Column:
 
 
 def is_missing(field: Column) -> Column:
-    """Whether a field is absent or spells a missing value."""
-    return field.isNull() | field.isin(*MISSING_SPELLINGS)
+    """Whether a field spells a missing value."""
+    return field.isin(*MISSING_SPELLINGS)
 
 
-def is_malformed_number(field: Column, kind: str) -> Column:
-    """Whether a field holds something other than a missing value or a number of the given type."""
-    return ~(is_missing(field) | field.rlike(_NUMBER_FORMATS[kind]))
+def unless_missing(field: Column) -> Column:
+    """The field, or null if it spells a missing value."""
+    return F.when(~is_missing(field), field)
+
+
+def is_number(field: Column, kind: str) -> Column:
+    """Whether a field holds a number of the given type."""
+    return field.rlike(_NUMBER_FORMATS[kind])
 
 
 def field_value(field: Column, kind: str) -> Column:
-    """A field as a value of the given type. It must not be malformed."""
+    """A field that is null, text or a number as a value of the given type."""
     if kind == "string":
-        return F.when(~is_missing(field), field_text(field))
-    digits = F.substring_index(field, ".", 1) if kind == "bigint" else field
-    return F.when(~is_missing(field), digits.try_cast(kind))
+        return field_text(field)
+    return (F.substring_index(field, ".", 1) if kind == "bigint" else field).try_cast(kind)
 
 
 def narrowest_type(field: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.features.cases import labelled
+from churnloom.functions.barrier import evaluated_once
 from churnloom.functions.cleaning import clamp
 from churnloom.functions.statistics import log_loss, squared_error
 from churnloom.operators.profiling import per_name
@@ -17,7 +18,7 @@ BANDS = 10
 
 def errors(scored: DataFrame, probability: Column) -> DataFrame:
     """One row: the number of rows, their mean log loss and their mean squared error."""
-    judged = scored.select(LABEL, probability.alias("_probability"))
+    judged = scored.select(LABEL, evaluated_once(probability).alias("_probability"))
     label, predicted = F.col(LABEL), F.col("_probability")
     return judged.agg(
         F.count("*").alias("row_count"),
@@ -36,7 +37,8 @@ def probability_summary(scored: DataFrame, group: str, weight: str | None = None
 def calibration(scored: DataFrame, bands: int = BANDS) -> DataFrame:
     """Predicted against observed churn in equally wide bands of ``probability``, empty ones included."""
     band = clamp(F.floor(F.col("probability") * bands), 0, bands - 1).cast("int").alias("band")
-    observed = scored.groupBy(band).agg(
+    judged = scored.withColumn("probability", evaluated_once(F.col("probability")))
+    observed = judged.groupBy(band).agg(
         F.count("*").alias("row_count"),
         F.sum(LABEL).alias("churned"),
         F.avg("probability").alias("mean_probability"),

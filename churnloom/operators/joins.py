@@ -79,6 +79,8 @@ def lookup(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
 def exclude(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The facts whose key isn't among ``keys``, in which no key repeats."""
+    if not file_bytes(keys):
+        return facts
     marked = lookup(facts, keys.select(key, F.lit(True).alias("_listed")), key)
     return marked.where(F.col("_listed").isNull()).select(*facts.columns)
 

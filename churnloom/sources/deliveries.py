@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.functions import csv_fields
+from churnloom.functions.barrier import evaluated_once
 from churnloom.operators.joins import lookup
 from churnloom.schemas import KEY, MEMBER_CSV, MEMBERS, PAYMENT_CSV, PAYMENTS, Table
 from churnloom.sources.lines import PLACE, number_lines, with_origin
@@ -63,24 +64,20 @@ class Feed:
         """Every line with its ``verdict``, and its typed values if it is accepted, or else its text."""
         types = self.records.types
         positions = {f"_at_{name}": F.array_position("_header", name).cast("int") - 1 for name in types}
-        fields = {name: F.get("_fields", f"_at_{name}") for name in types}
-        malformed = [
-            csv_fields.is_malformed_number(fields[name], kind) for name, kind in types.items() if kind != "string"
-        ]
-        verdict = (
-            _structural_verdict()
-            .when(csv_fields.is_missing(fields[KEY]), "no_key")
-            .when(reduce(operator.or_, malformed, F.lit(False)), "bad_number")
-            .otherwise(ACCEPTED)
-        )
-        parsed = _split_lines(lines, positions).withColumn("verdict", _evaluated_once(verdict))
+        # Fields are picked, checked and converted in separate steps. As one step they would generate a method too
+        # long for the JVM to compile.
+        picked = (csv_fields.unless_missing(F.get("_fields", f"_at_{name}")).alias(name) for name in types)
+        by_form = _structural_verdict().alias("verdict")
+        bound = _split_lines(lines, positions).select(*PLACE, "line_text", by_form, *picked)
+
+        # A missing number is neither sound nor unsound, so it rejects no line.
+        numbers = [csv_fields.is_number(F.col(name), kind) for name, kind in types.items() if kind != "string"]
+        by_content = F.when(F.col(KEY).isNull(), "no_key").when(~reduce(operator.and_, numbers), "bad_number")
+        checked = bound.withColumn("verdict", evaluated_once(F.coalesce("verdict", by_content.otherwise(ACCEPTED))))
+
         accepted = F.col("verdict") == ACCEPTED
-        return parsed.select(
-            *PLACE,
-            "verdict",
-            F.when(~accepted, F.col("line_text")).alias("line_text"),
-            *(F.when(accepted, csv_fields.field_value(fields[name], kind)).alias(name) for name, kind in types.items()),
-        )
+        values = {name: F.when(accepted, csv_fields.field_value(F.col(name), kind)) for name, kind in types.items()}
+        return checked.withColumns({"line_text": F.when(~accepted, F.col("line_text")), **values})
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         """The typed records, each with its place."""
@@ -104,35 +101,40 @@ def is_rejected() -> Column:
 
 def infer_layouts(lines: DataFrame) -> DataFrame:
     """Each file's columns, with the narrowest type that fits all values on its sound lines."""
-    cells = (
+    type_no = F.col("type_no")
+    seen = (
         _split_lines(lines, {})
         .where(_structural_verdict().isNull())
         .select("file_name", F.posexplode("_fields").alias("position", "field"))
-        .select("file_name", "position", csv_fields.narrowest_type(F.col("field")).alias("type_no"))
-    )
-    names = _headers(lines).select("file_name", F.posexplode("_header").alias("position", "name"))
-    type_no = F.col("type_no")
-    return (
-        cells.unionByName(names, allowMissingColumns=True)
-        .groupBy("file_name", (F.col("position") + 1).alias("column_no"))
+        .withColumn("type_no", csv_fields.narrowest_type(F.col("field")))
+        .groupBy("file_name", "position")
         .agg(
-            csv_fields.field_text(F.max("name")).alias("column_name"),
-            F.lit(list(csv_fields.INFERRED_TYPES))[F.coalesce(F.max(type_no), F.lit(0))].alias("inferred_type"),
+            F.max(type_no).alias("type_no"),
             F.count_if(type_no > 0).alias("value_count"),
             F.count_if(type_no == 0).alias("null_count"),
         )
     )
+    names = _headers(lines).select("file_name", F.posexplode("_header").alias("position", "name"))
+    columns = names.join(seen, ["file_name", "position"], "left").fillna(0)
+    return columns.select(
+        "file_name",
+        (F.col("position") + 1).alias("column_no"),
+        csv_fields.field_text(F.col("name")).alias("column_name"),
+        F.lit(list(csv_fields.INFERRED_TYPES))[type_no].alias("inferred_type"),
+        "value_count",
+        "null_count",
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    header = _evaluated_once(csv_fields.split_fields(F.col("line_text")))
+    header = evaluated_once(csv_fields.split_fields(F.col("line_text")))
     return first_lines.select("file_name", header.alias("_header")).where(F.col("_header").isNotNull())
 
 
 def _split_lines(lines: DataFrame, from_header: Mapping[str, Column]) -> DataFrame:
     layouts = _headers(lines).withColumns({"_width": F.size("_header"), **from_header}).drop("_header")
-    fields = _evaluated_once(csv_fields.split_fields(F.col("line_text")))
+    fields = evaluated_once(csv_fields.split_fields(F.col("line_text")))
     return lookup(lines, layouts, "file_name").withColumn("_fields", fields)
 
 
@@ -144,8 +146,3 @@ def _structural_verdict() -> Column:
         .when(F.col("_fields").isNull(), "bad_quoting")
         .when(F.size("_fields") != F.col("_width"), "field_count")
     )
-
-
-def _evaluated_once(costly: Column) -> Column:
-    """Behind a generator, an expression isn't copied into each later filter that uses its result."""
-    return F.explode(F.array(costly))
