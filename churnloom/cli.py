@@ -30,8 +30,8 @@ from churnloom.plans import (
     staged_run,
 )
 from churnloom.session import open_session
-from churnloom.sources import files
 from churnloom.sources.csv_files import write_csv_shards
+from churnloom.storage import files
 from churnloom.streaming import payments as payment_streams
 from churnloom.streaming import scoring as scoring_streams
 from churnloom.streaming import usage as usage_streams

@@ -22,7 +22,7 @@ from churnloom.session import side_by_side
 from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED, QUARANTINE, Feed
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.lines import PLACE
-from churnloom.sources.workspace import cached
+from churnloom.storage.workspace import cached
 
 _MERGED_RECORDS = Table("merged_records", RECEIPT_TYPES)
 

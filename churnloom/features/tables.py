@@ -33,7 +33,7 @@ from churnloom.schemas import (
 )
 from churnloom.sources.csv_files import read_csv, with_types, without_nan
 from churnloom.sources.tables import is_csv, read_tables
-from churnloom.sources.workspace import materialize
+from churnloom.storage.workspace import materialize
 
 GENDER_FLAGS = ("gen_male", "gen_female", "gen_unk")
 FLAGS = (*GENDER_FLAGS, "reg_via_unk")

@@ -10,7 +10,7 @@ from churnloom.functions.statistics import squared_error
 from churnloom.models.forest import ChurnForest, identified, task_count
 from churnloom.operators.row_identity import with_donor
 from churnloom.schemas import LABEL
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 
 _UNSHUFFLED = "nothing"
 

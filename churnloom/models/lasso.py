@@ -21,7 +21,7 @@ from churnloom.models.newton import NO_FOLD, Design, Fits, fit_together
 from churnloom.operators.matrix_sums import RowBlocks, row_blocks
 from churnloom.operators.profiling import per_name
 from churnloom.schemas import KEY, LABEL
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 
 PATH_STEPS = 100
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnloom.features.normalized import fit_normalizer, model_inputs, predictors_of
 from churnloom.models.lasso import LassoModel, cross_validate, fit_lasso, training_rows
 from churnloom.operators.scaling import Normalizer
-from churnloom.sources import files
+from churnloom.storage import files
 
 # The penalty for retraining without cross-validation.
 KNOWN_PENALTY = 0.001

@@ -1,17 +1,12 @@
 """Checks of the assumptions that the joins and date rules make about their inputs."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.dates import is_valid_date
-
-
-def stacked(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """The rows of several tables of one layout, each preceded by the name of its table."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
+from churnloom.operators.joins import stacked
 
 
 def key_statistics(rows: DataFrame, key: str, unique: bool) -> DataFrame:
@@ -59,7 +54,7 @@ def coverage(cohorts: Mapping[str, DataFrame], sources: Mapping[str, DataFrame],
         .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
     )
 
-    def pair(cohort: str, source: str):
+    def pair(cohort: str, source: str) -> Column:
         inside, size = F.col(cohort) > 0, F.col(source)
         return F.struct(
             F.lit(cohort).alias("cohort"),

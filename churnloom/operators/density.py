@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 
 BINS_PER_BANDWIDTH = 100
 

@@ -1,13 +1,13 @@
-"""Joins on one key, among tables with one row per key and tables in which a key may have very many."""
+"""Combining tables, some with one row per key and some in which a key may have very many."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.operators.skew import SLICE, HotKeys, file_bytes, fits_one_task
-from churnloom.sources.workspace import materialize
+from churnloom.storage.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.churnloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,6 +15,11 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _MUCH_SMALLER = 5
 
 
+def stacked(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """The rows of several tables of one layout, each preceded by the name of its table."""
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
+
+
 def attach(subjects: DataFrame, key: str, *blocks: DataFrame) -> DataFrame:
     """Left-join blocks that have one row per key. All joins share one partitioning."""
     return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, subjects)
@@ -26,8 +31,8 @@ def merge_by_key(key: str, *blocks: DataFrame) -> DataFrame:
     As an aggregate it takes one shuffle for any number of blocks, and leaves the rows partitioned by key. Each full
     join would lose that partitioning.
     """
-    stacked = reduce(lambda rows, block: rows.unionByName(block, allowMissingColumns=True), blocks)
-    return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.columns if name != key))
+    together = reduce(lambda rows, block: rows.unionByName(block, allowMissingColumns=True), blocks)
+    return together.groupBy(key).agg(*(F.max(name).alias(name) for name in together.columns if name != key))
 
 
 def narrowed(tables: Sequence[DataFrame], subjects: Sequence[DataFrame], key: str) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnloom.operators.joins import expand_scattered
 from churnloom.operators.skew import HotKeys
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 
 
 def greatest_row(rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnloom.sources.workspace import cached
+from churnloom.storage.workspace import cached
 
 # About how many partial sums a task adds up, and how small several must be together to be fetched as they are.
 FAN_IN = 32

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnloom.sources.workspace import materialize
+from churnloom.storage.workspace import materialize
 
 
 def with_positions(rows: DataFrame, group: str, order_by: Sequence[str], weight: Column) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.cleaning import clamp
 from churnloom.operators.profiling import ColumnProfile, collect_per_column, moments, per_name, profile_columns
-from churnloom.sources import files
-from churnloom.sources.workspace import small_table
+from churnloom.storage import files
+from churnloom.storage.workspace import small_table
 
 # Values further than this many standard deviations from the mean count as outliers.
 CLIP_DEVIATIONS = 2.0

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 
 HOT_KEY_ROWS_SETTING = "spark.churnloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000

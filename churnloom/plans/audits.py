@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.features.payments import tied_payments
 from churnloom.operators import audit
+from churnloom.operators.joins import stacked
 from churnloom.operators.profiling import approximate_quartiles, distinct_estimates
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USAGE_MEASURES, USER_LOGS, Table
 from churnloom.sources.tables import read_tables
@@ -23,7 +24,7 @@ def key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per input table: null and repeated keys, repeated rows, the busiest key's size, and whether it passes."""
     tables = (*COHORTS, *SOURCES)
     found = read_tables(spark, input_dir, *tables, keep_nan=True)
-    return audit.stacked(
+    return stacked(
         {table.name: audit.key_statistics(rows, KEY, table.unique_key) for table, rows in zip(tables, found)}
     )
 
@@ -38,7 +39,7 @@ def cohort_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def invalid_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The packed dates that name no day, and which the features therefore take to be the as-of date."""
     found = _by_name(spark, input_dir, *SOURCES)
-    return audit.stacked({name: audit.invalid_dates(rows, KEY, PACKED_DATES[name]) for name, rows in found.items()})
+    return stacked({name: audit.invalid_dates(rows, KEY, PACKED_DATES[name]) for name, rows in found.items()})
 
 
 def tied_payment_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def approx_column_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each raw column's missing values and about how many different ones, to tell flags, codes and measures apart."""
     estimates = {name: distinct_estimates(rows) for name, rows in _by_name(spark, input_dir, *SOURCES).items()}
-    return audit.stacked(estimates).select("table_name", "column_name", "row_count", "null_count", "approx_distinct")
+    return stacked(estimates).select("table_name", "column_name", "row_count", "null_count", "approx_distinct")
 
 
 def _by_name(spark: SparkSession, input_dir: str, *tables: Table) -> dict[str, DataFrame]:

@@ -4,14 +4,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnloom.operators.audit import stacked
-from churnloom.operators.joins import attach
+from churnloom.operators.joins import attach, stacked
 from churnloom.schemas import KEY, MEMBERS, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import read_csv_export, write_csv_file, write_csv_shards
 from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED, Feed, infer_layouts
 from churnloom.sources.tables import read_table, read_tables
-from churnloom.sources.workspace import cached, job_folder, store
+from churnloom.storage.workspace import cached, job_folder, store
 
 FEEDS = (PAYMENT_FEED, MEMBER_FEED)
 

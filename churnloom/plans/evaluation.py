@@ -14,12 +14,11 @@ from churnloom.models.evaluation import baseline_losses, errors, probability_sum
 from churnloom.models.folds import hold_out
 from churnloom.models.forest import USUAL_FOREST, ChurnForest, ForestSettings, arranged
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
-from churnloom.operators.audit import stacked
-from churnloom.operators.joins import attach
+from churnloom.operators.joins import attach, stacked
 from churnloom.schemas import KEY, LABEL, MEMBERS, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources.tables import read_tables
-from churnloom.sources.workspace import materialize
+from churnloom.storage.workspace import materialize
 
 
 def log_loss(spark: SparkSession, input_dir: str) -> DataFrame:

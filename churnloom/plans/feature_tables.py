@@ -36,7 +36,7 @@ from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, USAGE_MEAS
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import write_csv_file, write_csv_shards
 from churnloom.sources.tables import read_tables
-from churnloom.sources.workspace import cached, job_folder, store
+from churnloom.storage.workspace import cached, job_folder, store
 
 LAST_FOUR_WEEKS = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0))
 

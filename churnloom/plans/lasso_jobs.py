@@ -16,7 +16,7 @@ from churnloom.schemas import KEY, LABEL, TRAINING_COHORT
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import write_csv_file
 from churnloom.sources.tables import read_table
-from churnloom.sources.workspace import job_folder, small_table, store
+from churnloom.storage.workspace import job_folder, small_table, store
 
 
 def lasso_cv(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:

@@ -14,7 +14,7 @@ from churnloom.functions.dates import AS_OF
 from churnloom.schemas import LATE_LOGS, MEMBERS, PAYMENTS, SCORING_COHORT, USER_LOGS
 from churnloom.sources.deliveries import MEMBER_FEED, PAYMENT_FEED
 from churnloom.sources.tables import read_table
-from churnloom.sources.workspace import job_folder
+from churnloom.storage.workspace import job_folder
 
 
 def members_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from churnloom.schemas import KEY, LABEL, USAGE_MEASURES, USER_LOGS
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import write_csv_file
 from churnloom.sources.tables import read_table
-from churnloom.sources.workspace import job_folder, store
+from churnloom.storage.workspace import job_folder, store
 
 # Clipped z-scores lie within 2 of zero, so the grid reaches three bandwidths beyond them.
 DENSITY_POINTS = tuple(tenths / 10 for tenths in range(-35, 36))

@@ -9,9 +9,9 @@ from churnloom.features.tables import FEATURE_TABLES, SCORE_ENCODED, TRAIN_ENCOD
 from churnloom.functions.dates import AS_OF
 from churnloom.models.evaluation import churn_by_level
 from churnloom.operators import profiling
-from churnloom.operators.audit import stacked
+from churnloom.operators.joins import stacked
 from churnloom.schemas import KEY, SCORING_COHORT, TRAINING_COHORT
-from churnloom.sources.workspace import cached, small_table
+from churnloom.storage.workspace import cached, small_table
 
 CATEGORIES = ("gender", "registered_via", "payment_method_id")
 DISCRETE_FEATURES = (

@@ -12,7 +12,7 @@ from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
 from churnloom.operators.ranking import top_per_group
 from churnloom.schemas import KEY, LABEL, SCORING_COHORT
 from churnloom.sources.csv_files import write_csv_file
-from churnloom.sources.workspace import job_folder, store
+from churnloom.storage.workspace import job_folder, store
 
 
 def score_cohort(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:

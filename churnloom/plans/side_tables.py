@@ -14,7 +14,7 @@ from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, TRAINING_COHORT, US
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import read_csv_export, write_csv_file, write_csv_shards
 from churnloom.sources.tables import read_tables
-from churnloom.sources.workspace import job_folder, materialize
+from churnloom.storage.workspace import job_folder, materialize
 
 
 def member_features(

@@ -17,9 +17,9 @@ from churnloom.operators.audit import require_unique_keys
 from churnloom.operators.scaling import Normalizer
 from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources import files
 from churnloom.sources.tables import locate
-from churnloom.sources.workspace import job_folder, store
+from churnloom.storage import files
+from churnloom.storage.workspace import job_folder, store
 
 Check = Callable[[str, DataFrame], None]
 

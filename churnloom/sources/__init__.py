@@ -1 +1 @@
-"""Reading and writing: declared input tables, CSV, scratch space and tables that take upserts."""
+"""Reading and writing tables: declared inputs, CSV, deliveries, and tables that take upserts."""

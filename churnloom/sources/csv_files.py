@@ -13,8 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from churnloom.functions.cleaning import nan_to_null
 from churnloom.functions.csv_fields import is_missing
-from churnloom.sources import files
 from churnloom.sources.lines import csv_records, has_unpaired_quote, number_lines, with_origin
+from churnloom.storage import files
 
 # A file up to this size is read by a single task without holding the others up.
 UNSPLIT_FILE_BYTES = 512 << 20

@@ -17,7 +17,7 @@ from churnloom.functions.barrier import evaluated_once
 from churnloom.operators.joins import lookup
 from churnloom.schemas import KEY, MEMBER_CSV, MEMBERS, PAYMENT_CSV, PAYMENTS, Table
 from churnloom.sources.lines import PLACE, number_lines, with_origin
-from churnloom.sources.tables import conform, is_csv, locate
+from churnloom.sources.tables import conform, is_csv, is_parquet, locate
 
 # Verdicts other than these three are reasons for rejection.
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
@@ -56,9 +56,9 @@ class Feed:
     def read(self, spark: SparkSession, input_dir: str, own_folder: bool = False) -> DataFrame:
         """The lines of all the feed's files."""
         path = self.locate(spark, input_dir, own_folder)
-        if is_csv(spark, path):
-            return number_lines(with_origin(spark.read.text(path)))
-        return conform(spark.read.parquet(path), self.lines)
+        if is_parquet(spark, path):
+            return conform(spark.read.parquet(path), self.lines)
+        return number_lines(with_origin(spark.read.text(path)))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its ``verdict``, and its typed values if it is accepted, or else its text."""

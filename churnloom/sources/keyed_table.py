@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from churnloom.operators.latest import greatest_row
 from churnloom.schemas import Table
 from churnloom.session import side_by_side
-from churnloom.sources import files
 from churnloom.sources.tables import conform
-from churnloom.sources.workspace import small_table
+from churnloom.storage import files
+from churnloom.storage.workspace import small_table
 
 _FULL, _CHANGES = "full", "changes"
 _FINISHED = "_FINISHED"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnloom.operators.joins import lookup
 from churnloom.operators.ranking import with_positions
-from churnloom.sources.workspace import materialize
+from churnloom.storage.workspace import materialize
 
 PLACE = ("file_name", "line_no")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.schemas import Table
 from churnloom.session import side_by_side
-from churnloom.sources import files
 from churnloom.sources.csv_files import read_csv, without_nan
+from churnloom.storage import files
 
 
 def locate(spark: SparkSession, input_dir: str, table: Table) -> str:
@@ -26,9 +26,14 @@ def locate(spark: SparkSession, input_dir: str, table: Table) -> str:
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path is a CSV file or a folder of them, as opposed to Parquet."""
-    if path.endswith((".csv", ".parquet")):
-        return path.endswith(".csv")
-    return bool(files.matching(spark, path, "*.{csv,csv.*}"))
+    if path.endswith(".parquet"):
+        return False
+    return ".csv" in path.rpartition("/")[2] or bool(files.matching(spark, path, "*.{csv,csv.*}"))
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet file or a folder of them. An empty folder may be neither that nor CSV."""
+    return path.endswith(".parquet") or bool(files.matching(spark, path, "*.parquet"))
 
 
 def read_table(spark: SparkSession, input_dir: str, table: Table, keep_nan: bool = False) -> DataFrame:

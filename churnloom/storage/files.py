@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 COPY_BUFFER_BYTES = 1 << 20
 MAX_STREAMED_BYTES = 128 << 20
 
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 
 def plain(path: str) -> str:
     """The path without a final slash. One that Spark would write to literally but read as a pattern is refused."""
@@ -26,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """Path and size of everything under ``folder`` that matches a glob pattern, in order of path."""
     return dict(sorted((status.getPath().toString(), status.getLen()) for status in _glob(spark, folder, pattern)))
@@ -95,10 +102,8 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     Spark's overwrite mode would take any other content with it, so a path that has any is refused.
     """
     spark = rows.sparkSession
-    file_system, location = _resolve(spark, folder)
-    if file_system.exists(location) and (
-        file_system.getFileStatus(location).isFile()
-        or len(_glob(spark, folder, "*")) > len(_glob(spark, folder, "{part-*,_SUCCESS,_temporary,.*.crc}"))
+    if exists(spark, folder) and (
+        is_file(spark, folder) or len(_glob(spark, folder, "*")) > len(_glob(spark, folder, _SPARK_OUTPUT))
     ):
         raise FileExistsError(f"{folder} holds something other than the output of a Spark write")
     return rows.write.mode("overwrite")

@@ -13,7 +13,8 @@ from churnloom.session import side_by_side
 from churnloom.sources.deliveries import ACCEPTED, EMPTY, PAYMENT_FEED, is_rejected
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.lines import number_lines, with_origin
-from churnloom.sources.workspace import cached, job_folder, scratch_scope
+from churnloom.sources.tables import is_parquet
+from churnloom.storage.workspace import cached, job_folder, scratch_scope
 from churnloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -49,10 +50,10 @@ def stream_csv_ingest(
     """
     source = PAYMENT_FEED.locate(spark, input_dir, own_folder=True)
     folder = job_folder(spark, output_dir, "stream_csv_ingest")
-    if source.endswith(".parquet"):
+    if is_parquet(spark, source):
         arrivals = read_stream(spark, input_dir, PAYMENT_CSV, pace)
     else:
-        arrivals = with_origin(pace.reader(spark).text(watched(source)))
+        arrivals = with_origin(pace.reader(spark).text(watched(spark, source)))
     run_streams(spark, folder, pace, {"files": arrivals.writeStream.foreachBatch(partial(_ingest, folder))})
     return read_batches(spark, f"{folder}/ledger", LEDGER)
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from churnloom.schemas import Table
-from churnloom.sources import files
 from churnloom.sources.csv_files import without_nan
 from churnloom.sources.keyed_table import KeyedTable
-from churnloom.sources.tables import is_csv, locate
-from churnloom.sources.workspace import small_table, store
+from churnloom.sources.tables import conform, is_csv, locate
+from churnloom.storage import files
+from churnloom.storage.workspace import small_table, store
 
 # State per subscriber or record outgrows an executor's heap. These apply unless the session chooses otherwise.
 STATE_ON_DISK = {
@@ -49,18 +49,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def watched(path: str) -> str:
-    """A pattern for exactly this path. A stream takes a single file only in that form."""
-    folder, _, name = files.plain(path).rpartition("/")
-    return f"{folder or '.'}/{{{name}}}"
+def watched(spark: SparkSession, path: str) -> str:
+    """A folder as it is, and a single file as a pattern, which is the only form in which a stream takes one."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder or '.'}/{{{name}}}" if files.is_file(spark, path) else path
 
 
 def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """A Parquet table as a stream of its files, present and future, with NaN as null."""
+    """A Parquet table as a stream of its files, present and future, bound as ``read_table`` binds it."""
     path = locate(spark, input_dir, table)
     if is_csv(spark, path):
         raise ValueError(f"Table {table.name} can be streamed from Parquet only, but {path} is CSV")
-    return without_nan(pace.reader(spark).schema(table.ddl).parquet(watched(path)))
+    schema = spark.read.parquet(path).schema if files.stored_bytes(spark, path) else table.ddl
+    return without_nan(conform(pace.reader(spark).schema(schema).parquet(watched(spark, path)), table))
 
 
 def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:

@@ -10,9 +10,9 @@ from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
 from churnloom.operators.joins import attach, merge_by_key, narrowed
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources import files
 from churnloom.sources.tables import read_tables
-from churnloom.sources.workspace import job_folder, materialize, store
+from churnloom.storage import files
+from churnloom.storage.workspace import job_folder, materialize, store
 from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch
 
 

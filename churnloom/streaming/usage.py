@@ -11,7 +11,7 @@ from churnloom.operators.profiling import MAX_SKETCH_TASKS
 from churnloom.schemas import KEY, LATE_LOGS, SCORING_COHORT, USER_LOGS
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import read_table
-from churnloom.sources.workspace import job_folder
+from churnloom.storage.workspace import job_folder
 from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch, upsert_into
 
 # There are few days however large the logs are, and every partition of state costs time in every batch.

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from churnloom.sources import csv_files, files
+from churnloom.sources import csv_files
 from churnloom.sources.csv_files import read_csv, read_csv_export, write_csv_file, write_csv_shards
-from churnloom.sources.workspace import small_table
+from churnloom.storage import files
+from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows, read_csv_records, settings
 
 # Made up to trip CSV tools.

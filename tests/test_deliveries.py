@@ -3,7 +3,7 @@ import pytest
 from churnloom.plans import csv_jobs
 from churnloom.schemas import PAYMENT_CSV
 from churnloom.sources.deliveries import PAYMENT_FEED
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, expected, settings
 from tests.inputs import MEMBER_FILES, PAYMENT_FILES, lines_of, write_files
 

@@ -10,7 +10,7 @@ from churnloom.models.forest import ChurnForest, ForestSettings
 from churnloom.models.importance import impurity_importance, permutation_importance
 from churnloom.models.out_of_bag import BaggedForest, binned, out_of_bag_curve
 from churnloom.plans import evaluation, feature_tables, forest_jobs, lasso_jobs
-from churnloom.sources.workspace import cached, small_table
+from churnloom.storage.workspace import cached, small_table
 from tests import brute_force_lasso as brute
 from tests.helpers import assert_same_rows, expected, read_csv_records
 

@@ -13,7 +13,7 @@ from churnloom.models.scorer import ChurnScorer
 from churnloom.operators import matrix_sums
 from churnloom.plans import lasso_jobs, normalization, scoring
 from churnloom.schemas import MEMBERS
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 from tests import brute_force_lasso as brute
 from tests.helpers import assert_same_rows, expected, read_csv_records, read_rows
 

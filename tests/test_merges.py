@@ -1,22 +1,16 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from churnloom.features.incremental import MemberStore, PaymentSummaryStore
+from churnloom.features.tables import SCORE_MINIMAL, History
 from churnloom.plans import merges
-from churnloom.schemas import (
-    LATE_LOGS,
-    MEMBER_CSV,
-    MEMBERS,
-    PAYMENT_CSV,
-    PAYMENTS,
-    SCORING_COHORT,
-    USER_LOGS,
-    Table,
-)
-from churnloom.sources import files
+from churnloom.schemas import LATE_LOGS, MEMBER_CSV, MEMBERS, PAYMENT_CSV, PAYMENTS, SCORING_COHORT, USER_LOGS, Table
 from churnloom.sources.keyed_table import KeyedTable
-from churnloom.sources.workspace import small_table
+from churnloom.sources.tables import read_tables
+from churnloom.storage import files
+from churnloom.storage.workspace import small_table
 from tests.helpers import Stop, assert_same_rows, expected, read_rows, stopping_at, write_rows
 
 COUNTS = Table("counts", {"key": "string", "count": "bigint"})
@@ -88,6 +82,18 @@ def test_records_received_later_can_be_left_for_the_next_run(spark, awkward):
     assert sum(row.late_records for row in merged.collect()) == len(in_time)
 
 
+def test_features_can_be_built_on_the_merged_summary(spark, awkward):
+    cohort, members, payments = read_tables(spark, awkward, SCORING_COHORT, MEMBERS, PAYMENTS)
+    features = SCORE_MINIMAL.build(History(members, payments, merges.log_summary_merge(spark, awkward)), cohort)
+    usage = ["msno", "lcount", "num_unq", "total_secs"]
+    assert_same_rows(features.select(*usage), expected(awkward, "score_features_refresh").select(usage))
+
+
+def test_an_empty_inbox_changes_nothing(spark, worked_example):
+    (Path(worked_example) / "member_csv").mkdir()
+    assert [row.merge_action for row in merges.members_upsert(spark, worked_example).collect()] == ["kept"] * 4
+
+
 def test_a_store_must_be_created_exactly_once(spark, tmp_path):
     stored, nobody = MemberStore(spark, str(tmp_path)), small_table(spark, [], MEMBERS.ddl)
     with pytest.raises(FileNotFoundError):

@@ -6,7 +6,7 @@ import pytest
 from churnloom.operators import audit, profiling
 from churnloom.plans import audits, normalization
 from churnloom.schemas import MEMBERS, PAYMENTS, USER_LOGS
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows, assert_same_table, expected, read_rows
 
 

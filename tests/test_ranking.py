@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from churnloom.operators.profiling import category_levels
 from churnloom.operators.ranking import quantile_summary, top_per_group
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows, settings
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

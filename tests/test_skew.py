@@ -10,7 +10,7 @@ from churnloom.operators.joins import BROADCAST_BYTES_SETTING, exclude, expand,
 from churnloom.operators.latest import attach_latest_rows, greatest_row
 from churnloom.operators.row_identity import ROW_ID, with_donor, with_row_ids
 from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
-from churnloom.sources.workspace import small_table
+from churnloom.storage.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, settings
 
 FAIR_SHARE = 0.15

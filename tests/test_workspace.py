@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from churnloom.session import side_by_side
-from churnloom.sources import files
-from churnloom.sources.workspace import cached, job_folder, materialize, scratch_scope, shared_folder
+from churnloom.storage import files
+from churnloom.storage.workspace import cached, job_folder, materialize, scratch_scope, shared_folder
 from tests.helpers import Stop
 
 
