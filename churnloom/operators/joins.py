@@ -45,7 +45,7 @@ def narrowed(tables: Sequence[DataFrame], subjects: Sequence[DataFrame], key: st
     if size * _MUCH_SMALLER > min(_broadcast_bytes(subjects[0]), *map(file_bytes, tables)):
         return list(tables)
     keys = reduce(DataFrame.union, (rows.select(key) for rows in subjects))
-    if all(map(fits_one_task, tables)) or _uncompressed_bytes(keys) > _broadcast_bytes(keys):
+    if all(map(fits_one_task, tables)) or not _fits_broadcast(keys):
         return list(tables)
     return [rows.join(F.broadcast(keys), key, "left_semi") for rows in tables]
 
@@ -75,7 +75,7 @@ def lookup(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
     if fits_one_task(facts):
         return facts.join(details, key, "left")
     details = materialize(details)
-    if _uncompressed_bytes(details) <= _broadcast_bytes(facts):
+    if _fits_broadcast(details):
         return facts.join(F.broadcast(details), key, "left")
     hot = HotKeys.find(facts, key)
     replicated = hot.replicate(details).hint("merge")
@@ -94,5 +94,7 @@ def _broadcast_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _uncompressed_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Small files may still unpack into something large, so their rows are measured too."""
+    limit, unpacked = _broadcast_bytes(rows), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return file_bytes(rows) <= limit and (rows.agg(unpacked).first()[0] or 0) <= limit

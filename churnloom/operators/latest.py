@@ -48,4 +48,4 @@ def _without_outdated_hot_rows(facts: DataFrame, key: str, order_by: str) -> tup
         .where(F.col("_peak").isNull() | (F.col(order_by) == F.col("_peak")))
         .select(*facts.columns)
     )
-    return current, HotKeys.from_counts(spark, key, [(value, tied) for value, _, tied in peaks])
+    return current, hot.given(spark, [(value, tied) for value, _, tied in peaks])

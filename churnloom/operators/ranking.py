@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnloom.operators.skew import shuffle_partitions
 from churnloom.storage.workspace import materialize
 
 
@@ -78,6 +79,5 @@ def top_per_group(rows: DataFrame, group: str, order_by: Sequence[Column], size:
         place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order_by))
         return candidates.withColumn(rank, place).where(F.col(rank) <= size)
 
-    part_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = rows.withColumn("_part", F.spark_partition_id() % part_count)
+    parted = rows.withColumn("_part", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
     return leaders(leaders(parted, group, "_part"), group).drop("_part")

@@ -2,15 +2,17 @@
 
 import math
 from collections.abc import Hashable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.storage.workspace import small_table
 
+# A key is hot if it has more rows than a shuffle partition's fair share, which is taken to lie between these bounds.
 HOT_KEY_ROWS_SETTING = "spark.churnloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 20_000
+_ALWAYS_HOT_ROWS = 10_000_000
 
 # Bounds what is collected and broadcast. Any further key holds under a thousandth of the rows and is
 # handled, just as exactly, without being spread.
@@ -22,6 +24,7 @@ _SIGHTINGS = 200
 # Slices land on tasks by hash, which is even only if there are several per task.
 _SLICES_PER_TASK = 8
 
+# A generous guess, which errs towards taking a key to be hot.
 _BYTES_PER_ROW = 64
 
 SLICE = "_slice"
@@ -29,10 +32,14 @@ _SLICES = "_slices"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows of a single key one task may be given."""
+    """How many rows of a single key one task can always take."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def file_bytes(rows: DataFrame) -> int:
     """The planner's idea of a table's size, which it gets from the files without reading them."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -45,32 +52,33 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` that have too many rows for one task, and into how many slices to cut each.
+    """The values of ``key`` that have more than ``limit`` rows, and into how many slices to cut each.
 
     They only decide where rows are processed: results are the same for any choice of them. Without hot
     keys, every method leaves the plan as it would be without this class.
     """
 
     key: str
+    limit: int
     slices: dict[Hashable, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate the rows per key from a scan of the key column that shuffles only a sample."""
+        """Estimate the rows per key from a scan of the key column that shuffles only a small sample."""
+        spark = rows.sparkSession
+        fair_share = file_bytes(rows) // (_BYTES_PER_ROW * shuffle_partitions(spark))
+        none = cls(key, max(hot_key_rows(spark), min(fair_share, _ALWAYS_HOT_ROWS)), {})
         if fits_one_task(rows):
-            return cls(key, {})
-        limit = hot_key_rows(rows.sparkSession)
-        share = min(1.0, _SIGHTINGS / limit)
+            return none
+        share = min(1.0, _SIGHTINGS / none.limit)
         estimates = rows.select(key).dropna().sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
-        largest = estimates.where(F.col("n") > limit).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
-        return cls.from_counts(rows.sparkSession, key, largest)
+        return none.given(spark, estimates.where(F.col("n") > none.limit).orderBy(F.desc("n")).take(MAX_HOT_KEYS))
 
-    @classmethod
-    def from_counts(cls, spark: SparkSession, key: str, counts: Iterable[tuple[Hashable, float]]) -> "HotKeys":
-        limit = hot_key_rows(spark)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = {value: min(math.ceil(n / limit), partitions) for value, n in counts if n > limit}
-        return cls(key, {value: wanted * _SLICES_PER_TASK for value, wanted in tasks.items()})
+    def given(self, spark: SparkSession, counts: Iterable[tuple[Hashable, float]]) -> "HotKeys":
+        """The keys that are hot by the same limit if they have these numbers of rows."""
+        most = shuffle_partitions(spark)
+        tasks = {value: min(math.ceil(n / self.limit), most) for value, n in counts if n > self.limit}
+        return replace(self, slices={value: wanted * _SLICES_PER_TASK for value, wanted in tasks.items()})
 
     @property
     def shuffle_keys(self) -> list[str]:
