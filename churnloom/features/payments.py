@@ -55,16 +55,16 @@ def with_payment_features(payments: DataFrame, as_of: date = AS_OF) -> DataFrame
     return payments.withColumns({**recency(as_of), **expiry(as_of), **plan_flags()})
 
 
-def tied_payments(payments: DataFrame) -> DataFrame:
-    """For each subscriber with several latest payments: how many, and how far they disagree.
+def tied_payments(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
+    """The subscribers with several latest payments: how many, and how far they disagree.
 
-    Works on counts throughout, so the tied rows themselves are never brought together.
+    The latest payments are partitioned by subscriber already, so counting them takes no further shuffle.
     """
-    copies = F.col("count")
-    per_date = (
-        payments.groupBy(*payments.columns)
+    latest, copies = with_latest_payments(subscribers, payments), F.col("count")
+    return (
+        latest.groupBy(*latest.columns)
         .count()
-        .groupBy(KEY, "transaction_date")
+        .groupBy(*subscribers.columns, "transaction_date")
         .agg(
             F.sum(copies).alias("tied_rows"),
             F.count("*").alias("distinct_rows"),
@@ -72,5 +72,5 @@ def tied_payments(payments: DataFrame) -> DataFrame:
             F.max("actual_amount_paid").alias("max_paid"),
             F.sum(F.when(F.col("is_cancel") == 1, copies).otherwise(0)).alias("cancel_rows"),
         )
+        .where(F.col("tied_rows") > 1)
     )
-    return greatest_row(per_date, KEY, ["transaction_date"]).where(F.col("tied_rows") > 1)

@@ -75,9 +75,11 @@ def baseline_losses(segments: DataFrame) -> DataFrame:
 
 def churn_by_level(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The churn rate at each value of whole-number columns. A subscriber counts once per value they have."""
+    # Unlike unpivoting, a generator keeps the partitioning by subscriber, so dropping repeats needs no shuffle.
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in columns))
     return (
         labelled(features)
-        .unpivot([KEY, LABEL], list(columns), "column_name", "value")
+        .select(KEY, LABEL, F.inline(cells))
         .distinct()
         .groupBy("column_name", F.coalesce(F.col("value").cast("string"), F.lit("missing")).alias("level"))
         .agg(F.count("*").alias("subscribers"), F.sum(LABEL).alias("churned"), F.avg(LABEL).alias("churn_rate"))

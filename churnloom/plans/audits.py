@@ -44,8 +44,7 @@ def invalid_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def tied_payment_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The subscribers whose tied latest payments multiply their training rows, and how far those disagree."""
-    cohort, payments = read_tables(spark, input_dir, TRAINING_COHORT, PAYMENTS)
-    return cohort.join(tied_payments(payments), KEY)
+    return tied_payments(*read_tables(spark, input_dir, TRAINING_COHORT, PAYMENTS))
 
 
 def approx_column_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while input files arrive.
 
 By default a job works off what has arrived and returns. Run again with the same ``output_dir``, it resumes
-from its saved progress. Given ``every`` (such as ``"1 minute"``), it keeps running.
+from its saved progress. Given a pace with ``every`` (such as ``"1 minute"``), it keeps running.
 """

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from churnloom.features.tables import FEATURE_TABLES, SCORE_MINIMAL
-from churnloom.plans import audits, column_rules, extracts, normalization
+from churnloom.plans import audits, column_rules, extracts, normalization, profiles
 from churnloom.sources.deliveries import PAYMENT_FEED
 from tests.helpers import physical_plan, settings
 
@@ -43,6 +43,11 @@ def test_row_by_row_jobs_shuffle_nothing(spark, tiny, job):
     assert "Exchange" not in physical_plan(job(spark, tiny))
 
 
+@pytest.mark.parametrize("job, inputs", [(audits.tied_payment_audit, 2), (profiles.churn_by_segment, 4)])
+def test_reports_reuse_the_partitioning_by_subscriber(spark, tiny, job, inputs):
+    assert physical_plan(job(spark, tiny)).count("Exchange hashpartitioning(msno") == inputs
+
+
 def test_coverage_reads_only_keys_and_each_table_once(spark, tiny):
     plan = physical_plan(audits.cohort_coverage(spark, tiny))
     assert re.findall("ReadSchema: struct<(.*?)>", plan) == ["msno:string"] * 5
