@@ -201,7 +201,8 @@ class _Problem:
     def penalty_path(self, steps: int) -> np.ndarray:
         varying = self.moments.varies
         largest = np.max(np.abs(self.moments.covariance[varying]) / self.moments.stddev[varying], initial=0)
-        return largest * np.geomspace(1, PATH_END, steps)
+        # Without its last digits, which depend on the order of addition, the path is the same in every job.
+        return math.ceil(largest * 1e12) / 1e12 * np.geomspace(1, PATH_END, steps)
 
     def fit_all_rows(self, penalties: np.ndarray) -> Fits:
         costs = np.outer(penalties, self._unit_costs(NO_FOLD))

@@ -75,13 +75,16 @@ def concatenate(spark: SparkSession, sizes: Mapping[str, int], path: str) -> Non
     file_system, location = _resolve(spark, path)
     hadoop = spark._jvm.org.apache.hadoop
     sources = [hadoop.fs.Path(part) for part, size in sizes.items() if size]
+    is_mounted = file_system.getUri().getScheme() == "file"
     if file_system.hasPathCapability(location, "fs.capability.paths.concat"):
         file_system.create(location, False).close()
         file_system.concat(location, _java_array(spark, hadoop.fs.Path, sources))
-    elif file_system.getUri().getScheme() == "file" and sum(sizes.values()) > MAX_STREAMED_BYTES:
+    elif is_mounted and sum(sizes.values()) > MAX_STREAMED_BYTES:
         _copy_into_place(spark, sizes, file_system.makeQualified(location).toUri().getPath())
     else:
-        with closing(file_system.create(location, False)) as target:
+        # Executors write no checksum file, so one written here would go stale when they replace this file.
+        unchecked = file_system.getRawFileSystem() if is_mounted else file_system
+        with closing(unchecked.create(location, False)) as target:
             for source in sources:
                 with closing(file_system.open(source)) as stream:
                     hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)

@@ -46,6 +46,14 @@ def test_writing_again_leaves_nothing_of_the_first_write(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["all.csv", "shards"]
 
 
+def test_a_file_copied_together_by_executors_can_replace_a_streamed_one(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "all.csv"), spark.range(1000, numPartitions=5)
+    write_csv_file(rows.limit(2), path)
+    monkeypatch.setattr(files, "MAX_STREAMED_BYTES", 1)
+    write_csv_file(rows, path)
+    assert read_csv_export(spark, path, rows.schema).count() == 1000
+
+
 def test_a_file_without_rows_has_its_header(spark, tmp_path):
     write_csv_file(spark.range(0), str(tmp_path / "all.csv"))
     assert (tmp_path / "all.csv").read_text() == "id\n"
