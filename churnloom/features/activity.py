@@ -15,6 +15,7 @@ from churnloom.functions.dates import AS_OF, days_before, decode_date
 from churnloom.functions.flags import has_activity
 from churnloom.operators.joins import merge_by_key
 from churnloom.schemas import KEY, USAGE_MEASURES
+from churnloom.sources.csv_files import without_nan
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,8 @@ class Activity:
     active_flag: str | None = None
 
     def summarize(self, facts: DataFrame, *further: Column) -> DataFrame:
-        """One row per subscriber. Only dated rows are counted, but all rows are summed."""
-        return self._reduce(facts, F.count(self.packed_date), further)
+        """One row per subscriber. Only dated rows are counted, but all rows are summed, skipping NaN."""
+        return self._reduce(without_nan(facts), F.count(self.packed_date), further)
 
     def combine(self, summaries: DataFrame, *further: Column) -> DataFrame:
         """Merge summaries of separate facts into the summary of all those facts."""

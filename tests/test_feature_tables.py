@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from churnloom.features.tables import SCORE_MINIMAL, TRAIN_FOREST
+from churnloom.features.tables import SCORE_MINIMAL, TRAIN_FOREST, History
 from churnloom.plans import feature_tables, side_tables
 from churnloom.plans.feature_tables import ExportOptions
 from churnloom.schemas import MEMBERS, PAYMENTS, TRAINING_COHORT, USER_LOGS, Table
+from churnloom.sources.tables import read_tables
 from tests.helpers import as_tuples, assert_same_rows, expected, read_csv_records, read_rows, settings, write_rows
 
 NO_USAGE = (0, None, None, None, None, None)
@@ -34,6 +35,11 @@ def test_wide_table_is_as_worked_out_by_hand(spark, worked_example, tmp_path):
     assert values(folder / "features") == values(folder / "features.csv") == as_text(WORKED_OUT)
 
 
+def test_dataframes_given_directly_may_hold_nan(spark, awkward):
+    cohort, *known = read_tables(spark, awkward, TRAINING_COHORT, MEMBERS, PAYMENTS, USER_LOGS, keep_nan=True)
+    assert_same_rows(TRAIN_FOREST.build(History.of(*known), cohort), expected(awkward, "train_forest"))
+
+
 def test_side_tables_are_written_with_the_result(spark, awkward, tmp_path):
     feature_tables.train_encoded(spark, awkward, str(tmp_path))
     folder = tmp_path / "train_encoded"
