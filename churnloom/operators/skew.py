@@ -24,7 +24,7 @@ _SIGHTINGS = 200
 # Slices land on tasks by hash, which is even only if there are several per task.
 _SLICES_PER_TASK = 8
 
-# A generous guess, which errs towards taking a key to be hot.
+# Files with more than this for each row that one task can take aren't worth counting, and are taken to be large.
 _BYTES_PER_ROW = 64
 
 SLICE = "_slice"
@@ -46,8 +46,9 @@ def file_bytes(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether a table is too small for any key to be a problem."""
-    return file_bytes(rows) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether a table has too few rows for any key to be a problem. Small files may hold many, so they are counted."""
+    limit = hot_key_rows(rows.sparkSession)
+    return file_bytes(rows) <= limit * _BYTES_PER_ROW and rows.count() <= limit
 
 
 @dataclass(frozen=True)
@@ -65,15 +66,20 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Estimate the rows per key from a scan of the key column that shuffles only a small sample."""
-        spark = rows.sparkSession
-        fair_share = file_bytes(rows) // (_BYTES_PER_ROW * shuffle_partitions(spark))
-        none = cls(key, max(hot_key_rows(spark), min(fair_share, _ALWAYS_HOT_ROWS)), {})
-        if fits_one_task(rows):
+        spark, row_count = rows.sparkSession, rows.count()
+        none = cls.none_among(spark, key, row_count)
+        if row_count <= none.limit:
             return none
         share = min(1.0, _SIGHTINGS / none.limit)
         estimates = rows.select(key).dropna().sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
         return none.given(spark, estimates.where(F.col("n") > none.limit).orderBy(F.desc("n")).take(MAX_HOT_KEYS))
 
+    @classmethod
+    def none_among(cls, spark: SparkSession, key: str, row_count: int) -> "HotKeys":
+        """No keys yet, but the limit for a table of so many rows."""
+        fair_share = row_count // shuffle_partitions(spark)
+        return cls(key, max(hot_key_rows(spark), min(fair_share, _ALWAYS_HOT_ROWS)), {})
+
     def given(self, spark: SparkSession, counts: Iterable[tuple[Hashable, float]]) -> "HotKeys":
         """The keys that are hot by the same limit if they have these numbers of rows."""
         most = shuffle_partitions(spark)
