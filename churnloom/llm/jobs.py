@@ -30,6 +30,38 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
 
+# What two of the jobs return, in DuckDB's SQL.
+URL_VERDICTS_SQL = """
+WITH rules (verdict, host, path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+           ('allow', 'org', '/fr/')
+), urls AS (
+    SELECT page_id, parts.path AS path,
+           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) parts FROM pages)
+)
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls
+LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+WITHOUT_BOILERPLATE_SQL = """
+WITH lines AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
+), judged AS (
+    SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 5 AS is_shared
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines)
+)
+SELECT doc_id,
+       coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT is_shared), min(left(line, 0))) AS text,
+       count(line)::int AS n_lines,
+       (count(line) FILTER (is_shared))::int AS removed_lines
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")

@@ -19,7 +19,7 @@ MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 # A line or paragraph is a header if it has one of these in it, wherever it stands in its file.
-LEGAL_WORDS = ("licen", "copyright", "rights", "permission", "redistribut", "public domain")
+LEGAL_WORDS = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "cc by")
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|unlicense|copying)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
@@ -110,7 +110,7 @@ def _vocabulary(spark: SparkSession, templates: Sequence[Template]) -> DataFrame
 def _cosines(passages: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """The ``similarity`` of each passage to each template with which it shares a term."""
     vocabulary = F.broadcast(materialize(_vocabulary(passages.sparkSession, templates)))
-    numbered = passages.select("content", F.xxhash64("passage").alias("number"), "passage").repartition("content", "number")
+    numbered = passages.withColumn("number", F.xxhash64("passage")).repartition("content", "number")
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1 + math.log(1 + len(templates))))
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("content", "number")))
     vectors = _term_counts(numbered, "passage", "content", "number").join(vocabulary, "term", "left")
