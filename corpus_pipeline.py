@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, remove boilerplate, deduplicate, mix and pack.
 
-Each stage takes a session, the documents that the stage before it kept, and the input folder.
+Each stage takes a session, the documents that the stage before it kept, and the input folder. Further columns are
+carried along until packing, whatever their names. Ids may be null, rows may repeat, and no documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and count ``n_chars`` anew.
 
-    A document goes only if that leaves it empty. Null and empty texts pass as they are.
+    No document goes. One that would lose every word is a widespread copy and not a page with boilerplate, so it stays
+    whole for the next stage to keep once. Null and empty texts pass as they are.
     """
-    cleaned = remove_boilerplate(set_aside(docs, doc_id="doc_id", text="text", source="source"))
-    remaining = cleaned.where((F.col("removed_lines") == 0) | (F.col("text") != ""))
-    return restore(remaining, docs, text="text", n_chars=F.length("text").cast("long"))
+    cleaned = remove_boilerplate(set_aside(docs, doc_id="doc_id", text="text", source="source", original="text"))
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("original"))
+    return restore(cleaned, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose 3-word SimHashes link at up to 2 bits, keep the one with the least id."""
+    """Of documents whose 3-word SimHashes link at up to 2 bits, keep one row: that with the least id, nulls last."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights. What a large source has beyond its weight goes."""
+    """Interleave the sources, null being one, at tempered weights. What a large one has beyond its weight goes."""
     return mixed_corpus(docs, tempered_shares(docs))
 
 
