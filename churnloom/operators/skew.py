@@ -29,6 +29,7 @@ _BYTES_PER_ROW = 64
 
 SLICE = "_slice"
 _SLICES = "_slices"
+_HOT_KEY = "_hot_key"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -71,7 +72,7 @@ class HotKeys:
         if row_count <= none.limit:
             return none
         share = min(1.0, _SIGHTINGS / none.limit)
-        estimates = rows.select(key).dropna().sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
+        estimates = rows.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
         return none.given(spark, estimates.where(F.col("n") > none.limit).orderBy(F.desc("n")).take(MAX_HOT_KEYS))
 
     @classmethod
@@ -95,21 +96,23 @@ class HotKeys:
         """Put each row of a hot key into one of its slices, numbered from 1; other rows are in slice 0.
 
         The slice follows from the row's values and its input partition. Copies of one row are therefore
-        spread too, and a task that is rerun sends every row where it went before.
+        spread too, and a task that is rerun sends every row where it went before. Null can be a hot key.
         """
         if not self.slices:
             return rows
         draw = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
         chosen = F.coalesce(F.pmod(draw, F.col(_SLICES)).cast("int") + 1, F.lit(0))
-        return self._with_slice_count(rows).select(*rows.columns, chosen.alias(SLICE))
+        matching = F.col(self.key).eqNullSafe(F.col(_HOT_KEY))
+        return rows.join(self._table(rows), matching, "left").select(*rows.columns, chosen.alias(SLICE))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per slice."""
         if not self.slices:
             return rows
         every_slice = F.coalesce(F.sequence(F.lit(1), F.col(_SLICES)), F.array(F.lit(0)))
-        return self._with_slice_count(rows).select(*rows.columns, F.explode(every_slice).alias(SLICE))
+        marked = rows.join(self._table(rows), F.col(self.key) == F.col(_HOT_KEY), "left")
+        return marked.select(*rows.columns, F.explode(every_slice).alias(SLICE))
 
-    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
-        ddl = f"{self.key} {dict(rows.dtypes)[self.key]}, {_SLICES} int"
-        return rows.join(F.broadcast(small_table(rows.sparkSession, self.slices.items(), ddl)), self.key, "left")
+    def _table(self, rows: DataFrame) -> DataFrame:
+        ddl = f"{_HOT_KEY} {dict(rows.dtypes)[self.key]}, {_SLICES} int"
+        return F.broadcast(small_table(rows.sparkSession, self.slices.items(), ddl))
