@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnloom.operators.skew import shuffle_partitions
@@ -10,28 +10,32 @@ from churnloom.storage.workspace import materialize
 
 
 def with_positions(rows: DataFrame, group: str, order_by: Sequence[str], weight: Column) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of the whole group.
+    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of the whole group."""
+    summed = with_running_sums(rows.withColumn("_weight", weight), group, order_by, ["_weight"])
+    return summed.select(*rows.columns, F.col("_weight_before").alias("before"), F.col("_weight_total").alias("total"))
+
+
+def with_running_sums(rows: DataFrame, group: str, order_by: Sequence[Column | str], sums: Sequence[str]) -> DataFrame:
+    """For each of ``sums``, add ``<name>_before`` over the group's earlier rows and ``<name>_total`` over all.
 
     Rows must differ in ``order_by`` within a group, and ``group`` must not be null. They are cut into sorted
     ranges that are summed up on their own; only the ranges' totals are added up per group.
     """
-    ranges = materialize(
-        rows.repartitionByRange(group, *order_by).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
-    )
-    whole_group = Window.partitionBy(group)
+    ranges = materialize(rows.repartitionByRange(group, *order_by).withColumn("_range", F.spark_partition_id()))
+    whole_group, in_range = Window.partitionBy(group), Window.partitionBy(group, "_range").orderBy(*order_by)
+
+    def earlier(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
+
     offsets = (
         ranges.groupBy(group, "_range")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            group,
-            "_range",
-            (F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("total"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({f"{name}_before": earlier(name, whole_group.orderBy("_range")) for name in sums})
+        .withColumns({f"{name}_total": F.sum(name).over(whole_group) for name in sums})
+        .drop(*sums)
     )
-    in_range = F.sum("_weight").over(Window.partitionBy(group, "_range").orderBy(*order_by)) - F.col("_weight")
-    before = (F.col("_offset") + in_range).alias("before")
-    return ranges.join(offsets, [group, "_range"]).select(*rows.columns, before, "total")
+    before = {f"{name}_before": F.col(f"{name}_before") + earlier(name, in_range) for name in sums}
+    return ranges.join(offsets, [group, "_range"]).withColumns(before).drop("_range")
 
 
 def quantile_summary(
