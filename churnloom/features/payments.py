@@ -22,9 +22,9 @@ def current_payments(payments: DataFrame) -> DataFrame:
     return greatest_row(payments, KEY, PRECEDENCE)
 
 
-def with_latest_payments(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
+def with_latest_payments(subscribers: DataFrame, payments: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Each subscriber once per payment on their latest date, or once with nulls if they never paid."""
-    return attach_latest_rows(subscribers, payments, KEY, "transaction_date")
+    return attach_latest_rows(subscribers, payments, KEY, "transaction_date", sizes)
 
 
 def plan_flags() -> dict[str, Column]:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from churnloom.operators.joins import expand_scattered
-from churnloom.operators.skew import HotKeys
+from churnloom.operators.skew import MAX_HOT_KEYS, HotKeys, hot_key_rows
 from churnloom.storage.workspace import small_table
 
 
@@ -20,32 +20,46 @@ def greatest_row(rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> Dat
     return best.select(*(name if name == key else f"_row.{name}" for name in rows.columns))
 
 
-def attach_latest_rows(subjects: DataFrame, facts: DataFrame, key: str, order_by: str) -> DataFrame:
+def attach_latest_rows(
+    subjects: DataFrame, facts: DataFrame, key: str, order_by: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each subject once per fact with its greatest ``order_by``, or once with nulls if it has no facts.
 
     Ties and repeats stay. If none of a subject's facts has a value in ``order_by``, they all tie.
+
+    ``sizes`` saves the scans that look for hot keys. It is a stored or cached table of each key, its greatest
+    ``order_by`` and its number of facts.
     """
-    candidates, tied = _without_outdated_hot_rows(facts, key, order_by)
+    hot, peaks = _sampled_peaks(facts, key, order_by) if sizes is None else _known_peaks(sizes)
+    candidates = _without_outdated_rows(facts, key, order_by, peaks) if peaks else facts
+    tied = hot.given(facts.sparkSession, [(value, rows) for value, _, rows in peaks])
     newest_first = Window.partitionBy(*tied.shuffle_keys).orderBy(F.desc_nulls_last(order_by))
     ranked = tied.scatter(candidates).withColumn("_rank", F.rank().over(newest_first))
     return expand_scattered(subjects, ranked.where(F.col("_rank") == 1).drop("_rank"), tied)
 
 
-def _without_outdated_hot_rows(facts: DataFrame, key: str, order_by: str) -> tuple[DataFrame, HotKeys]:
-    """Settle hot keys before the shuffle, and tell which of them are still hot because so many rows tie.
-
-    What remains of such a key is all equally late, so it can be ranked slice by slice.
-    """
+def _sampled_peaks(facts: DataFrame, key: str, order_by: str) -> tuple[HotKeys, list[Row]]:
+    """Each hot key, its greatest ``order_by``, and how many of its rows tie there."""
     hot = HotKeys.find(facts, key)
     if not hot.slices:
-        return facts, hot
-    spark, types = facts.sparkSession, dict(facts.dtypes)
+        return hot, []
     per_value = facts.where(F.col(key).isin(*hot.slices)).groupBy(key, order_by).count()
-    peaks = greatest_row(per_value, key, [order_by]).collect()
-    peak_table = small_table(spark, peaks, f"{key} {types[key]}, _peak {types[order_by]}, _tied bigint")
-    current = (
+    return hot, greatest_row(per_value, key, [order_by]).collect()
+
+
+def _known_peaks(sizes: DataFrame) -> tuple[HotKeys, list[Row]]:
+    """The same from a summary, which can only tell how many rows tie at most."""
+    spark, (key, _, rows) = sizes.sparkSession, sizes.columns
+    largest = sizes.where(F.col(rows) > hot_key_rows(spark)).orderBy(F.desc(rows)).take(MAX_HOT_KEYS)
+    return HotKeys.none_among(spark, key, sizes.agg(F.sum(rows)).first()[0] if largest else 0), largest
+
+
+def _without_outdated_rows(facts: DataFrame, key: str, order_by: str, peaks: Sequence[Row]) -> DataFrame:
+    """Settle hot keys before the shuffle. What remains of one is all equally late, so it can be ranked in slices."""
+    types = dict(facts.dtypes)
+    peak_table = small_table(facts.sparkSession, peaks, f"{key} {types[key]}, _peak {types[order_by]}, _tied bigint")
+    return (
         facts.join(F.broadcast(peak_table), key, "left")
         .where(F.col("_peak").isNull() | (F.col(order_by) == F.col("_peak")))
         .select(*facts.columns)
     )
-    return current, hot.given(spark, [(value, tied) for value, _, tied in peaks])

@@ -45,9 +45,12 @@ def csv_sink_sharded(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def csv_sink_single(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the training cohort with its raw profiles as one CSV file, and return it as read back."""
+    """Export the training cohort with its raw profiles as one CSV file, and return it as read back.
+
+    Most tools can't tell empty text from a missing value, so this file has an empty field for both.
+    """
     cohort, members = read_tables(spark, input_dir, TRAINING_COHORT, MEMBERS)
-    profiles = attach(cohort, KEY, members)
+    profiles = attach(cohort, KEY, members).replace("", None)
     path = f"{job_folder(spark, output_dir, 'csv_sink_single')}/profiles.csv"
     write_csv_file(profiles, path)
     return read_csv_export(spark, path, profiles.schema)

@@ -7,7 +7,7 @@ The four main jobs write, under their own folder:
 - ``cohort``, ``members``, ``members.csv``, ``payments_*`` and ``logs_*``: the side tables, as CSV.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
@@ -34,17 +34,21 @@ from churnloom.functions.dates import AS_OF
 from churnloom.operators.joins import attach
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, USAGE_MEASURES, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources.csv_files import write_csv_file, write_csv_shards
+from churnloom.sources.csv_files import csv_writer, write_csv_shards
 from churnloom.sources.tables import read_tables
 from churnloom.storage.workspace import cached, job_folder, store
 
 LAST_FOUR_WEEKS = tuple(AS_OF - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0))
 
+# The tables that are written both as shards and as one file.
+_SHARDED_TOO = ("members", "features")
+
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """Without ``single_files``, the single CSV files are skipped, which few tools can use beyond a certain size.
+    """Without ``single_files``, which few tools can use beyond a certain size, every table is written as shards only.
 
+    A folder that holds the single files of an earlier run is then refused, as they would go stale.
     ``empty_sum`` stands in for a sum with nothing to add up, which is otherwise null.
     """
 
@@ -142,26 +146,33 @@ class _Export:
         return [name for name in self.table.cohort.columns if name in self.table.columns]
 
     def run(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
-        """Reduce the inputs to two cached tables, and write every output from those at the same time."""
+        """Reduce the inputs to cached tables, and write every output from those at the same time.
+
+        Payments are scanned twice: for their summary, which also shows the hot keys, and for the latest rows.
+        """
+        folder, single = job_folder(spark, output_dir, self.table.name), self.options.single_files
+        wholes = {name: csv_writer(spark, f"{folder}/{name}.csv", single) for name in (*_SHARDED_TOO, *self.snapshots)}
         history, cohort = read_history(spark, input_dir, self.table.cohort)
-        blocks = history.members, history.usage, PAYING.summarize(history.payments)
-        joined = attach(cohort.select(*self.cohort_columns), KEY, *blocks)
+        paying = PAYING.summarize(history.payments, F.count("*").alias("payment_rows"))
+        joined = attach(cohort.select(*self.cohort_columns), KEY, history.members, history.usage, paying)
         if self.options.empty_sum is not None:
             joined = joined.fillna(self.options.empty_sum, [*PAYING.measures, *USING.measures])
-        with cached(joined) as subscribers:
+        with cached(paying), cached(joined) as subscribers:
             without_payments = subscribers.drop(PAYING.packed_date, *PAYING.measures)
-            with cached(with_latest_payments(without_payments, history.payments), eager=True) as latest:
-                return self._write(subscribers, latest, job_folder(spark, output_dir, self.table.name))
+            sizes = paying.select(KEY, PAYING.packed_date, "payment_rows")
+            with cached(with_latest_payments(without_payments, history.payments, sizes), eager=True) as latest:
+                return self._write(subscribers, latest, folder, wholes)
 
-    def _write(self, subscribers: DataFrame, latest: DataFrame, folder: str) -> DataFrame:
+    def _write(self, subscribers: DataFrame, latest: DataFrame, folder: str, wholes: dict[str, Callable]) -> DataFrame:
         wide = with_payment_features(with_subscriber_features(latest, self.as_of), self.as_of)
         with_ties = wide.select(*self.table.columns)
         result = with_ties if self.table.keeps_ties else without_ties(with_ties)
         shards = {"features": with_ties, **self._side_tables(subscribers, latest)}
-        singles = self._single_files(shards["members"], with_ties, result) if self.options.single_files else {}
+        singles = self._single_files(shards["members"], with_ties, result)
+        wanted = singles if self.options.single_files else self.snapshots
         writes = [
             partial(store, result, f"{folder}/table"),
-            *(partial(write_csv_file, rows, f"{folder}/{name}.csv") for name, rows in singles.items()),
+            *(partial(wholes[name], singles[name]) for name in wanted),
             *(partial(write_csv_shards, rows, f"{folder}/{name}") for name, rows in shards.items()),
         ]
         return side_by_side(latest.sparkSession, writes)[0]

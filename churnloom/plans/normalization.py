@@ -1,5 +1,6 @@
 """Jobs that scale, impute and clip features, and reports on what that does to them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from churnloom.operators.density import kernel_density
 from churnloom.operators.scaling import CLIP_DEVIATIONS, Normalizer
 from churnloom.schemas import KEY, LABEL, USAGE_MEASURES, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources.csv_files import write_csv_file
+from churnloom.sources.csv_files import csv_writer, write_csv_report
 from churnloom.sources.tables import read_table
-from churnloom.storage.workspace import job_folder, store
+from churnloom.storage.workspace import job_folder, materialize, store
 
 # Clipped z-scores lie within 2 of zero, so the grid reaches three bandwidths beyond them.
 DENSITY_POINTS = tuple(tenths / 10 for tenths in range(-35, 36))
@@ -27,42 +28,42 @@ def normalize_stored(
     output_dir: str | None = None,
     deviations: float | None = CLIP_DEVIATIONS,
     keep_label: bool = True,
+    single_file: bool = True,
 ) -> DataFrame:
     """Normalize a stored feature table with its own statistics.
 
     Writes ``normalized.csv``, which flags only the columns that had a missing value; ``ranges.csv``, with each
-    scaled column's extremes and mean; and ``normalizer.json``. The returned rows always have every flag.
+    scaled column's extremes and mean; and ``normalizer.json``. The returned rows always have every flag. Without
+    ``single_file``, ``normalized.csv`` is a folder of shards.
     """
-    features = read_features(spark, table_path)
     folder = job_folder(spark, output_dir, "normalize_stored")
-    return _normalize(features if keep_label else features.drop(LABEL), folder, deviations)
+    export = csv_writer(spark, f"{folder}/normalized.csv", single_file)
+    features = materialize(read_features(spark, table_path))
+    return _normalize(features if keep_label else features.drop(LABEL), folder, deviations, export)
 
 
 def normalize_train(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_file: bool = True
 ) -> DataFrame:
     """Store the encoded training table, then standardize, flag, impute and clip its continuous columns."""
     folder = job_folder(spark, output_dir, "normalize_train")
-    features = store(TRAIN_ENCODED.from_folder(spark, input_dir, as_of), f"{folder}/features")
-    return _normalize(features, folder, CLIP_DEVIATIONS)
+    return _store_and_normalize(TRAIN_ENCODED.from_folder(spark, input_dir, as_of), folder, single_file)
 
 
 def normalize_train_unclipped(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_file: bool = True
 ) -> DataFrame:
     """Normalize the encoded training table without clipping, so that outliers keep their size."""
     folder = job_folder(spark, output_dir, "normalize_train_unclipped")
-    features = store(TRAIN_ENCODED.from_folder(spark, input_dir, as_of), f"{folder}/features")
-    return _normalize(features, folder, deviations=None)
+    return _store_and_normalize(TRAIN_ENCODED.from_folder(spark, input_dir, as_of), folder, single_file, None)
 
 
 def normalize_score(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_file: bool = True
 ) -> DataFrame:
     """Normalize the encoded scoring table with its own statistics, and drop its placeholder label."""
     folder = job_folder(spark, output_dir, "normalize_score")
-    features = store(SCORE_ENCODED.from_folder(spark, input_dir, as_of), f"{folder}/features")
-    return _normalize(features.drop(LABEL), folder, CLIP_DEVIATIONS)
+    return _store_and_normalize(SCORE_ENCODED.from_folder(spark, input_dir, as_of).drop(LABEL), folder, single_file)
 
 
 def normalize_score_as_trained(
@@ -111,14 +112,21 @@ def sigma_clip(spark: SparkSession, input_dir: str, deviations: float = CLIP_DEV
     return scaling.sigma_clip(read_table(spark, input_dir, USER_LOGS), list(USAGE_MEASURES), deviations)
 
 
-def _normalize(features: DataFrame, folder: str, deviations: float | None) -> DataFrame:
+def _store_and_normalize(
+    features: DataFrame, folder: str, single_file: bool, deviations: float | None = CLIP_DEVIATIONS
+) -> DataFrame:
+    export = csv_writer(features.sparkSession, f"{folder}/normalized.csv", single_file)
+    return _normalize(store(features, f"{folder}/features"), folder, deviations, export)
+
+
+def _normalize(features: DataFrame, folder: str, deviations: float | None, export: Callable) -> DataFrame:
     spark = features.sparkSession
     normalizer = fit_normalizer(features, deviations)
     side_by_side(
         spark,
         [
-            lambda: write_csv_file(normalizer.transform(features), f"{folder}/normalized.csv"),
-            lambda: write_csv_file(normalizer.range_report(features), f"{folder}/ranges.csv"),
+            lambda: export(normalizer.transform(features)),
+            lambda: write_csv_report(normalizer.range_report(features), f"{folder}/ranges.csv"),
             lambda: normalizer.save(spark, f"{folder}/normalizer.json"),
         ],
     )

@@ -12,21 +12,21 @@ from churnloom.functions.dates import AS_OF
 from churnloom.operators.joins import attach
 from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources.csv_files import read_csv_export, write_csv_file, write_csv_shards
+from churnloom.sources.csv_files import csv_writer, write_csv_shards
 from churnloom.sources.tables import read_tables
 from churnloom.storage.workspace import job_folder, materialize
 
 
 def member_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_file: bool = True
 ) -> DataFrame:
-    """Write each subscriber's cleaned age, gender and channel flags, and tenure; also as one CSV file."""
+    """Write each subscriber's cleaned age, gender and channel flags, and tenure; by default also as one CSV file."""
     cohort, members = read_tables(spark, input_dir, TRAINING_COHORT, MEMBERS)
-    # CSV can't tell an empty gender from a missing one, so the result isn't read back from the export.
-    rows = materialize(with_profile_features(attach(cohort, KEY, members), as_of))
     folder = job_folder(spark, output_dir, "member_features")
+    write_whole = csv_writer(spark, f"{folder}/members.csv", single_file)
+    rows = materialize(with_profile_features(attach(cohort, KEY, members), as_of))
     shards = partial(write_csv_shards, rows, f"{folder}/members")
-    side_by_side(spark, [shards, partial(write_csv_file, rows, f"{folder}/members.csv")])
+    side_by_side(spark, [shards, partial(write_whole, rows)] if single_file else [shards])
     return rows
 
 
@@ -90,7 +90,7 @@ def _using(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _export(rows: DataFrame, output_dir: str | None, job: str) -> DataFrame:
-    """Write shards and return them as written, so that using the result doesn't scan the facts again."""
-    folder = job_folder(rows.sparkSession, output_dir, job)
-    write_csv_shards(rows, folder)
-    return read_csv_export(rows.sparkSession, folder, rows.schema)
+    """Write shards from a stored copy and return that, so that using the result doesn't scan the facts again."""
+    stored = materialize(rows)
+    write_csv_shards(stored, job_folder(rows.sparkSession, output_dir, job))
+    return stored

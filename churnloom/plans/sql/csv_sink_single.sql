@@ -1 +1,2 @@
-SELECT * REPLACE (nullif(gender, '') AS gender) FROM training_cohort LEFT JOIN members USING (msno)
+SELECT * REPLACE (nullif(msno, '') AS msno, nullif(gender, '') AS gender)
+FROM training_cohort LEFT JOIN members USING (msno)

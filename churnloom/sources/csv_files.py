@@ -1,33 +1,31 @@
-"""Well-formed CSV, as exchanged with other tools: UTF-8, a header, RFC 4180 quoting, nulls as empty fields.
+"""Well-formed CSV, as exchanged with other tools: UTF-8, a header and RFC 4180 quoting.
 
-For delivered files that may be damaged or differ in layout, see ``deliveries``.
+Null is an empty field, and empty text is a pair of quotes. For delivered files that may be damaged or differ in
+layout, see ``deliveries``.
 """
 
 import csv
 import io
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from churnloom.functions.cleaning import nan_to_null
-from churnloom.functions.csv_fields import is_missing
-from churnloom.sources.lines import csv_records, has_unpaired_quote, number_lines, with_origin
+from churnloom.functions.csv_fields import is_missing, split_fields
+from churnloom.sources.lines import PLACE, csv_records, number_lines, with_origin
 from churnloom.storage import files
+from churnloom.storage.workspace import materialize
 
-# A file up to this size is read by a single task without holding the others up.
-UNSPLIT_FILE_BYTES = 512 << 20
-
-_WRITE_OPTIONS = {
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 1_000_000,
-}
-_RECORD_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+_WRITE_OPTIONS = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RECORDS_PER_SHARD = 1_000_000
+
+# Spark would read a pair of quotes as null, so it is made to read them as a text that no file can hold.
+_EMPTY_TEXT = uuid.uuid4().hex
+_RECORD_OPTIONS = {"escape": '"', "mode": "FAILFAST", "emptyValue": _EMPTY_TEXT}
 _READ_OPTIONS = {**_RECORD_OPTIONS, "header": True, "enforceSchema": False}
 
 # What Spark calls a first column whose header is blank, which is how a row index is exported.
@@ -36,51 +34,66 @@ _ROW_INDEX = "_c0"
 
 def write_csv_shards(rows: DataFrame, folder: str) -> None:
     """Write CSV files from all partitions, each with a header, in place of any earlier shards."""
-    files.replacing(without_nan(rows), folder).options(**_WRITE_OPTIONS).csv(folder, header=True)
+    writer = files.replacing(without_nan(rows), folder)
+    writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_SHARD).csv(folder, header=True)
 
 
 def write_csv_file(rows: DataFrame, path: str) -> None:
-    """Write exactly one CSV file, which appears whole or not at all.
+    """Write a table as exactly one CSV file, which appears whole or not at all.
 
-    All executors format their rows in parallel; only the finished bytes are joined.
+    All executors write parts, which are then joined where they lie. A store that can't join files leaves no way but
+    ``write_csv_report``, so large tables should go there as shards.
     """
     spark = rows.sparkSession
+    if not files.can_concatenate(spark, path):
+        write_csv_report(rows.repartition(1), path)
+        return
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    with files.PrivateFolder(spark, path.rpartition("/")[0] or ".", "_parts") as staging:
+    with _staging(spark, path) as staging:
         without_nan(rows).write.options(**_WRITE_OPTIONS).csv(staging)
         files.write_text(spark, f"{staging}/header", header.getvalue())
         files.concatenate(spark, files.matching(spark, staging, "{header,part-*}"), f"{staging}/whole")
         files.publish(spark, f"{staging}/whole", path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose headers name exactly the columns of ``schema``, as the writers above leave it.
+def write_csv_report(rows: DataFrame, path: str) -> None:
+    """Write a small result as one CSV file, from a single task. It appears whole or not at all."""
+    spark = rows.sparkSession
+    with _staging(spark, path) as staging:
+        without_nan(rows).coalesce(1).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).csv(staging, header=True)
+        (whole,) = files.matching(spark, staging, "part-*")
+        files.publish(spark, whole, path)
+
+
+def csv_writer(spark: SparkSession, path: str, single_file: bool) -> Callable[[DataFrame], None]:
+    """What writes a table to ``path``, as one file or as a folder of shards.
 
-    Spark can split a file among tasks, or read line breaks inside quotes, but not both. So a small file goes to one
-    task, a large one is split, and a large one with such line breaks has its records put together by a shuffle.
+    Neither can take the other's place, so a path that has the other form is refused now, before any work is done.
     """
-    if not _has_large_file(spark, path):
-        return spark.read.csv(path, schema, multiLine=True, **_READ_OPTIONS)
-    if spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty():
-        return spark.read.csv(path, schema, **_READ_OPTIONS)
-    return _read_records_that_span_lines(spark, path, schema)
+    if files.exists(spark, path) and files.is_file(spark, path) != single_file:
+        found = "a folder of shards" if single_file else "a single file"
+        raise FileExistsError(f"{path} is {found}, which this run would not replace; use another output folder")
+    return partial(write_csv_file, path=path) if single_file else partial(write_csv_shards, folder=path)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV whose headers name exactly the columns of ``schema``, as the writers above leave it."""
+    text = _read_fields(spark, path, schema.names).toDF(*schema.names)
+    return with_types(text, {field.name: field.dataType.simpleString() for field in schema})
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file or a folder of shards with one layout, leaving out a row index.
 
     ``types`` applies by header name, whatever the order of columns; columns that it doesn't name stay text.
-    Without it, types are inferred. Text where a number belongs, or a shard with another header, is an error.
+    Without it, types are inferred. Broken quoting, a wrong number of fields, text where a number belongs, or a shard
+    with another header, is an error.
     """
-    found = spark.read.csv(path, multiLine=True, inferSchema=types is None, **_READ_OPTIONS).schema
-    if found.names[:1] == [_ROW_INDEX]:
-        # Headers are checked against the schema, so that must have the blank name as it is written.
-        as_written = StructType([StructField("", StringType()), *found[1:]])
-        rows = read_csv_export(spark, path, as_written).toDF(*found.names).drop(_ROW_INDEX)
-    else:
-        rows = read_csv_export(spark, path, found)
-    return with_types(rows, types) if types else rows
+    found = spark.read.csv(path, multiLine=True, inferSchema=types is None, **_READ_OPTIONS)
+    header = ["" if name == _ROW_INDEX else name for name in found.columns]
+    text = _read_fields(spark, path, header).toDF(*found.columns).drop(_ROW_INDEX, _EMPTY_TEXT)
+    return with_types(text, dict(found.dtypes) if types is None else types)
 
 
 def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -95,26 +108,52 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns(floating) if floating else rows
 
 
+def _staging(spark: SparkSession, path: str) -> files.PrivateFolder:
+    return files.PrivateFolder(spark, path.rpartition("/")[0] or ".", "_parts")
+
+
 def _parsed(name: str, kind: str) -> Column:
-    text = F.col(name)
-    plain = text if kind == "double" else F.regexp_replace(text, r"\.0+\z", "")
+    text = F.col(f"`{name}`")
+    whole = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} must be {kind}, but holds: "), text))
-    return F.when(~is_missing(text), F.coalesce(plain.try_cast(kind), complaint))
+    return F.when(~is_missing(text), F.coalesce((text if kind == "double" else whole).try_cast(kind), complaint))
+
+
+def _read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The fields of all records as text. Files of any size are split among tasks, and held to the same rules.
+
+    Spark's reader can do that if every line is a record. Otherwise records are first put together by a shuffle.
+    """
+    lines, line = spark.read.text(path, lineSep="\n"), _without_return("value")
+    is_plain = _has_fields(line, len(header)) & ~line.contains("\r") & line.rlike(r"[^\x00-\x20]")
+    if lines.where((line != "") & ~is_plain).count():
+        fields = _read_records_that_span_lines(with_origin(lines, path), path, header)
+    else:
+        schema = StructType([StructField(name, StringType()) for name in header])
+        fields = spark.read.csv(path, schema, **_READ_OPTIONS).toDF(*_field_names(header))
+    return fields.replace(_EMPTY_TEXT, "")
+
+
+def _read_records_that_span_lines(lines: DataFrame, path: str, header: Sequence[str]) -> DataFrame:
+    record, names = _without_return("line_text"), _field_names(header)
+    split = F.from_csv(record, ", ".join(f"{name} string" for name in names), _RECORD_OPTIONS)
+    fields = F.when(_has_fields(record, len(names)), split).alias("fields")
+    records = materialize(csv_records(number_lines(lines)).where(record != "").select(*PLACE, fields))
+    as_written = F.array(*(F.coalesce(f"fields.{name}", F.lit("")) for name in names))
+    is_other_header = (F.col("line_no") == 1) & (as_written != F.lit(list(header)))
+    if fault := records.where(F.isnull("fields") | is_other_header).orderBy(*PLACE).first():
+        problem = "the header does not conform" if fault.line_no == 1 else "bad quoting or a wrong number of fields"
+        raise ValueError(f"Line {fault.line_no} of {fault.file_name} in {path}: {problem}")
+    return records.where(F.col("line_no") > 1).select("fields.*")
+
+
+def _field_names(header: Sequence[str]) -> list[str]:
+    return [f"field_{number}" for number in range(len(header))]
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    if files.stored_bytes(spark, path) <= UNSPLIT_FILE_BYTES:
-        return False
-    return not files.listing(spark, [path]).where(F.col("length") > UNSPLIT_FILE_BYTES).isEmpty()
+def _without_return(line: str) -> Column:
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
-def _read_records_that_span_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    records = csv_records(number_lines(with_origin(spark.read.text(path, lineSep="\n"))))
-    types = {f"field_{at}": field.dataType.simpleString() for at, field in enumerate(schema, start=1)}
-    record = F.regexp_replace("line_text", r"\r\z", "")
-    fields = F.from_csv(record, ", ".join(f"{name} string" for name in types), _RECORD_OPTIONS)
-    split = records.where(record != "").select("line_no", F.inline(F.array(fields)))
-    names = F.array(*(F.coalesce(name, F.lit("")) for name in types))
-    if not split.where((F.col("line_no") == 1) & (names != F.lit(schema.names))).isEmpty():
-        raise ValueError(f"A header in {path} does not conform to the columns {', '.join(schema.names)}")
-    return with_types(split.where(F.col("line_no") > 1).select(*types), types).toDF(*schema.names)
+def _has_fields(record: Column, count: int) -> Column:
+    return F.array_size(split_fields(record)).eqNullSafe(count)

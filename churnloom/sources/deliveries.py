@@ -18,6 +18,9 @@ from churnloom.operators.joins import lookup
 from churnloom.schemas import KEY, MEMBER_CSV, MEMBERS, PAYMENT_CSV, PAYMENTS, Table
 from churnloom.sources.lines import PLACE, number_lines, with_origin
 from churnloom.sources.tables import conform, is_csv, is_parquet, locate
+from churnloom.storage import files
+
+_NESTED_FILES = "{*/*,*/*/*,*/*/*/*}.csv*"
 
 # Verdicts other than these three are reasons for rejection.
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
@@ -49,16 +52,16 @@ class Feed:
         try:
             return locate(spark, input_dir, self.lines)
         except FileNotFoundError:
-            if own_folder and is_csv(spark, input_dir):
+            if own_folder and (is_csv(spark, input_dir) or files.matching(spark, input_dir, _NESTED_FILES)):
                 return input_dir
             raise
 
     def read(self, spark: SparkSession, input_dir: str, own_folder: bool = False) -> DataFrame:
-        """The lines of all the feed's files."""
+        """The lines of all the feed's files, also of those in subfolders."""
         path = self.locate(spark, input_dir, own_folder)
         if is_parquet(spark, path):
             return conform(spark.read.parquet(path), self.lines)
-        return number_lines(with_origin(spark.read.text(path)))
+        return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True), path))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its ``verdict``, and its typed values if it is accepted, or else its text."""

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from churnloom.operators.joins import lookup
 from churnloom.operators.ranking import with_positions
+from churnloom.storage import files
 from churnloom.storage.workspace import materialize
 
 PLACE = ("file_name", "line_no")
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source, with the file and the block of it that each was read from."""
+def with_origin(text: DataFrame, source: str) -> DataFrame:
+    """Rows of Spark's text source, with the file and the block of it that each was read from.
+
+    A file is named by its path within the folder ``source``, so files of one name in different folders stay apart.
+    """
+    leading_folders = rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{0,{files.depth(text.sparkSession, source)}}}"
+    relative = F.regexp_replace("_metadata.file_path", leading_folders, "")
     return text.select(
         # The source gives the name as part of a URI, in which a plus sign stands for itself.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -51,7 +57,8 @@ def has_unpaired_quote(text: Column) -> Column:
 def csv_records(lines: DataFrame) -> DataFrame:
     """Numbered lines of well-formed CSV, with those that make up one record joined under the first one's number.
 
-    Lines with an unpaired quote alternately begin and end such a record, so only they need to be put in order.
+    Lines with an unpaired quote alternately begin and end such a record, so only they need to be put in order. A
+    stray quote leaves a record with broken quoting, for the caller to find.
     """
     ends = lines.where(has_unpaired_quote(F.col("line_text"))).select(*PLACE)
     pieces = (

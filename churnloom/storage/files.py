@@ -10,9 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
-MAX_STREAMED_BYTES = 128 << 20
-
+_RELINKS_BLOCKS = "fs.capability.paths.concat"
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
@@ -33,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """Path and size of everything under ``folder`` that matches a glob pattern, in order of path."""
     return dict(sorted((status.getPath().toString(), status.getLen()) for status in _glob(spark, folder, pattern)))
@@ -66,28 +70,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file" or file_system.hasPathCapability(location, _RELINKS_BLOCKS)
+
+
 def concatenate(spark: SparkSession, sizes: Mapping[str, int], path: str) -> None:
     """Make a new file of the bytes of the files in ``sizes``, which lie in the same folder and may be used up.
 
-    HDFS only relinks their blocks. On a mounted file system, executors copy large amounts into place side by side.
-    Small amounts, and any on a store that allows neither, are streamed through a fixed buffer.
+    HDFS only relinks their blocks. On a mounted file system, the executors that wrote them there copy them into place
+    side by side.
     """
     file_system, location = _resolve(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop
-    sources = [hadoop.fs.Path(part) for part, size in sizes.items() if size]
-    is_mounted = file_system.getUri().getScheme() == "file"
-    if file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+    if file_system.hasPathCapability(location, _RELINKS_BLOCKS):
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        sources = [path_class(part) for part, size in sizes.items() if size]
         file_system.create(location, False).close()
-        file_system.concat(location, _java_array(spark, hadoop.fs.Path, sources))
-    elif is_mounted and sum(sizes.values()) > MAX_STREAMED_BYTES:
-        _copy_into_place(spark, sizes, file_system.makeQualified(location).toUri().getPath())
+        file_system.concat(location, _java_array(spark, path_class, sources))
     else:
-        # Executors write no checksum file, so one written here would go stale when they replace this file.
-        unchecked = file_system.getRawFileSystem() if is_mounted else file_system
-        with closing(unchecked.create(location, False)) as target:
-            for source in sources:
-                with closing(file_system.open(source)) as stream:
-                    hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
+        _copy_into_place(spark, sizes, file_system.makeQualified(location).toUri().getPath())
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

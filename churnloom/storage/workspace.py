@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="churnloom-"))
+    temporary = PrivateFolder(spark, tempfile.gettempdir(), "churnloom")
+    context.setCheckpointDir(temporary.path)
+    temporary.remove_when_application_ends()
     return context.getCheckpointDir()
 
 

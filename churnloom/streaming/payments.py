@@ -53,7 +53,7 @@ def stream_csv_ingest(
     if is_parquet(spark, source):
         arrivals = read_stream(spark, input_dir, PAYMENT_CSV, pace)
     else:
-        arrivals = with_origin(pace.reader(spark).text(watched(spark, source)))
+        arrivals = with_origin(pace.reader(spark).text(watched(spark, source), recursiveFileLookup=True), source)
     run_streams(spark, folder, pace, {"files": arrivals.writeStream.foreachBatch(partial(_ingest, folder))})
     return read_batches(spark, f"{folder}/ledger", LEDGER)
 

@@ -78,7 +78,7 @@ def write_awkward_tables(folder: Path) -> None:
     The young churn more, which gives the models something to find.
     """
     draw = random.Random(7)
-    keys = ["hot", "Hot", " hot", "hot\t", "NA", 'q"uote,', "undated", *(f"k{number}" for number in range(80))]
+    keys = ["hot", "Hot", " hot", "hot\t", "NA", 'q"uote,', "undated", "", *(f"k{number}" for number in range(1, 80))]
 
     def maybe(value):
         return None if draw.random() < 0.1 else value

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from churnloom.sources import csv_files
 from churnloom.sources.csv_files import read_csv, read_csv_export, write_csv_file, write_csv_shards
 from churnloom.storage import files
 from churnloom.storage.workspace import small_table
@@ -13,6 +12,7 @@ from tests.helpers import assert_same_rows, read_csv_records, settings
 # Made up to trip CSV tools.
 AWKWARD_TEXT = [
     *("".join(letters) for length in (1, 2, 3) for letters in itertools.product('a ,"\\\n\r\t#', repeat=length)),
+    "",
     "NA",
     "null",
     "男性 😀",
@@ -31,8 +31,8 @@ def test_text_survives_being_written_and_read(spark, tmp_path, write, name):
 
 
 def test_numbers_and_dates_keep_every_digit_and_missing_values_become_null(spark, tmp_path):
-    kept = [(2**63 - 1, 0.1 + 0.2, date(17, 3, 22), "a"), (-1, 5e-324, date(1582, 10, 10), "b"), (0, 1e22, None, "c")]
-    rows = small_table(spark, [*kept, (None, math.nan, None, "")], "whole bigint, real double, day date, text string")
+    kept = [(2**63 - 1, 0.1 + 0.2, date(17, 3, 22), "a"), (-1, 5e-324, date(1582, 10, 10), "b"), (0, 1e22, None, "")]
+    rows = small_table(spark, [*kept, (None, math.nan, None, None)], "whole bigint, real double, day date, text string")
     write_csv_shards(rows, str(tmp_path / "shards"))
     assert_same_rows(read_csv_export(spark, str(tmp_path / "shards"), rows.schema), [*kept, (None,) * 4], tolerance=0)
 
@@ -46,17 +46,14 @@ def test_writing_again_leaves_nothing_of_the_first_write(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["all.csv", "shards"]
 
 
-def test_a_file_copied_together_by_executors_can_replace_a_streamed_one(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("joins_files", [True, False])
+def test_on_any_store_a_file_has_its_header_and_can_be_replaced(spark, tmp_path, monkeypatch, joins_files):
+    monkeypatch.setattr(files, "can_concatenate", lambda *_: joins_files)
     path, rows = str(tmp_path / "all.csv"), spark.range(1000, numPartitions=5)
-    write_csv_file(rows.limit(2), path)
-    monkeypatch.setattr(files, "MAX_STREAMED_BYTES", 1)
-    write_csv_file(rows, path)
-    assert read_csv_export(spark, path, rows.schema).count() == 1000
-
-
-def test_a_file_without_rows_has_its_header(spark, tmp_path):
-    write_csv_file(spark.range(0), str(tmp_path / "all.csv"))
+    write_csv_file(spark.range(0), path)
     assert (tmp_path / "all.csv").read_text() == "id\n"
+    write_csv_file(rows, path)
+    assert_same_rows(read_csv_export(spark, path, rows.schema), rows)
 
 
 def test_shards_never_take_the_place_of_other_files(spark, tmp_path):
@@ -67,8 +64,9 @@ def test_shards_never_take_the_place_of_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_types_are_inferred_and_a_row_index_is_dropped(spark, tmp_path):
-    (tmp_path / "table.csv").write_text(",key,count,share\r\n0,a,1,0.5\r\n1,b,,1\r\n")
+@pytest.mark.parametrize("index_name", ["", '""'])
+def test_types_are_inferred_and_a_row_index_is_dropped(spark, tmp_path, index_name):
+    (tmp_path / "table.csv").write_text(f"{index_name},key,count,share\r\n0,a,1,0.5\r\n1,b,,1\r\n")
     rows = read_csv(spark, str(tmp_path / "table.csv"))
     assert rows.dtypes == [("key", "string"), ("count", "int"), ("share", "double")]
     assert_same_rows(rows, [("a", 1, 0.5), ("b", None, 1.0)])
@@ -89,9 +87,7 @@ def test_shards_with_different_headers_are_an_error(spark, tmp_path):
 
 
 @pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "UNSPLIT_FILE_BYTES", 1)
-    monkeypatch.setattr(files, "MAX_STREAMED_BYTES", 1)
+def every_file_is_large(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
         yield
 
@@ -113,3 +109,20 @@ def test_text_survives_in_a_large_single_file(spark, tmp_path, every_file_is_lar
     assert_same_rows(read_csv_export(spark, path, rows.schema), records, tolerance=0)
     with pytest.raises(ValueError, match="does not conform"):
         read_csv_export(spark, path, rows.withColumnRenamed("day", "night").schema)
+
+
+@pytest.mark.parametrize("block_bytes", [16, 1 << 20])
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ['a,1,5" x', "b,2,male", 'c,3,6" y'],
+        ['a,1,"5" x', "b,2,male"],
+        ['a,1,"never closed', "b,2,male"],
+        ["a,1", "b,2,male"],
+    ],
+)
+def test_a_damaged_record_is_the_same_error_whether_or_not_its_file_is_split(spark, tmp_path, lines, block_bytes):
+    (tmp_path / "table.csv").write_text("\n".join(["msno,bd,gender", "z,0,female", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        with pytest.raises(ValueError, match="Line 3 of table.csv"):
+            read_csv(spark, str(tmp_path / "table.csv"), {"bd": "bigint"})

@@ -1,10 +1,11 @@
 import pytest
 
-from churnloom.plans import csv_jobs
-from churnloom.schemas import PAYMENT_CSV
+from churnloom.plans import csv_jobs, merges
+from churnloom.schemas import PAYMENT_CSV, PAYMENTS
 from churnloom.sources.deliveries import PAYMENT_FEED
 from churnloom.storage.workspace import small_table
-from tests.helpers import AS_IF_LARGE, assert_same_rows, expected, settings
+from churnloom.streaming.payments import stream_csv_ingest
+from tests.helpers import AS_IF_LARGE, assert_same_rows, expected, settings, write_rows
 from tests.inputs import MEMBER_FILES, PAYMENT_FILES, lines_of, write_files
 
 
@@ -55,3 +56,22 @@ def test_a_folder_of_profile_files_loads_with_and_without_an_index(spark, tmp_pa
             (3, "hot", 44, None, None, None),
         ],
     )
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    inbox = tmp_path / "in put" / "payment_csv"
+    arguments = spark, str(inbox.parent), str(tmp_path)
+    write_rows(inbox.parent, PAYMENTS, [])
+    deliveries = {
+        "day=1": ["msno,payment_plan_days,actual_amount_paid", "a,30,100"],
+        "late/day 2": ["msno,actual_amount_paid,payment_plan_days", "a,149,30"],
+    }
+    for folder, lines in deliveries.items():
+        write_files(inbox / folder, {"p.csv": lines})
+        ledger, merged = stream_csv_ingest(*arguments), merges.payment_summary_merge(*arguments)
+
+    loaded = csv_jobs.csv_scan(spark, str(inbox))
+    wanted = [("day=1/p.csv", 2, 30, 100), ("late/day 2/p.csv", 2, 30, 149)]
+    assert_same_rows(loaded.select("file_name", "line_no", "payment_plan_days", "actual_amount_paid"), wanted)
+    assert_same_rows(ledger.select("file_name", "amount_paid"), [(name, paid) for name, *_, paid in wanted])
+    assert_same_rows(merged.select("msno", "actual_amount_paid", "new_rows"), [("a", 249, 2)])

@@ -5,11 +5,22 @@ from pathlib import Path
 import pytest
 
 from churnloom.features.tables import SCORE_MINIMAL, TRAIN_FOREST, History
-from churnloom.plans import feature_tables, side_tables
+from churnloom.operators.skew import HotKeys
+from churnloom.plans import feature_tables, normalization, side_tables
 from churnloom.plans.feature_tables import ExportOptions
 from churnloom.schemas import MEMBERS, PAYMENTS, TRAINING_COHORT, USER_LOGS, Table
 from churnloom.sources.tables import read_tables
-from tests.helpers import as_tuples, assert_same_rows, expected, read_csv_records, read_rows, settings, write_rows
+from tests.helpers import (
+    AS_IF_LARGE,
+    as_tuples,
+    assert_same_rows,
+    expected,
+    read_csv_records,
+    read_rows,
+    settings,
+    stopping_at,
+    write_rows,
+)
 
 NO_USAGE = (0, None, None, None, None, None)
 WORKED_OUT = [
@@ -70,6 +81,25 @@ def test_single_files_can_be_left_out(spark, awkward, tmp_path):
     assert max(int(record["tcount"]) for record in read_csv_records(folder / "payments_count")) == 25
 
 
+def test_a_rerun_without_single_files_leaves_none_stale(spark, worked_example, tmp_path):
+    arguments = spark, worked_example, str(tmp_path)
+    for earlier in ("score_minimal/features.csv", "member_features/members.csv", "normalize_train/normalized.csv"):
+        (tmp_path / earlier).parent.mkdir()
+        (tmp_path / earlier).write_text("msno\n")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="is a single file"):
+        feature_tables.score_minimal(*arguments, options=ExportOptions(single_files=False))
+    for job in (side_tables.member_features, normalization.normalize_train):
+        with pytest.raises(FileExistsError, match="is a single file"):
+            job(*arguments, single_file=False)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_an_export_takes_its_hot_keys_from_the_payment_summary(spark, awkward):
+    with settings(spark, AS_IF_LARGE), stopping_at(HotKeys, "find"):
+        assert_same_rows(feature_tables.score_minimal(spark, awkward), expected(awkward, "score_minimal"))
+
+
 def test_scoring_keeps_ties_in_shards_and_snapshots_only(spark, worked_example, tmp_path):
     feature_tables.score_minimal(spark, worked_example, str(tmp_path))
     folder = tmp_path / "score_minimal"

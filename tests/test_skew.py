@@ -9,7 +9,7 @@ from churnloom.operators import row_identity
 from churnloom.operators.joins import BROADCAST_BYTES_SETTING, exclude, expand, lookup, merge_by_key, narrowed
 from churnloom.operators.latest import attach_latest_rows, greatest_row
 from churnloom.operators.row_identity import ROW_ID, with_donor, with_row_ids
-from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, fits_one_task
 from churnloom.storage.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, settings
 
@@ -41,7 +41,15 @@ def largest_share(rows) -> float:
 
 
 def test_only_the_hot_key_is_found(facts):
-    assert HotKeys.find(facts, "key").slices == {0: 16 * 8}
+    slices = HotKeys.find(facts, "key").slices
+    assert list(slices) == [0] and 3000 / slices[0] < 9000 / 16 / 4
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(200_000, numPartitions=1).selectExpr("'same' AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 20_000}):
+        assert list(HotKeys.find(rows, "key").slices) == ["same"] and not fits_one_task(rows)
 
 
 def test_expand_spreads_a_hot_key_without_padding_its_empty_slices(subjects, facts):
@@ -57,6 +65,13 @@ def test_lookup_spreads_a_hot_key_when_the_details_are_too_large_to_broadcast(su
     assert largest_share(joined) < FAIR_SHARE
 
 
+def test_lookup_spreads_rows_without_a_key(subjects, facts):
+    keyless = facts.withColumn("key", F.nullif("key", F.lit(0)))
+    joined = lookup(keyless, subjects, "key")
+    assert_same_rows(joined, keyless.join(subjects, "key", "left"))
+    assert largest_share(joined) < FAIR_SHARE
+
+
 def test_lookup_shuffles_nothing_when_the_details_measure_small(spark, subjects, facts):
     with settings(spark, {BROADCAST_BYTES_SETTING: 1_000_000}):
         assert "Exchange hashpartitioning" not in physical_plan(lookup(facts, subjects, "key"))
@@ -93,9 +108,10 @@ def test_latest_rows_keep_all_ties_and_spread_them(subjects, facts, hot_day):
         for day in days.get(key, [None])
         if day == latest.get(key)
     ]
-    attached = attach_latest_rows(subjects, facts, "key", "day")
-    assert_same_rows(attached, wanted)
-    assert largest_share(attached) < FAIR_SHARE
+    for sizes in (None, facts.groupBy("key").agg(F.max("day").alias("day"), F.count("*").alias("rows"))):
+        attached = attach_latest_rows(subjects, facts, "key", "day", sizes)
+        assert_same_rows(attached, wanted)
+        assert largest_share(attached) < FAIR_SHARE
 
 
 def test_greatest_row_never_mixes_rows_and_ranks_null_lowest(spark):
