@@ -4,10 +4,11 @@ A fit minimizes the mean log loss plus the penalty times the sum of each coeffic
 predictor's population standard deviations over the fitted rows. The intercept is not penalized.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from churnloom.models.newton import NO_FOLD, Design, Fits, fit_together
 from churnloom.operators.matrix_sums import RowBlocks, row_blocks
 from churnloom.operators.profiling import per_name
 from churnloom.schemas import KEY, LABEL
+from churnloom.storage import files
 from churnloom.storage.workspace import small_table
 
 PATH_STEPS = 100
@@ -60,6 +62,13 @@ class LassoModel:
         log_odds = sum((F.col(name) * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_text(spark, path, json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LassoModel":
+        return cls(**json.loads(files.read_text(spark, path)))
+
 
 @dataclass(frozen=True)
 class CrossValidation:

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict
 from datetime import date
 from functools import cached_property, reduce
 
@@ -17,7 +16,7 @@ from churnloom.operators.audit import require_unique_keys
 from churnloom.operators.scaling import Normalizer
 from churnloom.schemas import KEY, LABEL, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
-from churnloom.sources.tables import locate
+from churnloom.sources.tables import locate, read_table
 from churnloom.storage import files
 from churnloom.storage.workspace import job_folder, store
 
@@ -69,7 +68,7 @@ class _Run:
         keyed = {
             TRAINING_COHORT.name: self.training,
             SCORING_COHORT.name: self.scoring,
-            MEMBERS.name: self.raw_history.members,
+            MEMBERS.name: read_table(spark, input_dir, MEMBERS),
         }
         self.inputs, _ = side_by_side(
             spark, [lambda: _fingerprint(spark, input_dir), lambda: require_unique_keys(keyed, KEY)]
@@ -102,11 +101,11 @@ class _Run:
 
     def lasso_cv_curve(self) -> DataFrame:
         found = cross_validate(training_rows(self.rows("normalize_train")))
-        files.write_text(self.spark, f"{self.folder}/lasso_cv_curve/best_fit.json", json.dumps(asdict(found.best)))
+        found.best.save(self.spark, f"{self.folder}/lasso_cv_curve/best_fit.json")
         return found.curve(self.spark)
 
     def score_cohort(self) -> DataFrame:
-        model = LassoModel(**json.loads(files.read_text(self.spark, f"{self.folder}/lasso_cv_curve/best_fit.json")))
+        model = LassoModel.load(self.spark, f"{self.folder}/lasso_cv_curve/best_fit.json")
         scores = model.probability().alias(LABEL), F.lit(model.penalty).alias("penalty")
         return self.rows("normalize_score_as_trained").select(KEY, *scores)
 

@@ -5,7 +5,7 @@ import pytest
 
 from churnloom.plans.scoring import score_cohort
 from churnloom.plans.staged_run import churn_run
-from churnloom.schemas import MEMBERS, USER_LOGS
+from churnloom.schemas import MEMBERS, PAYMENTS, USER_LOGS
 from tests.helpers import Stop, assert_same_rows, expected, write_rows
 
 
@@ -57,8 +57,12 @@ def test_new_input_files_make_stored_stages_stale(spark, worked_example, tmp_pat
     assert first_stage_redone(spark, worked_example, tmp_path) == "train_encoded"
 
 
-def test_nothing_is_written_if_a_key_repeats(spark, worked_example, tmp_path):
-    write_rows(Path(worked_example), MEMBERS, [("a", 31, "male", 7, 20170101)], "again")
+@pytest.mark.parametrize("key, outsiders", [("a", 0), ("z", 25_000)])
+def test_nothing_is_written_if_a_key_repeats_in_a_cohort_or_outside(spark, worked_example, tmp_path, key, outsiders):
+    write_rows(Path(worked_example), MEMBERS, [(key, 31, "male", 7, 20170101)], "again")
+    for table in (MEMBERS, PAYMENTS, USER_LOGS):
+        blanks = [None] * (len(table.columns) - 1)
+        write_rows(Path(worked_example), table, [(f"other{number}", *blanks) for number in range(outsiders)], "others")
     with pytest.raises(ValueError, match="members has 0 null and 1 repeated keys"):
         churn_run(spark, worked_example, str(tmp_path))
     assert not (tmp_path / "churn_run").exists()
