@@ -1,6 +1,7 @@
 """The rows and predictors that the forest learns from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,52 @@ FOREST_PREDICTORS = (
 )
 
 
+@dataclass(frozen=True)
+class Formula:
+    """What a forest predicts, and from what.
+
+    ``predictors`` are numbers, except for those among the ``categories``, which are text or codes with unordered
+    levels. A category needn't be listed as a predictor too.
+    """
+
+    label: str = LABEL
+    predictors: Sequence[str] = FOREST_PREDICTORS
+    categories: Sequence[str] = ("gender",)
+
+    def __post_init__(self) -> None:
+        if not self.terms or {self.label, KEY} & set(self.terms):
+            raise ValueError("A formula needs predictors, and neither the label nor the key can be one")
+
+    @property
+    def terms(self) -> list[str]:
+        return list(dict.fromkeys((*self.predictors, *self.categories)))
+
+    @property
+    def numbers(self) -> list[str]:
+        return [name for name in self.terms if name not in self.categories]
+
+
+USUAL_FORMULA = Formula()
+
+WITH_CHANNEL_AND_METHOD = Formula(
+    predictors=(
+        "bd",
+        "gender",
+        "registered_via",
+        "months_since_reg",
+        "days_since_last_trans",
+        "payment_plan_days",
+        "actual_amount_paid",
+        "payment_method_id",
+        "lcount",
+        "num_985",
+        "num_unq",
+        "total_secs",
+    ),
+    categories=("gender", "registered_via", "payment_method_id"),
+)
+
+
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows whose outcome is known."""
     return rows.where(F.col(LABEL).isin(0, 1))
@@ -34,10 +81,11 @@ def without_nulls(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[field.name for field in rows.schema if field.nullable])
 
 
-def complete_cases(features: DataFrame, predictors: Sequence[str] = FOREST_PREDICTORS) -> DataFrame:
+def complete_cases(features: DataFrame, predictors: Sequence[str] = FOREST_PREDICTORS, label: str = LABEL) -> DataFrame:
     """The rows with a label and every predictor. A blank gender is a level of its own and drops no row."""
-    gender = F.when(F.col("gender") != "", F.col("gender")).otherwise(UNKNOWN)
-    return without_nulls(labelled(features).withColumn("gender", gender).select(KEY, LABEL, *predictors))
+    gender = F.when(F.col("gender") != "", F.col("gender")).otherwise(UNKNOWN).alias("gender")
+    chosen = features.select(KEY, label, *(gender if name == "gender" else name for name in predictors))
+    return without_nulls(labelled(chosen) if label == LABEL else chosen)
 
 
 def design_matrix(cases: DataFrame, label: str = LABEL, predictors: Sequence[str] = FOREST_PREDICTORS) -> DataFrame:

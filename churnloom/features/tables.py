@@ -71,6 +71,11 @@ class History:
         """The features that models use, with exactly one row per subscriber."""
         return with_scoring_features(attach(cohort, KEY, *self.blocks()), as_of)
 
+    def wide_scoring_rows(self, cohort: DataFrame, as_of: date = AS_OF) -> DataFrame:
+        """All features, with exactly one row per subscriber."""
+        rows = attach(cohort, KEY, self.members, self.usage, current_payments(self.payments))
+        return with_payment_features(with_subscriber_features(rows, as_of), as_of)
+
 
 def with_subscriber_features(rows: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Derive the features of a profile and a usage summary, either of which may be all null."""

@@ -5,23 +5,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnloom.features.cases import FOREST_PREDICTORS
+from churnloom.features.cases import Formula
 from churnloom.functions.statistics import squared_error
-from churnloom.models.forest import ChurnForest, identified, task_count
+from churnloom.models.folds import hold_out
+from churnloom.models.forest import ChurnForest, ForestSettings, TooFewCases, stored_nodes, task_count
 from churnloom.operators.row_identity import with_donor
-from churnloom.schemas import LABEL
 from churnloom.storage.workspace import small_table
 
-_UNSHUFFLED = "nothing"
+_RISES = "predictor string, base_mse double, shuffled_mse double, mse_increase double, importance_rank int"
+_UNSHUFFLED = "_nothing"
 
 
-def impurity_importance(spark: SparkSession, forest: ChurnForest) -> DataFrame:
-    """Each predictor's share of the reduction in squared error that a tree's splits achieve, averaged."""
-    shares = dict(zip(FOREST_PREDICTORS, forest.model.featureImportances.toArray().tolist()))
+def impurity_importance(spark: SparkSession, model_dir: str) -> DataFrame:
+    """Each predictor's share of all the reduction in squared error that a saved forest's splits achieve."""
+    formula, nodes = stored_nodes(spark, model_dir)
+    sampled_rows = F.col("impurityStats")[0]
+    splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+    reductions = dict(splits.agg(F.sum(F.col("gain") * sampled_rows)).collect())
+    shares = {name: reductions.get(at, 0.0) / (sum(reductions.values()) or 1) for at, name in enumerate(formula.terms)}
     ranked = ((name, shares[name], rank) for name, rank in _ranks(shares).items())
     return small_table(spark, ranked, "predictor string, importance double, importance_rank int")
 
 
+def held_out_importance(cases: DataFrame, settings: ForestSettings, formula: Formula) -> DataFrame:
+    """The ``permutation_importance`` of a forest of most subscribers on the others; nulls if either are too few."""
+    learned, judged = hold_out(cases)
+    try:
+        return permutation_importance(ChurnForest.fit(learned, settings, formula), judged, settings.seed)
+    except TooFewCases:
+        return small_table(cases.sparkSession, ((name, None, None, None, None) for name in formula.terms), _RISES)
+
+
 def permutation_importance(forest: ChurnForest, unseen: DataFrame, seed: int = 1) -> DataFrame:
     """How much the squared error on stored or cached complete cases rises when each predictor is shuffled.
 
@@ -30,28 +44,27 @@ def permutation_importance(forest: ChurnForest, unseen: DataFrame, seed: int = 1
     """
     row_count = unseen.count()
     if not row_count:
-        raise ValueError("Permutation importance needs at least one held-out row")
-    variants = (_UNSHUFFLED, *FOREST_PREDICTORS)
+        raise TooFewCases("Permutation importance needs at least one held-out row")
+    formula, inputs = forest.encoding.formula, forest.encoding.inputs
+    variants = (_UNSHUFFLED, *inputs)
     tasks = task_count(row_count * len(variants))
-    paired = with_donor(identified(unseen, tasks), FOREST_PREDICTORS, row_count, tasks, seed)
+    paired = with_donor(forest.encoding.identified(unseen, tasks), inputs, row_count, tasks, seed)
     altered = (
         F.struct(
             F.lit(shuffled).alias("shuffled"),
-            *(F.col(f"donor.{name}").alias(name) if name == shuffled else name for name in FOREST_PREDICTORS),
+            *(F.col(f"donor.{name}").alias(name) if name == shuffled else name for name in inputs),
         )
         for shuffled in variants
     )
-    predicted = forest.predict(paired.select(LABEL, F.inline(F.array(*altered))))
-    errors = predicted.select("shuffled", squared_error(F.col(LABEL), F.col("prediction")).alias("error"))
+    predicted = forest.predict_banded(paired.select(formula.label, F.inline(F.array(*altered))))
+    errors = predicted.select("shuffled", squared_error(F.col(formula.label), F.col("prediction")).alias("error"))
     means = (F.avg(F.when(F.col("shuffled") == name, F.col("error"))).alias(name) for name in variants)
-    mse = errors.agg(*means).first()
+    base, *shuffled = errors.agg(*means).first()
 
-    rises = {name: mse[name] - mse[_UNSHUFFLED] for name in FOREST_PREDICTORS}
-    return small_table(
-        unseen.sparkSession,
-        ((name, mse[_UNSHUFFLED], mse[name], rises[name], rank) for name, rank in _ranks(rises).items()),
-        "predictor string, base_mse double, shuffled_mse double, mse_increase double, importance_rank int",
-    )
+    mse = dict(zip(formula.terms, shuffled))
+    rises = {name: mse[name] - base for name in mse}
+    ranked = ((name, base, mse[name], rises[name], rank) for name, rank in _ranks(rises).items())
+    return small_table(unseen.sparkSession, ranked, _RISES)
 
 
 def _ranks(importance: Mapping[str, float]) -> dict[str, int]:

@@ -1,15 +1,17 @@
+import json
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnloom.features.cases import FOREST_PREDICTORS
-from churnloom.models import forest as forest_module
-from churnloom.models.forest import ChurnForest, ForestSettings
+from churnloom.features.cases import FOREST_PREDICTORS, USUAL_FORMULA, WITH_CHANNEL_AND_METHOD, Formula
+from churnloom.models.folds import hold_out
+from churnloom.models.forest import ChurnForest, ForestSettings, inspect_cases
 from churnloom.models.importance import impurity_importance, permutation_importance
 from churnloom.models.out_of_bag import BaggedForest, binned, out_of_bag_curve
 from churnloom.plans import evaluation, feature_tables, forest_jobs, lasso_jobs
+from churnloom.storage import files
 from churnloom.storage.workspace import cached, small_table
 from tests import brute_force_lasso as brute
 from tests.helpers import assert_same_rows, expected, read_csv_records
@@ -33,10 +35,11 @@ def predictions(forest, rows) -> dict:
     return dict(forest.predict(rows).select("msno", "prediction").collect())
 
 
-def test_both_importances_find_a_planted_signal_and_ignore_a_constant(spark):
+def test_both_importances_find_a_planted_signal_and_ignore_a_constant(spark, tmp_path):
     learned, unseen = (made_up_cases(spark, "ab", lambda case: case["lcount"] < 30, seed=seed) for seed in (0, 1))
     forest = ChurnForest.fit(learned, FEW_TREES)
-    by_splits = {row.predictor: row for row in impurity_importance(spark, forest).collect()}
+    forest.save(spark, str(tmp_path))
+    by_splits = {row.predictor: row for row in impurity_importance(spark, str(tmp_path)).collect()}
     by_shuffling = {row.predictor: row for row in permutation_importance(forest, unseen).collect()}
     assert by_splits["lcount"].importance_rank == by_shuffling["lcount"].importance_rank == 1
     assert by_splits["bd"].importance == by_shuffling["bd"].mse_increase == 0
@@ -45,6 +48,17 @@ def test_both_importances_find_a_planted_signal_and_ignore_a_constant(spark):
     assert by_shuffling["bd"].base_mse == pytest.approx(np.mean(errors))
 
 
+def test_importance_is_a_share_of_the_reduction_pooled_over_all_trees(spark, tmp_path):
+    # Made-up trees. The first takes 100 * 0.1 off through a and 50 * 0.04 through b, the second 100 * 0.04 through b.
+    nodes = [(0, 1, 0, 100.0, 0.1), (0, 2, 1, 50.0, 0.04), (0, -1, -1, 50.0, -1.0), (1, 1, 1, 100.0, 0.04)]
+    layout = "struct<leftChild int, split struct<featureIndex int>, impurityStats array<double>, gain double>"
+    stored = [(tree, (child, (feature,), [rows], gain)) for tree, child, feature, rows, gain in nodes]
+    small_table(spark, stored, f"treeID int, nodeData {layout}").write.parquet(f"{tmp_path}/v/trees/data")
+    description = {"version": "v", "formula": {"predictors": ["a", "b", "c"], "categories": []}, "bands": {}}
+    files.write_text(spark, f"{tmp_path}/forest.json", json.dumps(description))
+    assert_same_rows(impurity_importance(spark, str(tmp_path)), [("a", 10 / 16, 1), ("b", 6 / 16, 2), ("c", 0.0, 3)])
+
+
 def test_gender_has_no_order_and_an_unseen_one_counts_as_unknown(spark):
     cases = made_up_cases(spark, ["a", "b", "c", "unknown"], lambda case: case["gender"] in ("b", "unknown"))
     stump = ChurnForest.fit(cases, ForestSettings(trees=2, max_depth=1, predictors_per_split=10))
@@ -54,12 +68,53 @@ def test_gender_has_no_order_and_an_unseen_one_counts_as_unknown(spark):
 
 
 @pytest.mark.parametrize("genders, rows", [(["unknown"], 20), (list("abcdefgh"), 3), (list("abcdefgh"), 80)])
-def test_any_number_of_gender_levels_can_be_learned_from(spark, monkeypatch, genders, rows):
-    monkeypatch.setattr(forest_module, "MAX_GENDER_LEVELS", 5)
+def test_any_number_of_gender_levels_can_be_learned_from(spark, genders, rows):
     cases = made_up_cases(spark, genders, lambda case: case["lcount"] < 50, rows)
     assert all(0 <= value <= 1 for value in predictions(ChurnForest.fit(cases, FEW_TREES), cases).values())
 
 
+def test_a_signal_in_the_rarest_of_hundreds_of_levels_is_recovered(spark):
+    genders = [*(f"common{number}" for number in range(250) for _ in range(6)), *(f"rare{n}" for n in range(6))]
+    leaving = ("rare0", "rare2", "rare4")
+    cases = made_up_cases(spark, genders, lambda case: case["gender"] in leaving, rows=6 * len(genders))
+    forest = ChurnForest.fit(cases, replace(FEW_TREES, predictors_per_split=10))
+    by_level = dict(forest.predict(cases).groupBy("gender").avg("prediction").collect())
+    assert forest.encoding.levels.table.count() == 256
+    assert by_level == pytest.approx({gender: int(gender in leaving) for gender in genders}, abs=0.01)
+
+
+@pytest.mark.parametrize("categories", [(), ("lcount",)])
+def test_a_formula_may_predict_any_number_from_numbers_or_codes_alone(spark, categories):
+    cases = made_up_cases(spark, "a", bool).withColumn("spend", F.expr("if(lcount < 50, -20d, 80d)"))
+    forest = ChurnForest.fit(cases, FEW_TREES, Formula("spend", ["lcount"], categories))
+    assert np.mean([abs(row.prediction - row.spend) for row in forest.predict(cases).collect()]) < 3
+
+
+def test_channel_and_payment_method_join_as_categories(spark, small, tmp_path):
+    formula, folder = WITH_CHANNEL_AND_METHOD, tmp_path / "forest_formula_fit"
+    fitted = forest_jobs.forest_formula_fit(spark, small, str(tmp_path), settings=FEW_TREES).toPandas()
+    wide = expected(small, "train_forest").to_pandas().dropna(subset=["is_churn", *set(formula.terms) - {"gender"}])
+    assert list(fitted) == ["msno", "is_churn", *formula.terms, "prediction"]
+    assert sorted(fitted.msno) == sorted(wide.msno) and FEW_TREES.tried(formula) == 4
+    assert ((fitted.prediction - fitted.is_churn) ** 2).mean() < 0.9 * fitted.is_churn.var(ddof=0)
+    assert {one["column_name"] for one in read_csv_records(folder / "levels.csv")} == set(formula.categories)
+    for report in ("impurity_importance.csv", "permutation_importance.csv"):
+        assert {one["predictor"] for one in read_csv_records(folder / report)} == set(formula.terms)
+
+    scored = forest_jobs.forest_score_cohort(spark, small, model_dir=str(folder / "model")).toPandas()
+    untied = expected(small, "train_forest").to_pandas().msno.drop_duplicates(keep=False)
+    in_both = fitted[fitted.msno.isin(untied)].merge(scored, on="msno")
+    assert len(in_both) > 500 and (in_both.prediction_x == in_both.prediction_y).all()
+
+
+def test_a_fit_is_returned_even_if_nobody_can_be_held_out(spark, tmp_path):
+    learned, _ = hold_out(made_up_cases(spark, "ab", lambda case: case["lcount"] < 50, rows=40))
+    learned.withColumn("registered_via", F.lit(7)).write.parquet(f"{tmp_path}/wide")
+    assert forest_jobs.forest_fit_stored(spark, f"{tmp_path}/wide", str(tmp_path), FEW_TREES).count() == learned.count()
+    report = read_csv_records(tmp_path / "forest_fit_stored" / "permutation_importance.csv")
+    assert [one["mse_increase"] for one in report] == [""] * 10
+
+
 def test_the_forest_is_the_same_under_another_layout_and_after_storing(spark, tmp_path):
     cases = made_up_cases(spark, "ab", lambda case: case["total_secs"] * case["lcount"] < 10)
     with_copies = cases.union(cases.limit(100))
@@ -152,9 +207,11 @@ def bagged(spark):
     def churns(case):
         return (case["gender"] in "ac") * 40 + case["lcount"] > 90 * case["total_secs"]
 
-    with cached(binned(made_up_cases(spark, "abcd", churns), split_points=64)) as rows:
-        forest = BaggedForest.grow(rows, ForestSettings(trees=6, max_depth=3, predictors_per_split=10))
-        seen = forest.per_task(rows, listed, "tree bigint, draws bigint, leaf bigint, label double, bins array<byte>")
+    cases = made_up_cases(spark, "abcd", churns)
+    encoding, row_count = inspect_cases(cases, USUAL_FORMULA, split_points=100)
+    with cached(binned(cases, encoding, row_count, split_points=100)) as rows:
+        forest = BaggedForest.grow(rows, encoding, ForestSettings(6, predictors_per_split=10, split_points=100), 3)
+        seen = forest.per_task(rows, listed, "tree bigint, draws bigint, leaf bigint, label double, bins array<short>")
         return forest, forest.error_curve(rows).collect(), seen.toArrow().to_pandas()
 
 
@@ -171,24 +228,28 @@ def test_each_split_is_the_best_that_trying_them_all_finds(bagged):
         return sum(len(side) * side.var() for side in sides) if min(map(len, sides)) >= 5 else np.inf
 
     forest, _, seen = bagged
-    for tree, rows in seen.loc[seen.index.repeat(seen.draws)].groupby("tree"):
-        for node in {leaf >> up for leaf in rows.leaf for up in range(4)} - {0}:
-            inside = rows[[node in (leaf >> up for up in range(4)) for leaf in rows.leaf]]
-            labels, bins = inside.label.to_numpy(), np.stack(inside.bins)
-            assert forest.mean[tree, node] == pytest.approx(labels.mean())
-            if node < 8:
-                by_number = [bins[:, at] <= cut for at in range(10) if at != 1 for cut in range(64)]
-                by_gender = [(levels >> bins[:, 1]) % 2 == 1 for levels in range(32)]
-                unsplit = len(labels) * labels.var()
-                least = min(unsplit, *(error_after(labels, split) for split in by_number + by_gender))
-                chosen = (forest.left_bins[tree, node] >> bins[:, forest.predictor[tree, node]]) % 2 == 1
-                assert (error_after(labels, chosen) if chosen.any() else unsplit) == pytest.approx(least)
+    pending = [(root, 0, rows) for root, rows in seen.loc[seen.index.repeat(seen.draws)].groupby("tree")]
+    while pending:
+        node, depth, inside = pending.pop()
+        labels, bins, right = inside.label.to_numpy(), np.stack(inside.bins), forest.right_child[node]
+        chosen = np.unpackbits(forest.left_bins[node], bitorder="little")[bins[:, forest.predictor[node]]] == 1
+        assert forest.mean[node] == pytest.approx(labels.mean())
+        if depth < 3:
+            by_number = [bins[:, at] <= cut for at in range(10) if at != 1 for cut in range(100)]
+            by_gender = [(levels >> bins[:, 1]) % 2 == 1 for levels in range(32)]
+            unsplit = len(labels) * labels.var()
+            least = min(unsplit, *(error_after(labels, split) for split in by_number + by_gender))
+            assert (error_after(labels, chosen) if right else unsplit) == pytest.approx(least)
+        if right:
+            pending += [(right, depth + 1, inside[~chosen]), (right + 1, depth + 1, inside[chosen])]
+        else:
+            assert (inside.leaf == node).all()
 
 
 def test_the_error_curve_agrees_with_averaging_the_votes_anew_for_each_size(bagged):
     forest, curve, seen = bagged
     trees = [rows for _, rows in seen.groupby("tree")]
-    outputs = np.array([forest.mean[rows.tree, rows.leaf] for rows in trees])
+    outputs = np.array([forest.mean[rows.leaf] for rows in trees])
     labels, left_out = trees[0].label.to_numpy(), np.array([rows.draws == 0 for rows in trees])
     wanted = []
     for size in range(1, 7):
@@ -206,6 +267,17 @@ def test_out_of_bag_error_is_not_fooled_by_trees_that_learn_noise(spark):
     assert all(point.explained_variance < 0 for point in curve)
 
 
+def test_out_of_bag_error_is_what_the_scoring_forest_gets_on_unseen_rows(spark):
+    def churns(case):
+        return (case["gender"] in "ac") * 30 + case["lcount"] > 150 * case["total_secs"]
+
+    learned, unseen = (made_up_cases(spark, "abcd", churns, rows=6000, seed=seed) for seed in (0, 1))
+    settings = ForestSettings(trees=80, max_depth=4, predictors_per_split=6)
+    predicted = ChurnForest.fit(learned, settings).predict(unseen)
+    held_out_error = predicted.agg(F.avg((predicted.prediction - predicted.is_churn) ** 2)).first()[0]
+    assert out_of_bag_curve(learned, settings).collect()[-1].oob_mse == pytest.approx(held_out_error, rel=0.1)
+
+
 def test_out_of_bag_error_falls_as_trees_are_added(spark, small):
     curve = forest_jobs.forest_oob_curve(spark, small).collect()
     assert [point.trees for point in curve] == list(range(1, 201))
