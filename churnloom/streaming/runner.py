@@ -1,6 +1,6 @@
 """Reading input tables as streams, and running streaming queries with saved progress."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -13,7 +13,7 @@ from churnloom.sources.csv_files import without_nan
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import conform, is_csv, locate
 from churnloom.storage import files
-from churnloom.storage.workspace import small_table, store
+from churnloom.storage.workspace import cached, small_table, store
 
 # State per subscriber or record outgrows an executor's heap. These apply unless the session chooses otherwise.
 STATE_ON_DISK = {
@@ -64,14 +64,20 @@ def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -
     return without_nan(conform(pace.reader(spark).schema(schema).parquet(watched(spark, path)), table))
 
 
-def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
-    """A sink for the aggregates that each batch changes.
+def upsert_into(
+    table: KeyedTable, aggregates: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """A sink for the aggregates that each batch changes, or for those that ``choose`` picks from a cached copy.
 
     They hold totals and not increments, so a batch that is repeated after a stop does no harm.
     """
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed)
+        if choose:
+            with cached(changed):
+                table.upsert(choose(changed))
+        else:
+            table.upsert(changed)
         table.expire_own_versions()
 
     return aggregates.writeStream.outputMode("update").foreachBatch(upsert)

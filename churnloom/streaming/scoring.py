@@ -1,5 +1,7 @@
 """Scoring subscribers as they arrive."""
 
+import json
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from churnloom.features.tables import TRAIN_ENCODED, History, with_scoring_features
 from churnloom.functions.dates import AS_OF
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
-from churnloom.operators.joins import attach, merge_by_key, narrowed
+from churnloom.operators.joins import attach, merge_by_key
 from churnloom.schemas import KEY, MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
 from churnloom.session import side_by_side
+from churnloom.sources.hashed_table import HashedTable
 from churnloom.sources.tables import read_tables
 from churnloom.storage import files
-from churnloom.storage.workspace import job_folder, materialize, store
+from churnloom.storage.workspace import job_folder, materialize
 from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch
 
 
@@ -26,18 +29,23 @@ def stream_score_cohort(
 ) -> DataFrame:
     """Append a churn probability to ``scores`` for each subscriber who joins the scoring cohort.
 
-    The first run stores ``model.json`` and the ``features`` of every known subscriber. Batches and later runs
-    only read those, so they never touch the raw history and, given the same ``as_of``, all score alike. A small batch
-    picks its subscribers out of the features as they are scanned, without shuffling them.
+    The first run stores ``model.json`` and the features of every known subscriber. Batches and later runs only read
+    those, so they never touch the raw history and all score alike; a run with another ``as_of`` or ``penalty`` is
+    refused. A batch reads only those parts of the features that hold its subscribers.
     """
     folder = job_folder(spark, output_dir, "stream_score_cohort")
-    if not files.exists(spark, f"{folder}/model.json"):
-        _prepare(spark, input_dir, folder, as_of, penalty)
-    scorer = ChurnScorer.load(spark, f"{folder}/model.json")
-    everyone = spark.read.parquet(f"{folder}/features")
+    asked = {"as_of": str(as_of), "penalty": penalty}
+    if not files.exists(spark, f"{folder}/prepared.json"):
+        prepared = {"asked": asked, "features": asdict(_prepare(spark, input_dir, folder, as_of, penalty))}
+        files.write_text(spark, f"{folder}/prepared.json", json.dumps(prepared))
+    prepared = json.loads(files.read_text(spark, f"{folder}/prepared.json"))
+    if prepared["asked"] != asked:
+        raise ValueError(f"{folder} was prepared with {prepared['asked']}; use another output folder for {asked}")
+    scorer, stored = ChurnScorer.load(spark, f"{folder}/model.json"), HashedTable(**prepared["features"])
+    everyone = stored.open(spark)
 
     def score(arrived: DataFrame, batch: int) -> None:
-        features = with_scoring_features(attach(arrived, KEY, *narrowed([everyone], [arrived], KEY)), as_of)
+        features = with_scoring_features(attach(arrived, KEY, stored.candidates(everyone, arrived)), as_of)
         store_batch(scorer.score(features, KEY), f"{folder}/scores", batch)
 
     arrivals = read_stream(spark, input_dir, SCORING_COHORT, pace).select(KEY)
@@ -45,16 +53,16 @@ def stream_score_cohort(
     return read_batches(spark, f"{folder}/scores", f"{KEY} string, probability double")
 
 
-def _prepare(spark: SparkSession, input_dir: str, folder: str, as_of: date, penalty: float) -> None:
-    """The model is saved last, so that it vouches for the features."""
+def _prepare(spark: SparkSession, input_dir: str, folder: str, as_of: date, penalty: float) -> HashedTable:
     training, *known = read_tables(spark, input_dir, TRAINING_COHORT, MEMBERS, PAYMENTS, USER_LOGS)
     history = History.of(*known).with_stored_usage(TRAIN_ENCODED.columns)
     everyone = merge_by_key(KEY, *history.blocks())
-    scorer, _ = side_by_side(
+    scorer, features = side_by_side(
         spark,
         [
             lambda: ChurnScorer.fit(materialize(TRAIN_ENCODED.build(history, training, as_of)), penalty),
-            lambda: store(everyone, f"{folder}/features"),
+            lambda: HashedTable.write(everyone, files.PrivateFolder(spark, folder, "features").path, KEY),
         ],
     )
     scorer.save(spark, f"{folder}/model.json")
+    return features

@@ -9,9 +9,11 @@ from churnloom.functions.dates import is_valid_date
 from churnloom.functions.statistics import estimated_distinct
 from churnloom.operators.profiling import MAX_SKETCH_TASKS
 from churnloom.schemas import KEY, LATE_LOGS, SCORING_COHORT, USER_LOGS
+from churnloom.sources.hashed_table import HashedTable
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import read_table
-from churnloom.storage.workspace import job_folder
+from churnloom.storage.files import PrivateFolder
+from churnloom.storage.workspace import job_folder, shared_folder
 from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream, run_streams, store_batch, upsert_into
 
 # There are few days however large the logs are, and every partition of state costs time in every batch.
@@ -23,14 +25,20 @@ def stream_log_summary(
 ) -> DataFrame:
     """Keep the scoring cohort's usage aggregates current in ``table`` as log rows arrive.
 
-    Rows are aggregated before they meet the cohort, so a very busy account never skews the join.
+    Rows are aggregated before they meet the cohort, so a very busy account never skews the join. The cohort is laid
+    out by key once per run, so that a batch reads only those parts of it that can hold its subscribers.
     """
-    cohort = read_table(spark, input_dir, SCORING_COHORT).select(KEY)
-    summaries = USING.summarize(read_stream(spark, input_dir, USER_LOGS, pace))
-    rows = summaries.join(cohort, KEY, "left_semi").select(*USING.summary_columns())
+    rows = USING.summarize(read_stream(spark, input_dir, USER_LOGS, pace)).select(*USING.summary_columns())
     folder = job_folder(spark, output_dir, "stream_log_summary")
     table = KeyedTable.for_rows(rows, f"{folder}/table")
-    run_streams(spark, folder, pace, {"table": upsert_into(table, rows)})
+    with PrivateFolder(spark, shared_folder(spark), "cohort") as scratch:
+        cohort = HashedTable.write(read_table(spark, input_dir, SCORING_COHORT).select(KEY), scratch, KEY)
+        everyone = cohort.open(spark)
+
+        def in_cohort(changed: DataFrame) -> DataFrame:
+            return changed.join(cohort.candidates(everyone, changed), KEY, "left_semi")
+
+        run_streams(spark, folder, pace, {"table": upsert_into(table, rows, in_cohort)})
     return table.read()
 
 

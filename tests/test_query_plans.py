@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnloom.features.tables import FEATURE_TABLES, SCORE_MINIMAL
 from churnloom.plans import audits, column_rules, extracts, normalization, profiles
 from churnloom.sources.deliveries import PAYMENT_FEED
+from churnloom.sources.hashed_table import HashedTable
 from tests.helpers import physical_plan, settings
 
 
@@ -56,3 +58,11 @@ def test_coverage_reads_only_keys_and_each_table_once(spark, tiny):
 def test_a_delivered_line_is_split_once_however_many_checks_it_gets(spark, tiny):
     plan = physical_plan(PAYMENT_FEED.accepted(PAYMENT_FEED.parse(PAYMENT_FEED.read(spark, tiny))))
     assert plan.count("regexp_extract_all") == len(["header", "line"])
+
+
+def test_a_small_batch_reads_only_its_own_parts_of_a_static_table(spark, tmp_path):
+    table = HashedTable.write(spark.range(1000).selectExpr("id", "2 * id AS value"), str(tmp_path / "table"), "id")
+    found = table.candidates(table.open(spark), spark.range(7, 8))
+    assert re.search(r"PartitionFilters: \[[^\]]*key_part", physical_plan(found))
+    assert (7, 14) in found.collect()
+    assert found.select(F.input_file_name()).distinct().count() == 1 < table.parts

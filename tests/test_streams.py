@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +90,9 @@ def test_streamed_subscribers_get_their_batch_scores(spark, awkward, tmp_path):
     arrivals = thirds(read_rows(awkward, SCORING_COHORT))
     scores = run_with_a_stop(spark, stream_score_cohort, SCORING_COHORT, arrivals, tmp_path)
     assert_same_rows(scores, lasso_refit_score(spark, awkward))
+    for changed in ({"penalty": 0.05}, {"as_of": date(2017, 4, 30)}):
+        with pytest.raises(ValueError, match="was prepared with"):
+            stream_score_cohort(spark, str(tmp_path / "input"), str(tmp_path), **changed)
 
 
 def test_a_stream_reads_a_table_that_is_partitioned_by_day(spark, awkward, tmp_path):
