@@ -17,6 +17,7 @@ from churnloom.plans import (
     audits,
     column_rules,
     csv_jobs,
+    csv_run,
     evaluation,
     extracts,
     feature_tables,
@@ -40,6 +41,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     staged_run,
+    csv_run,
     scoring,
     feature_tables,
     side_tables,
@@ -129,7 +131,7 @@ def _add_argument(command, name: str, annotation, default) -> None:
     if annotation is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, **common)
     else:
-        count = "+" if typing.get_origin(annotation) is Sequence else None
+        count = "*" if typing.get_origin(annotation) is Sequence else None
         command.add_argument(option, type=_reader(typing.get_args(annotation) or (annotation,)), nargs=count, **common)
 
 

@@ -10,8 +10,9 @@ from churnloom.functions.barrier import evaluated_once
 from churnloom.functions.cleaning import clamp
 from churnloom.functions.statistics import log_loss, squared_error
 from churnloom.operators.profiling import per_name
-from churnloom.operators.ranking import quantile_summary
+from churnloom.operators.ranking import quantile_summary, with_running_sums
 from churnloom.schemas import KEY, LABEL
+from churnloom.storage.workspace import materialize
 
 BANDS = 10
 
@@ -48,6 +49,32 @@ def calibration(scored: DataFrame, bands: int = BANDS) -> DataFrame:
     return every_band.join(observed, "band", "left").fillna(0, ["row_count", "churned"])
 
 
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """What flagging all rows from each distinct ``probability`` up would catch, and the exact area under that curve.
+
+    Equal probabilities are counted together before anything is sorted, and the sums run in sorted ranges.
+    """
+    label = F.col(LABEL)
+    counts = F.count_if(label == 1).alias("churned"), F.count_if(label == 0).alias("stayed")
+    steps = scored.groupBy(F.col("probability").alias("threshold")).agg(*counts)
+    steps = steps.withColumns({"curve": F.lit(0), "steps": F.lit(1)})
+    summed = materialize(with_running_sums(steps, "curve", [F.desc("threshold")], ["steps", "churned", "stayed"]))
+
+    caught, alarmed = (F.col(f"{name}_before") + F.col(name) for name in ("churned", "stayed"))
+    height = F.try_divide(caught - F.col("churned") / 2, "churned_total")
+    area = summed.agg(F.sum(height * F.try_divide("stayed", "stayed_total"))).first()[0]
+    return summed.select(
+        (F.col("steps_before") + 1).alias("threshold_rank"),
+        "threshold",
+        caught.alias("true_positives"),
+        alarmed.alias("false_positives"),
+        (caught / (caught + alarmed)).alias("precision"),
+        F.try_divide(caught, "churned_total").alias("recall"),
+        F.try_divide(alarmed, "stayed_total").alias("false_positive_rate"),
+        F.lit(area).cast("double").alias("auc"),
+    )
+
+
 def segment_churn(subscribers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The labelled subscribers and churners per combination of ``columns``, and their churn ``probability``."""
     return (

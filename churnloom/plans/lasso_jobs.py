@@ -9,21 +9,21 @@ from churnloom.features.cases import labelled
 from churnloom.features.normalized import fit_normalizer, model_inputs
 from churnloom.features.tables import TRAIN_ENCODED, read_features
 from churnloom.functions.dates import AS_OF
-from churnloom.models.evaluation import calibration, errors, probability_summary
+from churnloom.models.evaluation import calibration, errors, probability_summary, threshold_curve
 from churnloom.models.folds import FOLD_SEED, FOLDS, fold_number
 from churnloom.models.lasso import PATH_STEPS, LassoModel, cross_validate, fit_path, screen_predictors, training_rows
 from churnloom.schemas import KEY, LABEL, TRAINING_COHORT
 from churnloom.session import side_by_side
-from churnloom.sources.csv_files import write_csv_file
+from churnloom.sources.csv_files import write_csv_report
 from churnloom.sources.tables import read_table
-from churnloom.storage.workspace import job_folder, small_table, store
+from churnloom.storage.workspace import job_folder, materialize, small_table, store
 
 
 def lasso_cv(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Cross-validate the lasso, and report its penalties, in-sample log loss and a summary of its predictions.
 
-    Writes ``curve.csv``, ``coefficients.csv`` at the one-standard-error penalty, and the Parquet table
-    ``probabilities`` at the best penalty.
+    Writes ``curve.csv``, ``coefficients.csv`` at the one-standard-error penalty, and at the best penalty
+    ``best_fit.json`` and the Parquet table ``probabilities``.
     """
     return _train(_training_rows(spark, input_dir, as_of), job_folder(spark, output_dir, "lasso_cv"))
 
@@ -32,7 +32,7 @@ def lasso_cv_stored(
     spark: SparkSession, table_path: str, output_dir: str | None = None, folds: int = FOLDS, steps: int = PATH_STEPS
 ) -> DataFrame:
     """Do what ``lasso_cv`` does on a stored normalized table, all of whose other numeric columns predict."""
-    rows = training_rows(read_features(spark, table_path))
+    rows = materialize(training_rows(read_features(spark, table_path)))
     return _train(rows, job_folder(spark, output_dir, "lasso_cv_stored"), folds, steps)
 
 
@@ -49,7 +49,7 @@ def lasso_path(spark: SparkSession, input_dir: str, output_dir: str | None = Non
         ((step, model.penalty, *term) for step, model in path.items() for term in model.terms.items()),
         "step int, penalty double, term string, coefficient double",
     )
-    write_csv_file(terms, f"{job_folder(spark, output_dir, 'lasso_path')}/coefficients.csv")
+    write_csv_report(terms, f"{job_folder(spark, output_dir, 'lasso_path')}/coefficients.csv")
     return small_table(
         spark,
         ((step, model.penalty, model.objective, model.deviance, model.nonzero) for step, model in path.items()),
@@ -96,6 +96,13 @@ def score_calibration(spark: SparkSession, input_dir: str, as_of: date = AS_OF)
     return calibration(lasso_predict(spark, input_dir, as_of))
 
 
+def score_threshold_curve(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """At every cut-off of the lasso's probability, the churners it catches and the stayers it flags, and the AUC."""
+    rows = _training_rows(spark, input_dir, as_of)
+    model = cross_validate(rows).best
+    return threshold_curve(_probabilities(rows, model)).withColumn("penalty", F.lit(model.penalty))
+
+
 def _training_rows(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
     features = TRAIN_ENCODED.stored(spark, input_dir, as_of)
     return training_rows(model_inputs(features, fit_normalizer(features)))
@@ -120,8 +127,9 @@ def _train(rows: DataFrame, folder: str, folds: int = FOLDS, steps: int = PATH_S
         [
             lambda: probability_summary(scored, "penalty"),
             lambda: errors(scored, F.col("probability")).first().log_loss,
-            lambda: write_csv_file(found.curve(spark), f"{folder}/curve.csv"),
-            lambda: write_csv_file(_coefficients(spark, found.sparse), f"{folder}/coefficients.csv"),
+            lambda: write_csv_report(found.curve(spark), f"{folder}/curve.csv"),
+            lambda: write_csv_report(_coefficients(spark, found.sparse), f"{folder}/coefficients.csv"),
+            lambda: found.best.save(spark, f"{folder}/best_fit.json"),
         ],
     )
     return summary.select(

@@ -1,39 +1,52 @@
 """Jobs that go from the raw tables to a churn probability for every subscriber of the scoring cohort."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnloom.features.normalized import model_inputs
 from churnloom.features.profile import channel_name
 from churnloom.features.tables import TRAIN_ENCODED, read_history, training_and_scoring
 from churnloom.functions.dates import AS_OF
+from churnloom.models.lasso import training_rows
+from churnloom.models.reasons import reasons
 from churnloom.models.scorer import KNOWN_PENALTY, ChurnScorer
 from churnloom.operators.ranking import top_per_group
 from churnloom.schemas import KEY, LABEL, SCORING_COHORT
-from churnloom.sources.csv_files import write_csv_file
+from churnloom.sources.csv_files import csv_writer
 from churnloom.storage.workspace import job_folder, store
 
 
-def score_cohort(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def score_cohort(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, single_file: bool = True
+) -> DataFrame:
     """Train the lasso at its best cross-validated penalty and score the cohort.
 
-    Writes ``scores.csv``, the same as the Parquet table ``scores``, and ``model.json``.
+    Writes ``scores.csv`` as a single file or as shards, the same as the Parquet table ``scores``, and ``model.json``.
     """
+    folder = job_folder(spark, output_dir, "score_cohort")
+    export = csv_writer(spark, f"{folder}/scores.csv", single_file)
     training, scoring = training_and_scoring(spark, input_dir, TRAIN_ENCODED.columns, as_of)
     scorer = ChurnScorer.fit(training)
-    folder = job_folder(spark, output_dir, "score_cohort")
     scorer.save(spark, f"{folder}/model.json")
-    return _write_scores(scorer, scoring, folder)
+    return _write_scores(scorer, scoring, folder, export)
 
 
 def score_with_model(
-    spark: SparkSession, input_dir: str, model_path: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    model_path: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    single_file: bool = True,
 ) -> DataFrame:
     """Score the cohort with a ``model.json`` from an earlier job, and write the scores as ``score_cohort`` does."""
     history, cohort = read_history(spark, input_dir, SCORING_COHORT)
     folder = job_folder(spark, output_dir, "score_with_model")
-    return _write_scores(ChurnScorer.load(spark, model_path), history.scoring_rows(cohort, as_of), folder)
+    export = csv_writer(spark, f"{folder}/scores.csv", single_file)
+    return _write_scores(ChurnScorer.load(spark, model_path), history.scoring_rows(cohort, as_of), folder, export)
 
 
 def lasso_refit_score(
@@ -62,7 +75,17 @@ def top_churn_risk(
     return ranked.dropna(subset="probability").select("channel", "risk_rank", KEY, "probability")
 
 
-def _write_scores(scorer: ChurnScorer, features: DataFrame, folder: str) -> DataFrame:
+def score_reasons(
+    spark: SparkSession, input_dir: str, as_of: date = AS_OF, penalty: float = KNOWN_PENALTY
+) -> DataFrame:
+    """Explain every subscriber's risk: how far each feature raises or lowers it, with the strongest push first."""
+    training, scoring = training_and_scoring(spark, input_dir, TRAIN_ENCODED.columns, as_of)
+    scorer = ChurnScorer.fit(training, penalty)
+    learned, scored = (model_inputs(features, scorer.normalizer) for features in (training, scoring))
+    return reasons(scored, scorer.model, training_rows(learned))
+
+
+def _write_scores(scorer: ChurnScorer, features: DataFrame, folder: str, export: Callable) -> DataFrame:
     scores = store(scorer.score(features, KEY).withColumnRenamed("probability", LABEL), f"{folder}/scores")
-    write_csv_file(scores, f"{folder}/scores.csv")
+    export(scores)
     return scores.withColumn("penalty", F.lit(scorer.model.penalty))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from churnloom.models.evaluation import calibration
+from churnloom.models.evaluation import calibration, threshold_curve
 from churnloom.models.lasso import CrossValidation, cross_validate, fit_lasso, fit_path
 from churnloom.models.scorer import ChurnScorer
 from churnloom.operators import matrix_sums
@@ -217,3 +217,31 @@ def test_scoring_refuses_rows_that_lack_a_training_predictor(spark):
     rows = frame(spark, x, x[:, 0] > 0)
     with pytest.raises(ValueError, match="predictors x1"):
         ChurnScorer.fit(rows, 0.1).score(rows.drop("x1"), "msno")
+
+
+def test_the_threshold_curve_is_as_worked_out_by_hand(spark):
+    scored = [(0.9, 1), (0.5, 1), (0.5, 0), (0.5, 0), (0.1, 0)]
+    found = threshold_curve(small_table(spark, scored, "probability double, is_churn bigint"))
+    wanted = [(1, 0.9, 1, 0, 1.0, 0.5, 0.0), (2, 0.5, 2, 2, 0.5, 1.0, 2 / 3), (3, 0.1, 2, 3, 0.4, 1.0, 1.0)]
+    assert_same_rows(found, [(*row, 5 / 6) for row in wanted])
+
+
+def test_the_area_under_the_curve_is_the_share_of_rightly_ordered_pairs(spark, awkward, chosen):
+    data = training(awkward)
+    scores = brute.probabilities(data.x, brute.fit(data.x, data.y, chosen[0])).round(12)
+    order = np.sign(scores[data.y == 1, None] - scores[data.y == 0])
+    found = sorted(lasso_jobs.score_threshold_curve(spark, awkward).collect())
+    assert [row.threshold for row in found] == pytest.approx(np.unique(scores)[::-1], abs=1e-6)
+    assert (found[0].auc, found[0].penalty) == pytest.approx(((order.mean() + 1) / 2, chosen[0]))
+
+
+def test_reasons_are_each_features_part_of_the_log_odds(spark, awkward):
+    data, found = training(awkward), scoring.score_reasons(spark, awkward).toPandas()
+    terms, means = brute.fit(data.x, data.y, 0.001), data.x.mean(axis=0)
+    parts = (data.scoring.set_index("msno")[data.predictors] - means) * terms[1:]
+    wanted = parts.T.groupby(lambda name: "gender" if "gen_" in name else name.removesuffix("_missing")).sum().T
+    given = found.pivot(index="msno", columns="feature", values="contribution")
+    assert given.shape == (len(data.scoring), 9) and np.allclose(given, wanted.sort_index(), atol=1e-4)
+    for _, rows in found.sort_values(["contribution", "feature"], ascending=[False, True]).groupby("msno"):
+        assert rows.reason_rank.tolist() == list(range(1, 10))
+        assert np.allclose(rows.probability, 1 / (1 + np.exp(-rows.base_log_odds - rows.contribution.sum())))
