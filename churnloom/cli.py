@@ -9,7 +9,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType
+from types import ModuleType, NoneType
 
 from pyspark.sql import DataFrame
 
@@ -61,20 +61,20 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """All jobs by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="churnloom", description="Run a churn job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.epilog = inspect.getdoc(inspect.getmodule(job))
@@ -94,10 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    parser = build_parser(modules)
     given = vars(parser.parse_args(arguments))
-    job = jobs()[given["job"]]
+    job = jobs(modules)[given["job"]]
     spark = open_session({key: value for key, _, value in (setting.partition("=") for setting in given["conf"])})
     if (target := given["save_csv"] or given["save_parquet"]) and files.exists(spark, target):
         parser.error(f"{target} exists already")
