@@ -43,7 +43,7 @@ class UrlRule(NamedTuple):
 
     @property
     def globs(self) -> tuple[bytes, bytes]:
-        own = self.host.encode().lower() + f"{_HOST_END}{self.path}*".encode()
+        own = self.host.encode().lower() + f"{_HOST_END}{self.path}".encode()
         return own, b"*." + own
 
 
@@ -76,10 +76,10 @@ class GlobAutomaton(NamedTuple):
                 else:
                     enters[symbol, word] |= bit
             final[word] |= bit
-        return cls(enters, stays, initial, final, np.repeat(np.arange(len(globs)), states))
+        return cls(enters, stays | final, initial, final, np.repeat(np.arange(len(globs)), states))
 
     def first_match(self, texts: Texts) -> np.ndarray:
-        """For each text, the number of the first glob that matches all of it, or -1."""
+        """For each text, the number of the first glob that matches its beginning, or -1."""
         count, block = len(texts.sizes), max(1, _STATE_WORDS_PER_BLOCK // len(self.final))
         found = np.full(count, -1)
         for first in range(0, count, block):
@@ -91,7 +91,7 @@ class GlobAutomaton(NamedTuple):
         return found
 
     def _run(self, texts: Texts) -> np.ndarray:
-        """The states after each text. A text drops out at its end, or once no state is left."""
+        """The states after each text. A text drops out at its end, or once only final states are left."""
         reached = np.tile(self.initial, (len(texts.sizes), 1))
         rows = np.flatnonzero(texts.sizes)
         states, at = reached[rows], texts.bounds[rows]
@@ -100,7 +100,7 @@ class GlobAutomaton(NamedTuple):
             shifted[:, 1:] |= states[:, :-1] >> 63
             symbols, at = texts.data[at], at + 1
             states = shifted & self.enters[symbols] | states & self.stays[symbols]
-            running = (at < texts.bounds[rows + 1]) & states.any(1)
+            running = (at < texts.bounds[rows + 1]) & (states & ~self.final).any(1)
             if not running.all():
                 reached[rows[~running]] = states[~running]
                 rows, states, at = rows[running], states[running], at[running]

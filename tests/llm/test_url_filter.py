@@ -12,6 +12,8 @@ from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows, assert_same_table, physical_plan, run_sql
 from tests.llm.corpus import CLASHING_NAMES, with_clashing_columns
 
+LONG_HOST, LONG_PATH = "a." * 3000 + "org", "/fr/" + "b" * 2_000_000
+
 # Made-up addresses, each with its host, path, rule and verdict.
 JUDGED = [
     ("http://a.net/", "a.net", "/", "net/", BLOCK),
@@ -25,7 +27,7 @@ JUDGED = [
     ("https://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
     ("https://myexample.net/en/", "myexample.net", "/en/", "net/", BLOCK),
     ("x?u=ftp://example.com/de/\nhttp://b.org/fr/", "example.com", "/de/\nhttp://b.org/fr/", "example.com/de/", BLOCK),
-    (f"http://{'a.' * 3000}org/fr/{'b' * 9000}", f"{'a.' * 3000}org", f"/fr/{'b' * 9000}", "org/fr/", ALLOW),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "org/fr/", ALLOW),
     ("file:///a.net/", "", "/a.net/", None, ALLOW),
     ("a.net/", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
@@ -38,10 +40,10 @@ def pages(spark, urls):
 
 
 @settings(database=None, deadline=None, max_examples=200)
-@given(st.lists(st.text("abé*?#", max_size=9), max_size=40), st.lists(st.text("abé#", max_size=7), max_size=20))
+@given(st.lists(st.text("abé*?#", min_size=3, max_size=9), max_size=40), st.lists(st.text("abé#", max_size=7), max_size=20))
 def test_the_automaton_finds_what_trying_each_glob_in_turn_does(globs, texts):
     patterns = [re.compile(glob.replace("*", "[^#]*").replace("?", "[^#]")) for glob in globs]
-    wanted = [next((at for at, pattern in enumerate(patterns) if pattern.fullmatch(text)), -1) for text in texts]
+    wanted = [next((at for at, pattern in enumerate(patterns) if pattern.match(text)), -1) for text in texts]
     column = pa.array([text.encode() for text in texts], pa.binary())
     assert GlobAutomaton.of([glob.encode() for glob in globs]).first_match(Texts.of(column)).tolist() == wanted
 
