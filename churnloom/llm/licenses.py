@@ -47,6 +47,8 @@ def scan_licenses(
     Null and empty texts have no header, and long ones are read whole. A row with a null path inherits nothing. Keys
     and rows may repeat, and other columns are ignored.
     """
+    if unfindable := [name for name, wording in templates if not any(word in wording.lower() for word in legal_words)]:
+        raise ValueError(f"Templates of {', '.join(unfindable)} have none of the legal words that mark a header")
     given = files.select(key, path, text).toDF("key", "path", "text")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     scanned = materialize(

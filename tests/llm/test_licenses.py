@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from churnloom.llm.license_templates import TEMPLATES
+from churnloom.llm.license_templates import TEMPLATES, Template
 from churnloom.llm.licenses import UNRECOGNISED, scan_licenses
 from churnloom.storage.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings
@@ -78,3 +78,8 @@ def test_files_take_their_own_header_or_else_the_nearest_licence_file(spark):
 
 def test_an_empty_table_gives_no_findings(spark):
     assert scan_licenses(small_table(spark, [], FILES)).collect() == []
+
+
+def test_a_template_that_no_header_could_match_is_refused(spark):
+    with pytest.raises(ValueError, match="legal words"):
+        scan_licenses(small_table(spark, [], FILES), templates=[Template("Own", "Do as you please.")])
