@@ -4,17 +4,21 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parq
 ``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnloom.llm.encoding import TextEncoder
+from churnloom.llm.defaults import (
+    COUNTING_VOCABULARY,
+    fit_quality_classifier,
+    is_held_out,
+    pack_for_training,
+    read_corpus_table,
+    tokenizer_file,
+)
 from churnloom.llm.line_dedup import remove_boilerplate
 from churnloom.llm.mixing import interleave_sources, tempered_shares
 from churnloom.llm.neighbours import NeighbourIndex
-from churnloom.llm.packing import pack_documents
-from churnloom.llm.quality import ACCEPTED_FROM, QualityClassifier
+from churnloom.llm.quality import ACCEPTED_FROM
 from churnloom.llm.simhash import near_duplicate_groups
 from churnloom.llm.token_counts import UnigramModel, count_tokens
 from churnloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -26,10 +30,6 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
-PACKING_TOKENIZER = "byte_bpe_50k.json"
-END_OF_DOCUMENT_ID = 0
-
 # What two of the jobs return, in DuckDB's SQL.
 URL_VERDICTS_SQL = """
 WITH rules (verdict, host, path) AS (
@@ -63,28 +63,11 @@ GROUP BY doc_id
 """
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
-
-
-def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
-    """A classifier that has seen none of the held-out third of the labels."""
-    return QualityClassifier.fit(docs, labels.where(~_is_held_out()))
-
-
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' pieces in sequences of 1,024 byte-level BPE tokens, each with its ids and their checksum."""
-    encoder = TextEncoder.from_file(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    pieces = pack_documents(docs, encoder, END_OF_DOCUMENT_ID)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
-
-
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for quality. A third is ``held_out`` of training, to judge the classifier by."""
     docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
     score = fit_quality_classifier(docs, labels).score("text")
-    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_FROM).cast("int"))
 
 
@@ -109,7 +92,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str, query_every: int = 5
 
 def document_token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's words, and its tokens under a unigram model of a 32,000-piece vocabulary."""
-    model = UnigramModel.from_sentencepiece(_tokenizer_file(tokenizer_dir, COUNTING_VOCABULARY))
+    model = UnigramModel.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
     counted = count_tokens(read_corpus_table(spark, input_dir, "documents"), model)
     return counted.select("doc_id", "n_pre_tokens", "n_tokens")
 
@@ -129,11 +112,3 @@ def source_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
 def packing_layout(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents, and tell where each piece lies."""
     return pack_for_training(read_corpus_table(spark, input_dir, "documents"), tokenizer_dir).drop("token_ids")
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

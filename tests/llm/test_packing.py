@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from churnloom.llm import jobs
+from churnloom.llm.defaults import PACKING_TOKENIZER
 from churnloom.llm.encoding import TextEncoder, id_bytes
 from churnloom.llm.packing import OpenWindows, Piece, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -20,12 +21,12 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join),
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_dir):
-    return Tokenizer.from_file(f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}")
+    return Tokenizer.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}")
 
 
 @pytest.fixture
 def encoder(tokenizer_dir):
-    return TextEncoder.from_file(f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}")
+    return TextEncoder.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}")
 
 
 def cut_up(tokenizer, rows, capacity, end_id):
@@ -47,7 +48,7 @@ def sequence_lengths(pieces, capacity):
     return [sum(piece.length for piece in held) for held in sequences.values()]
 
 
-@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(tokenizer_dir, name):
     plain = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     forgetful = TextEncoder(plain.to_str(), max_words=20)

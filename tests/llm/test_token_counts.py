@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from churnloom.llm import jobs
+from churnloom.llm.defaults import COUNTING_VOCABULARY
 from churnloom.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -31,7 +32,7 @@ def brute_force(model, word):
 
 @pytest.fixture(scope="module")
 def model(tokenizer_dir):
-    return UnigramModel.from_sentencepiece(f"{tokenizer_dir}/{jobs.COUNTING_VOCABULARY}")
+    return UnigramModel.from_sentencepiece(f"{tokenizer_dir}/{COUNTING_VOCABULARY}")
 
 
 @pytest.fixture(scope="module")
