@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.llm.columns import restore, set_aside
-from churnloom.llm.jobs import fit_quality_classifier, pack_for_training, read_corpus_table
+from churnloom.llm.defaults import fit_quality_classifier, pack_for_training, read_corpus_table
 from churnloom.llm.line_dedup import remove_boilerplate
 from churnloom.llm.mixing import mixed_corpus, tempered_shares
 from churnloom.llm.simhash import drop_near_duplicates
