@@ -49,14 +49,27 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. The copy lasts as long as the ``scratch_scope`` or the application."""
-    spark = rows.sparkSession
-    scratch = PrivateFolder(spark, shared_folder(spark), "scratch")
-    stored = store(rows, scratch.path)
-    if scope := _scratch_scope.get():
-        scope.enter_context(scratch)
-    else:
-        scratch.remove_when_application_ends()
-    return stored
+    return LoopState().materialize(rows)
+
+
+class LoopState:
+    """Materializes the successive states of a loop. Each copy is removed as soon as the next one is whole."""
+
+    def __init__(self) -> None:
+        self._latest: PrivateFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        scratch = PrivateFolder(spark, shared_folder(spark), "scratch")
+        stored = store(rows, scratch.path)
+        if scope := _scratch_scope.get():
+            scope.enter_context(scratch)
+        else:
+            scratch.remove_when_application_ends()
+        if self._latest:
+            self._latest.remove()
+        self._latest = scratch
+        return stored
 
 
 @contextmanager

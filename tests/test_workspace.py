@@ -5,7 +5,7 @@ import pytest
 
 from churnloom.session import side_by_side
 from churnloom.storage import files
-from churnloom.storage.workspace import cached, job_folder, materialize, scratch_scope, shared_folder
+from churnloom.storage.workspace import LoopState, cached, job_folder, materialize, scratch_scope, shared_folder
 from tests.helpers import Stop
 
 
@@ -17,6 +17,14 @@ def test_scratch_goes_to_the_folder_that_the_session_names_and_ends_with_its_sco
     assert not path.parent.exists() and path.parent.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.materialize(spark.range(3, numPartitions=1))
+    (stored,) = first.inputFiles()
+    assert state.materialize(first.union(first)).count() == 6
+    assert not Path(stored.removeprefix("file://")).parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
