@@ -19,7 +19,7 @@ MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 # A line or paragraph is a header if it has one of these in it, wherever it stands in its file.
-LEGAL_WORDS = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "cc by")
+LEGAL_WORDS = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "unencumbered", "cc by")
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|unlicense|copying)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
