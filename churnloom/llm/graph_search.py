@@ -7,18 +7,19 @@ when a hop brings it nothing new.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.llm.ranked_lists import LIST_SCHEMA, UNSCORED, Entries, best_of, floor_score, followed, merge_lists
+from churnloom.llm.ranked_lists import LIST_SCHEMA, UNSCORED, Entries, floor_score, followed, merge_lists
 from churnloom.llm.vectors import directions
 from churnloom.storage.workspace import materialize
 
 _REQUEST_SCHEMA = "owner long, target binary, floor float, wanted array<long>, shard long"
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 128
 
 
 def greedy_search(
@@ -41,26 +42,35 @@ def greedy_search(
 
 
 def _reached(beams: DataFrame, graph: DataFrame) -> DataFrame:
-    frontier = beams.select("owner", F.inline(F.arrays_zip("nodes", "fresh"))).where("fresh")
-    steps = frontier.select("owner", F.col("nodes").alias("node")).join(graph, "node")
+    frontier = F.filter("nodes", lambda _, place: F.col("fresh")[place])
+    steps = beams.select("owner", F.explode(frontier).alias("node")).join(graph, "node")
     return steps.groupBy("owner").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
 
 
 def _scored(requests: DataFrame, codes: DataFrame, width: int, shards: int) -> DataFrame:
-    """Lists of the ``wanted`` nodes that beat their query's ``floor``. A query travels once to each shard it asks."""
+    """Lists of the ``wanted`` nodes that beat their query's ``floor``.
+
+    A query travels once to each shard that it asks. A task gets a shard's vectors first and then its requests as a
+    stream, so its memory doesn't depend on how many queries ask.
+    """
 
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
                 yield _split_by_shard(batch.slice(first, _QUERIES_AT_ONCE), shards)
 
-    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-        nothing = Entries.offers(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))
-        return pa.Table.from_batches(best_of(_above_floor(asked, held) if len(asked) else [nothing], width))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, parts in groupby(_runs(batches), lambda part: part["run"][0].as_py()):
+            if run % 2 == 0:
+                held = pa.Table.from_batches(parts).sort_by("node")
+                ids, vectors = held["node"].to_numpy(), directions(held["code"])
+            else:
+                yield from (_above_floor(part, ids, vectors).best(width).as_lists() for part in parts)
 
     asked = requests.select("owner", "target", "floor", "wanted").mapInArrow(by_shard, _REQUEST_SCHEMA)
-    held = codes.select("node", "code", (F.col("node") % shards).alias("home"))
-    return asked.groupBy("shard").cogroup(held.groupBy("home")).applyInArrow(score, LIST_SCHEMA)
+    both = codes.withColumn("shard", F.col("node") % shards).unionByName(asked, allowMissingColumns=True)
+    in_runs = both.repartition("shard").withColumn("run", 2 * F.col("shard") + F.isnull("node").cast("long"))
+    return in_runs.sortWithinPartitions("run").mapInArrow(score, LIST_SCHEMA)
 
 
 def _split_by_shard(requests: pa.RecordBatch, shards: int) -> pa.RecordBatch:
@@ -73,12 +83,17 @@ def _split_by_shard(requests: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     return parts.append_column("wanted", wanted).append_column("shard", pa.array(addresses % shards))
 
 
-def _above_floor(asked: pa.Table, held: pa.Table) -> Iterator[Entries]:
-    held = held.sort_by("node")
-    ids, vectors = held["node"].to_numpy(), directions(held["code"])
-    for batch in asked.to_batches(_QUERIES_AT_ONCE):
-        request = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
-        nodes = batch["wanted"].flatten().to_numpy()
-        scores = np.einsum("ij,ij->i", directions(batch["target"])[request], vectors[np.searchsorted(ids, nodes)])
-        offers = Entries.offers(batch["owner"].to_numpy()[request], nodes, scores)
-        yield offers.pick(scores > batch["floor"].to_numpy()[request])
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short slices, within each of which ``run`` doesn't change."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["run"].to_numpy())) + 1
+        starts = np.union1d(changes, np.arange(0, len(batch), _QUERIES_AT_ONCE))
+        yield from (batch.slice(first, end - first) for first, end in pairwise([*starts, len(batch)]))
+
+
+def _above_floor(requests: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> Entries:
+    request = np.repeat(np.arange(len(requests)), requests["wanted"].value_lengths())
+    nodes = requests["wanted"].flatten().to_numpy()
+    scores = np.einsum("ij,ij->i", directions(requests["target"])[request], vectors[np.searchsorted(ids, nodes)])
+    offers = Entries.offers(requests["owner"].to_numpy()[request], nodes, scores)
+    return offers.pick(scores > requests["floor"].to_numpy()[request])
