@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnloom.llm.ranked_lists import LIST_SCHEMA, UNSCORED, Entries, best_of, floor_score, followed, merge_lists
 from churnloom.llm.vectors import directions
-from churnloom.storage.workspace import materialize
+from churnloom.storage.workspace import LoopState
 
 _CIRCLES_AT_ONCE = 128
 
@@ -24,7 +24,8 @@ _CIRCLES_AT_ONCE = 128
 class Descent(NamedTuple):
     """``degree`` is the length of the lists, and ``offers`` what one circle may offer to one member in an iteration.
 
-    The descent ends when less than ``min_change`` of all entries are new. A shard has at most ``shard_nodes`` circles.
+    The descent ends when less than ``min_change`` of all entries are new. A shard has at most ``shard_nodes`` circles,
+    and a task holds the vectors of all their members, so lower it for vectors of many hundred dimensions.
     """
 
     degree: int = 32
@@ -43,11 +44,13 @@ def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
 def neighbour_graph(codes: DataFrame, size: int, descent: Descent = Descent()) -> DataFrame:
     """Each ``node`` and its ``neighbours`` in both directions. ``codes`` has ``size`` nodes, numbered from 0."""
     shards = shard_count(codes.sparkSession, size, descent.shard_nodes)
-    lists = _random_lists(codes, size, descent)
+    lists, list_state, circle_state = _random_lists(codes, size, descent), LoopState(), LoopState()
     for iteration in range(descent.max_iterations):
         nodes = codes.join(lists.select(F.col("owner").alias("node"), floor_score(descent.degree)), "node")
-        offers = _local_join(_circles(lists, descent.degree, shards), nodes, descent, shards)
-        lists = materialize(merge_lists(followed(lists).union(offers) if iteration else offers, descent.degree, shards))
+        circles = circle_state.materialize(_circles(lists, descent.degree, shards).drop("scores"))
+        offers = _local_join(circles, nodes, descent, shards)
+        offers = followed(lists).union(offers) if iteration else offers
+        lists = list_state.materialize(merge_lists(offers, descent.degree, shards))
         new_entries = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
         if new_entries <= descent.min_change * size * descent.degree:
             break
@@ -84,12 +87,10 @@ def _circles(lists: DataFrame, degree: int, shards: int) -> DataFrame:
 
 def _local_join(circles: DataFrame, nodes: DataFrame, descent: Descent, shards: int) -> DataFrame:
     """Lists of the offers that the members of all circles make to one another."""
-    circles = materialize(
-        circles.select(
-            (F.col("owner") % shards).alias("shard"),
-            F.array_append("nodes", F.col("owner")).alias("nodes"),
-            F.array_append("fresh", False).alias("fresh"),
-        )
+    circles = circles.select(
+        (F.col("owner") % shards).alias("shard"),
+        F.array_append("nodes", F.col("owner")).alias("nodes"),
+        F.array_append("fresh", False).alias("fresh"),
     )
     needed = circles.select(F.col("shard").alias("wanted_by"), F.explode("nodes").alias("node")).distinct()
 
