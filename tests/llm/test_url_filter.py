@@ -12,6 +12,7 @@ from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows, assert_same_table, physical_plan, run_sql
 from tests.llm.corpus import CLASHING_NAMES, with_clashing_columns
 
+GLOBS = st.lists(st.text("abé*?#", min_size=3, max_size=9), max_size=40)
 LONG_HOST, LONG_PATH = "a." * 3000 + "org", "/fr/" + "b" * 2_000_000
 
 # Made-up addresses, each with its host, path, rule and verdict.
@@ -40,7 +41,7 @@ def pages(spark, urls):
 
 
 @settings(database=None, deadline=None, max_examples=200)
-@given(st.lists(st.text("abé*?#", min_size=3, max_size=9), max_size=40), st.lists(st.text("abé#", max_size=7), max_size=20))
+@given(GLOBS, st.lists(st.text("abé#", max_size=7), max_size=20))
 def test_the_automaton_finds_what_trying_each_glob_in_turn_does(globs, texts):
     patterns = [re.compile(glob.replace("*", "[^#]*").replace("?", "[^#]")) for glob in globs]
     wanted = [next((at for at, pattern in enumerate(patterns) if pattern.match(text)), -1) for text in texts]
