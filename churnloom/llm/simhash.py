@@ -72,11 +72,11 @@ def drop_near_duplicates(
     """
     member = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     prints = docs.select(member.alias("member"), simhash(text, shingle_words).alias("fingerprint"))
-    leaders = _with_leaders(prints, max_distance).where(F.col("member") == F.col("leader")).select("member").distinct()
-    numbered = set_aside(docs, member=member).withColumn(
-        "copy", F.row_number().over(Window.partitionBy("member").orderBy("member"))
-    )
-    return restore(numbered.where(F.col("copy") == 1).join(leaders, "member", "left_semi"), docs)
+    leaders = _with_leaders(prints, max_distance).where(F.col("member") == F.col("leader"))
+    # As text, the member needs no cast for the join, which can therefore keep the window's partitioning.
+    named = set_aside(docs, name=F.to_json(member))
+    once = named.withColumn("copy", F.row_number().over(Window.partitionBy("name").orderBy("name"))).where("copy = 1")
+    return restore(once.join(leaders.select(F.to_json("member").alias("name")).distinct(), "name", "left_semi"), docs)
 
 
 def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:

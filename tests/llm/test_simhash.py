@@ -12,7 +12,7 @@ from churnloom.llm.components import connected_components, spanning_stars
 from churnloom.llm.hamming_tiles import best_parts, close_links
 from churnloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from churnloom.storage.workspace import small_table
-from tests.helpers import AS_IF_LARGE, assert_same_rows, settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -77,7 +77,10 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
         groups = near_duplicate_groups(docs).drop("fingerprint").collect()
     wanted = [(1, 1), (3, 3), (5, 5), (5, 5), (None, None), (2, 1), (None, 1), (4, 3), (5, 5), (None, None)]
     assert_same_rows(groups, wanted + [(key, 5) for key in range(10, 200)])
-    assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(documents(spark, survivors)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        assert physical_plan(kept).count("Exchange hashpartitioning(name") == len(["texts", "leaders"])
+    assert_same_rows(kept, with_clashing_columns(documents(spark, survivors)))
 
 
 def test_an_empty_table_has_no_groups(spark):
