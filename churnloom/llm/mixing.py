@@ -21,6 +21,9 @@ BLOCK_SIZE = 4
 # Bounds the table of one period, which is broadcast.
 MAX_PERIOD = 10_000
 
+# Buckets land on tasks by hash, which is even only if a source has several per task.
+_BUCKETS_PER_TASK = 4
+
 
 def tempered_shares(
     docs: DataFrame, source: str = "source", size: str | None = None, exponent: float = 0.5, resolution: int = 1000
@@ -152,7 +155,7 @@ def _with_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
 
 def _bucket(rows: DataFrame) -> Column:
     """The leading bits of the draw. They cut even the largest source into ranges that fit a task."""
-    return F.shiftright("draw", 64 - shuffle_partitions(rows.sparkSession).bit_length())
+    return F.shiftright("draw", 64 - (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length())
 
 
 def _with_positions(rows: DataFrame, buckets: DataFrame) -> DataFrame:
