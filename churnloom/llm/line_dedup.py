@@ -33,6 +33,7 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     broadcast_lines: int = BROADCAST_LINES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Every row, with its text rid of all lines that occur on at least ``min_sites`` sites.
 
@@ -40,6 +41,8 @@ def remove_boilerplate(
     compared without the spaces, tabs and carriage returns around them. Blank lines always stay, and so does whatever
     only a few sites repeat, however often. A null site adds to no spread. A null text stays null and has no lines,
     and a text of nothing but boilerplate becomes empty. Keys only spread the work, so they may repeat or be null.
+
+    With ``spare_copies``, a text that would lose every word is taken for a widespread copy instead, and stays whole.
     """
     row = F.xxhash64(key, text)
     occurrences = materialize(_occurrences(docs.select(row, site, text).toDF("row", "site", "text")))
@@ -56,6 +59,9 @@ def remove_boilerplate(
         .withColumn("lines", evaluated_once(F.split("text", "\n")))
         .withColumn("kept", F.filter("lines", is_wanted))
     )
+    if spare_copies:
+        has_words = F.exists("kept", lambda line: line.rlike(r"\S"))
+        cleaned = cleaned.withColumn("kept", F.when(has_words, F.col("kept")).otherwise(F.col("lines")))
     n_lines, n_kept = (F.coalesce(F.array_size(lines), F.lit(0)) for lines in ("lines", "kept"))
     return restore(cleaned, docs, **{text: F.array_join("kept", "\n")}, n_lines=n_lines, removed_lines=n_lines - n_kept)
 
