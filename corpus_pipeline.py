@@ -26,9 +26,8 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     No document goes. One that would lose every word is a widespread copy and not a page with boilerplate, so it stays
     whole for the next stage to keep once. Null and empty texts pass as they are.
     """
-    cleaned = remove_boilerplate(set_aside(docs, doc_id="doc_id", text="text", source="source", original="text"))
-    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("original"))
-    return restore(cleaned, docs, text=text, n_chars=F.length(text).cast("long"))
+    cleaned = remove_boilerplate(set_aside(docs, doc_id="doc_id", text="text", source="source"), spare_copies=True)
+    return restore(cleaned, docs, text="text", n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
