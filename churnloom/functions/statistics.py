@@ -36,9 +36,10 @@ def varies(column: Column) -> Column:
 
 
 def estimated_distinct(column: Column) -> Column:
-    """About how many different non-null values there are, whatever their order and repeats.
+    """About how many different non-null values there are, whatever their order and repeats."""
+    return F.theta_sketch_estimate(distinct_sketch(column))
 
-    Values are hashed first, as the sketch would otherwise skip empty text.
-    """
-    hashed = F.when(column.isNotNull(), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_BITS))
+
+def distinct_sketch(column: Column) -> Column:
+    """A theta sketch of the non-null values. They are hashed first, as it would otherwise skip empty text."""
+    return F.theta_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_BITS)

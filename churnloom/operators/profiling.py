@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from churnloom.functions.statistics import estimated_distinct, sample_stddev
+from churnloom.functions.statistics import SKETCH_BITS, distinct_sketch, sample_stddev
 from churnloom.operators.ranking import with_positions
 
 Measures = Callable[[Column], Mapping[str, Column]]
 
-# Approximate quantiles are off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 4_000
+# The size of a KLL sketch. 99 of 100 approximate quantiles are off by less than 0.02% of the values.
+QUANTILE_SKETCH_SIZE = 16_384
 
-# The sketches of all tasks meet in a single one, so the number of tasks that make them is limited.
-MAX_SKETCH_TASKS = 8_192
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+SKETCH_GROUPS = 256
 
 
 def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
@@ -66,29 +66,44 @@ def moments(column: Column) -> dict[str, Column]:
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Exact row and null counts, and an estimate of the number of different values, for every column."""
 
-    def measures(column: Column) -> dict[str, Column]:
-        return {**null_counts(column), "approx_distinct": estimated_distinct(column)}
+    def sketched(column: Column) -> dict[str, Column]:
+        return {**null_counts(column), "sketch": distinct_sketch(column)}
 
-    return per_column(rows.coalesce(MAX_SKETCH_TASKS), rows.columns, measures)
+    def merged(part: Column) -> dict[str, Column]:
+        return {
+            "null_count": F.coalesce(F.sum(part.null_count), F.lit(0)),
+            "row_count": F.coalesce(F.sum(part.row_count), F.lit(0)),
+            "approx_distinct": F.theta_sketch_estimate(F.theta_union_agg(part.sketch, SKETCH_BITS)),
+        }
+
+    return _in_two_levels(rows, rows.columns, sketched, merged)
 
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count, extremes and mean, and quartiles that are values of the column near the true ones."""
+    """Exact count, extremes and mean, and quartiles that are values of the column near the true ones.
 
-    def measures(column: Column) -> dict[str, Column]:
+    The sketch draws at random, so the quartiles of a large table may differ slightly between runs.
+    """
+
+    def sketched(column: Column) -> dict[str, Column]:
         value = column.cast("double")
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+        sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+        return {"n": F.count(value), "low": F.min(value), "high": F.max(value), "total": F.sum(value), "sketch": sketch}
+
+    def merged(part: Column) -> dict[str, Column]:
+        count, sketch = F.coalesce(F.sum(part.n), F.lit(0)), F.kll_merge_agg_double(part.sketch, QUANTILE_SKETCH_SIZE)
+        quartiles = F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.5, 0.75])))
         return {
-            "value_count": F.count(value),
-            "min_value": F.min(value),
+            "value_count": count,
+            "min_value": F.min(part.low),
             "q1": quartiles[0],
             "median": quartiles[1],
-            "mean": F.avg(value),
+            "mean": F.try_divide(F.sum(part.total), count),
             "q3": quartiles[2],
-            "max_value": F.max(value),
+            "max_value": F.max(part.high),
         }
 
-    return per_column(rows.coalesce(MAX_SKETCH_TASKS), columns, measures)
+    return _in_two_levels(rows, columns, sketched, merged)
 
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -181,5 +196,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> list[ColumnProfi
     ]
 
 
+def _in_two_levels(rows: DataFrame, columns: Sequence[str], sketched: Measures, merged: Measures) -> DataFrame:
+    """``per_column`` for large aggregates. ``merged`` gets, as a struct, what ``sketched`` gave for groups of tasks."""
+    groups = rows.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("_task_group"))
+    parts = groups.agg(*(_record(sketched(F.col(name))).alias(name) for name in columns))
+    return per_column(parts, columns, merged)
+
+
 def _record(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

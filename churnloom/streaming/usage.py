@@ -7,7 +7,6 @@ from churnloom.features.activity import USING
 from churnloom.features.late_records import LATE_RECORDS, new_records
 from churnloom.functions.dates import is_valid_date
 from churnloom.functions.statistics import estimated_distinct
-from churnloom.operators.profiling import MAX_SKETCH_TASKS
 from churnloom.schemas import KEY, LATE_LOGS, SCORING_COHORT, USER_LOGS
 from churnloom.sources.hashed_table import HashedTable
 from churnloom.sources.keyed_table import KeyedTable
@@ -19,6 +18,9 @@ from churnloom.streaming.runner import CATCH_UP, Pace, read_batches, read_stream
 # There are few days however large the logs are, and every partition of state costs time in every batch.
 PARTITIONS_FOR_DAYS = 8
 
+# A day's sketches meet in its state, so the number of tasks that make them in one batch is limited.
+MAX_SKETCH_TASKS = 8_192
+
 
 def stream_log_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP

@@ -81,6 +81,19 @@ def test_a_table_without_rows_is_still_described(spark):
     assert_same_rows(audit.key_statistics(nothing, "id", unique=True), [(0, 0, 0, 0, 0, 0, True)])
 
 
+def test_sketches_of_more_tasks_than_groups_merge_within_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SKETCH_GROUPS", 4)
+    rows = spark.range(1_000_000, numPartitions=10).selectExpr("id", "if(id < 5, id, NULL) AS rare")
+    every, rare = profiling.approximate_quartiles(rows, rows.columns).orderBy("column_name").collect()
+    assert (every.value_count, every.min_value, every.mean, every.max_value) == (1_000_000, 0, 499_999.5, 999_999)
+    assert (every.q1, every.median, every.q3) == pytest.approx((250_000, 500_000, 750_000), abs=1_000)
+    assert rare == ("rare", 5, 0, 1, 2, 2, 3, 4)
+
+    once, twice = (sorted(profiling.distinct_estimates(table).collect()) for table in (rows, rows.union(rows)))
+    assert once == [("id", 0, 1_000_000, pytest.approx(1_000_000, rel=0.03)), ("rare", 999_995, 1_000_000, 5)]
+    assert [row.approx_distinct for row in twice] == [row.approx_distinct for row in once]
+
+
 def test_faulty_keys_are_counted_and_refused(spark):
     records = [("a", math.nan), ("a", math.nan), ("a", None), ("A", None), (None, 1.0), (None, 1.0)]
     rows = small_table(spark, records, "key string, value double")
