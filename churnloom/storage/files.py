@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import math
 import re
 import shutil
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 _RELINKS_BLOCKS = "fs.capability.paths.concat"
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
+_COPIED_BYTES_PER_TASK = 128 << 20
 
 
 def plain(path: str) -> str:
@@ -136,15 +138,16 @@ class PrivateFolder:
 
 def _copy_into_place(spark: SparkSession, sizes: Mapping[str, int], path: str) -> None:
     """Each part has its own range of the file, so a task that is rerun only writes the same bytes again."""
+    parts, starts = list(sizes), list(accumulate(sizes.values(), initial=0))
 
     def copy(part: Row) -> None:
-        with open(part.path.removeprefix("file:"), "rb") as source, open(path, "r+b") as target:
-            target.seek(part.start)
+        with open(parts[part.id].removeprefix("file:"), "rb") as source, open(path, "r+b") as target:
+            target.seek(starts[part.id])
             shutil.copyfileobj(source, target)
 
     Path(path).touch(exist_ok=False)
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    spark.createDataFrame(starts, "path string, start bigint").foreach(copy)
+    tasks = max(1, min(len(parts), math.ceil(starts[-1] / _COPIED_BYTES_PER_TASK)))
+    spark.range(len(parts), numPartitions=tasks).foreach(copy)
 
 
 def _resolve(spark: SparkSession, path: str):
