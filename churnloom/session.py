@@ -1,7 +1,8 @@
-"""Creating a session, and running independent Spark actions side by side."""
+"""Creating a session, changing its settings for a while, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,22 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("churnloom").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of a block. Other threads of the session see the change too."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 16) -> list[T]:
     """Run independent actions at the same time and return their results in order.
 

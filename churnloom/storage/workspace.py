@@ -7,7 +7,7 @@ executor.
 import re
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from churnloom.session import changed_settings
 from churnloom.storage.files import PrivateFolder, plain, replacing
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -72,6 +73,14 @@ class LoopState:
         return stored
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark releases an action's shuffle files when it ends, not at the next garbage collection.
+
+    A loop that stores each state never needs them again, so it takes the executors' disk for one step at a time.
+    """
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the copies that a block materializes when it ends, as each batch of an endless stream must."""

@@ -1,7 +1,6 @@
 """Reading input tables as streams, and running streaming queries with saved progress."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from churnloom.schemas import Table
+from churnloom.session import changed_settings
 from churnloom.sources.csv_files import without_nan
 from churnloom.sources.keyed_table import KeyedTable
 from churnloom.sources.tables import conform, is_csv, locate
@@ -106,7 +106,7 @@ def run_streams(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
-        with _starting, _state_settings(spark, partitions):
+        with _starting, changed_settings(spark, _state_settings(spark, partitions)):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 running.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
@@ -117,20 +117,9 @@ def run_streams(
             query.stop()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's settings for a while. A query keeps the ones it was started with."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """What the session needs while a query starts. The query keeps the settings that it was started with."""
     wanted = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return wanted

@@ -1,11 +1,20 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from churnloom.session import side_by_side
+from churnloom.session import changed_settings, side_by_side
 from churnloom.storage import files
-from churnloom.storage.workspace import LoopState, cached, job_folder, materialize, scratch_scope, shared_folder
+from churnloom.storage.workspace import (
+    LoopState,
+    cached,
+    job_folder,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    short_lived_shuffles,
+)
 from tests.helpers import Stop
 
 
@@ -25,6 +34,32 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not Path(stored.removeprefix("file://")).parent.exists()
 
 
+def test_short_lived_shuffles_are_gone_once_their_result_is_stored(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    earlier = shuffle_files()
+    with short_lived_shuffles(spark):
+        stored = materialize(spark.range(100).repartition(4, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    kept = stored.repartition(4, "id")
+    assert len(kept.collect()) == 100 and shuffle_files() - earlier
+
+
+def test_changed_settings_are_put_back_even_after_a_failure(spark):
+    wanted = {"spark.sql.shuffle.partitions": "3", "spark.churnloom.unheardOf": "1"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    with pytest.raises(Stop), changed_settings(spark, wanted):
+        assert {name: spark.conf.get(name) for name in wanted} == wanted
+        raise Stop
+    assert {name: spark.conf.get(name, None) for name in wanted} == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
