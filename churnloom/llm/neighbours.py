@@ -3,13 +3,15 @@
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnloom.llm.graph_search import greedy_search
 from churnloom.llm.nn_descent import Descent, neighbour_graph, shard_count
 from churnloom.llm.vectors import cosine, direction_code, exact_nearest, top_ranked, usable_vectors
+from churnloom.operators.joins import expand_scattered
 from churnloom.operators.ranking import with_positions
+from churnloom.operators.skew import HotKeys
 from churnloom.storage.workspace import materialize
 
 _QUERIES_PER_SHARD = 4096
@@ -109,14 +111,21 @@ class NeighbourIndex:
         return asked.select(F.col("id").alias("owner"), F.col("code").alias("target"), wanted.alias("wanted"))
 
     def _rescored(self, beams: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-        """Rank the rows of the beams' best nodes. Of equal vectors, only the ``count + 1`` least ids can win."""
+        """Rank the rows of the beams' best nodes. Of equal vectors, only the ``count + 1`` least ids can win.
+
+        A node may still stand for very many vectors that differ only beyond half precision. They are all scored, in
+        slices, and only each task's leaders for a query are shuffled on.
+        """
         leading = F.explode(F.slice("nodes", 1, _RESCORED * (count + 1))).alias("node")
-        place = F.dense_rank().over(Window.partitionBy("code", "vector").orderBy("id"))
-        contenders = self.rows.withColumn("place", place).where(F.col("place") <= count + 1).distinct()
         targets = asked.select(F.col("id").alias("query_id"), F.col("vector").alias("target"))
-        leads = beams.select(F.col("owner").alias("query_id"), leading)
-        pairs = leads.join(contenders.join(self.nodes, "code"), "node").join(targets, "query_id")
-        return top_ranked(pairs.withColumn("score", cosine("target", "vector")), count)
+        leads = beams.select(F.col("owner").alias("query_id"), leading).join(self.nodes, "node")
+        contenders = _first_places(self.rows, Window.partitionBy("code", "vector").orderBy("id"), count + 1).distinct()
+        crowded = HotKeys.find(self.rows, "code")
+        pairs = expand_scattered(leads.join(targets, "query_id"), crowded.scatter(contenders), crowded)
+        scored = pairs.where("id != query_id").select("query_id", "id", cosine("target", "vector").alias("score"))
+        rows_per_id = self.rows.groupBy("id").count().agg(F.max("count")).first()[0] or 1
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        return top_ranked(_first_places(scored, by_score, count * rows_per_id), count)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -125,3 +134,8 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     hits = found.join(bars, "query_id").where(F.col("score") >= F.col("bar") - _SCORE_TOLERANCE)
     wanted = truth.count()
     return min(1.0, hits.count() / wanted) if wanted else 1.0
+
+
+def _first_places(rows: DataFrame, window: WindowSpec, places: int) -> DataFrame:
+    """The rows in a window's first places. Spark drops a task's other rows before the shuffle."""
+    return rows.withColumn("place", F.dense_rank().over(window)).where(F.col("place") <= places).drop("place")

@@ -8,6 +8,8 @@ from churnloom.llm import jobs
 from churnloom.llm.neighbours import NeighbourIndex
 from churnloom.llm.nn_descent import Descent
 from churnloom.llm.ranked_lists import Entries
+from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from churnloom.session import changed_settings
 from churnloom.storage.workspace import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -63,6 +65,19 @@ def test_odd_vectors_copies_and_ties(spark):
     assert_same_rows(found, brute_force(usable, [-50, 0, 1, 2, 3, 4, 100, 101, 399], 5))
 
 
+def test_a_crowd_that_half_precision_cannot_tell_apart_is_ranked_exactly_in_slices(spark):
+    shifts = np.random.default_rng(1).uniform(0, 1e-5, 600)
+    vectors = {key: [3.0, 4.0 + shift] for key, shift in enumerate(shifts)} | {600: [1.0, 0.0], 601: [-1.0, 3.0]}
+    vectors[602] = [1.0, -0.1]
+    weaker_repeats = [(602, [1.0, -0.1 - step / 100]) for step in range(1, 7)]
+    rows = small_table(spark, [*vectors.items(), *weaker_repeats], EMBEDDINGS)
+    with changed_settings(spark, {HOT_KEY_ROWS_SETTING: "50"}):
+        index = NeighbourIndex.build(rows)
+        assert HotKeys.find(index.rows, "code").slices
+        found = index.search(rows.where("vec_id IN (600, 601)"), count=5).nearest
+    assert_same_rows(found, brute_force(vectors, [600, 601], 5))
+
+
 @pytest.mark.parametrize("size", [0, 1, 2])
 def test_too_few_candidates_are_all_returned(spark, size):
     vectors = {key: [1.0, float(key)] for key in range(size)}
