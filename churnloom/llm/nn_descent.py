@@ -1,8 +1,9 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
 
-Every node starts with random neighbours. In each iteration, a node's circle is the nodes that it lists and the
-closest that list it. Any two in a circle are neighbours of a neighbour; they are compared and offered to each other's
-lists. Circles are joined to their members' vectors by shard, so a vector travels once per shard that needs it.
+Every node starts with neighbours from a few random leaves. In each iteration, a node's circle is the nodes that it
+lists and the closest that list it. Any two in a circle are neighbours of a neighbour; they are compared and offered to
+each other's lists. Circles are joined to their members' vectors by shard, so a vector travels once per shard that
+needs it.
 """
 
 import math
@@ -11,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnloom.llm.projection_leaves import leaf_offers
 from churnloom.llm.ranked_lists import LIST_SCHEMA, UNSCORED, Entries, best_of, floor_score, followed, merge_lists
 from churnloom.llm.vectors import directions
 from churnloom.storage.workspace import LoopState
@@ -24,12 +26,15 @@ _CIRCLES_AT_ONCE = 128
 class Descent(NamedTuple):
     """``degree`` is the length of the lists, and ``offers`` what one circle may offer to one member in an iteration.
 
-    The descent ends when less than ``min_change`` of all entries are new. A shard has at most ``shard_nodes`` circles,
-    and a task holds the vectors of all their members, so lower it for vectors of many hundred dimensions.
+    The descent starts from ``trees`` trees with leaves of ``leaf_nodes``, each of which offers half a list, and ends
+    when less than ``min_change`` of all entries are new. A shard has at most ``shard_nodes`` circles, and a task holds
+    the vectors of all their members, so lower it for vectors of many hundred dimensions.
     """
 
     degree: int = 32
     offers: int = 4
+    trees: int = 8
+    leaf_nodes: int = 1024
     min_change: float = 0.05
     max_iterations: int = 30
     shard_nodes: int = 4096
@@ -44,12 +49,13 @@ def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
 def neighbour_graph(codes: DataFrame, size: int, descent: Descent = Descent()) -> DataFrame:
     """Each ``node`` and its ``neighbours`` in both directions. ``codes`` has ``size`` nodes, numbered from 0."""
     shards = shard_count(codes.sparkSession, size, descent.shard_nodes)
-    lists, list_state, circle_state = _random_lists(codes, size, descent), LoopState(), LoopState()
-    for iteration in range(descent.max_iterations):
+    list_state, circle_state = LoopState(), LoopState()
+    offers = leaf_offers(codes, size, descent.trees, descent.leaf_nodes, math.ceil(descent.degree / 2), descent.seed)
+    lists = list_state.materialize(merge_lists(offers, descent.degree, shards))
+    for _ in range(descent.max_iterations):
         nodes = codes.join(lists.select(F.col("owner").alias("node"), floor_score(descent.degree)), "node")
         circles = circle_state.materialize(_circles(lists, descent.degree, shards).drop("scores"))
-        offers = _local_join(circles, nodes, descent, shards)
-        offers = followed(lists).union(offers) if iteration else offers
+        offers = followed(lists).union(_local_join(circles, nodes, descent, shards))
         lists = list_state.materialize(merge_lists(offers, descent.degree, shards))
         new_entries = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
         if new_entries <= descent.min_change * size * descent.degree:
@@ -58,23 +64,6 @@ def neighbour_graph(codes: DataFrame, size: int, descent: Descent = Descent()) -
     return circles.select(F.col("owner").alias("node"), F.col("nodes").alias("neighbours"))
 
 
-def _random_lists(codes: DataFrame, size: int, descent: Descent) -> DataFrame:
-    """One pick from each of ``degree`` equal stretches of the other nodes, so no node is picked twice."""
-    picks = max(0, min(descent.degree, size - 1))
-    stretch = (size - 1) // max(1, picks)
-
-    def pick(number: Column) -> Column:
-        draw = F.pmod(F.xxhash64(F.lit(descent.seed), "node", number), stretch)
-        return (F.col("node") + 1 + number * stretch + draw) % size
-
-    return codes.select(
-        F.col("node").alias("owner"),
-        F.transform(F.lit(list(range(picks))).cast("array<long>"), pick).alias("nodes"),
-        F.array_repeat(F.lit(UNSCORED).cast("float"), picks).alias("scores"),
-        F.array_repeat(F.lit(True), picks).alias("fresh"),
-    )
-
-
 def _circles(lists: DataFrame, degree: int, shards: int) -> DataFrame:
     """The closest ``2 * degree`` of the nodes that each node lists or is listed by, however many list it."""
 

@@ -7,7 +7,9 @@ import pytest
 from churnloom.llm import jobs
 from churnloom.llm.neighbours import NeighbourIndex
 from churnloom.llm.nn_descent import Descent
+from churnloom.llm.projection_leaves import leaf_offers
 from churnloom.llm.ranked_lists import Entries
+from churnloom.llm.vectors import direction_code
 from churnloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
 from churnloom.session import changed_settings
 from churnloom.storage.workspace import small_table
@@ -16,6 +18,9 @@ from tests.llm.corpus import with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
+# Leaves this few and small leave it to the descent to find the neighbours.
+POOR_START = {"trees": 2, "leaf_nodes": 8}
+
 
 def brute_force(vectors, queries, count):
     def cosine(one, other):
@@ -41,10 +46,20 @@ def test_lists_keep_their_best_distinct_entries_and_what_was_followed():
     ]
 
 
+def test_a_crowded_cell_is_dealt_into_small_leaves_that_differ_between_trees(spark):
+    points = [*(1 + np.random.default_rng(2).normal(size=(400, 8)) / 1000).tolist(), [-1.0] * 8]
+    rows = small_table(spark, enumerate(points), "node long, vector array<double>")
+    codes = rows.select("node", direction_code("vector", 8).alias("code"))
+    lists = leaf_offers(codes, len(points), trees=3, leaf_nodes=20, most=len(points), seed=0).collect()
+    assert {row.owner for row in lists} == set(range(len(points)))
+    assert all(len(row.nodes) < 40 and row.owner not in row.nodes for row in lists)
+    assert len({frozenset(row.nodes) for row in lists if row.owner == 0}) == 3
+
+
 def test_descent_finds_true_neighbours_and_new_queries_walk_to_theirs(spark):
     points = np.random.default_rng(0).normal(size=(1530, 6))
     rows = small_table(spark, enumerate(points.tolist()), EMBEDDINGS)
-    index = NeighbourIndex.build(rows.where("vec_id < 1500"), descent=Descent(degree=12, min_change=0.1))
+    index = NeighbourIndex.build(rows.where("vec_id < 1500"), descent=Descent(degree=12, min_change=0.1, **POOR_START))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     closest = np.argsort(-units @ units[:1500].T)
     assert np.mean([np.isin(closest[node, 1:6], listed) for node, listed in index.graph.collect()]) > 0.97
