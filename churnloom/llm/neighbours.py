@@ -12,7 +12,7 @@ from churnloom.llm.vectors import cosine, direction_code, exact_nearest, top_ran
 from churnloom.operators.joins import expand_scattered
 from churnloom.operators.ranking import with_positions
 from churnloom.operators.skew import HotKeys
-from churnloom.storage.workspace import materialize
+from churnloom.storage.workspace import LoopState, materialize, short_lived_shuffles
 
 _QUERIES_PER_SHARD = 4096
 
@@ -52,14 +52,16 @@ class NeighbourIndex:
 
         Shorter vectors count as padded with zeros. Other columns are ignored, and an index may be empty.
         """
-        usable = materialize(usable_vectors(embeddings, key, vector))
+        stored_rows = LoopState()
+        usable = stored_rows.materialize(usable_vectors(embeddings, key, vector))
         dimensions = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-        rows = materialize(usable.withColumn("code", direction_code("vector", dimensions)))
+        rows = stored_rows.materialize(usable.withColumn("code", direction_code("vector", dimensions)))
         distinct = rows.groupBy("code").agg(F.min("id").alias("first_id"), F.lit(0).alias("all"))
         numbered = with_positions(distinct, "all", ["first_id", "code"], F.lit(1))
         nodes = materialize(numbered.select(F.col("before").alias("node"), "code"))
         size = nodes.count()
-        graph = materialize(neighbour_graph(nodes, size, descent))
+        with short_lived_shuffles(rows.sparkSession):
+            graph = materialize(neighbour_graph(nodes, size, descent))
         return cls(rows, nodes, graph, size, dimensions, shard_count(rows.sparkSession, size, descent.shard_nodes))
 
     def search(
@@ -89,8 +91,9 @@ class NeighbourIndex:
 
         def attempt(width: int) -> SearchResult:
             starts = self._starts(asked, width)
-            beams = greedy_search(starts, self.graph, self.nodes, width, self.shards, query_shards)
-            nearest = materialize(self._rescored(beams, asked, count))
+            with short_lived_shuffles(asked.sparkSession):
+                beams = greedy_search(starts, self.graph, self.nodes, width, self.shards, query_shards)
+                nearest = materialize(self._rescored(beams, asked, count))
             return SearchResult(nearest, recall(nearest, truth), width)
 
         result = attempt(max(beam_width, _RESCORED * (count + 1)))
