@@ -5,43 +5,57 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and is due before
 to the released block with the earliest deadline. After any ``t`` slots, a source has then had more than ``w * t - 1``
 blocks and fewer than ``w * t + 1`` (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Weights are given as whole shares, so the order repeats after as many slots as the shares add up to. It is worked out
-for one such period, and each document finds its slot by arithmetic and a look into that small table.
+Weights are given as whole shares, which may be as fine as wanted. The order is worked out in parallel, for as many
+slots as the documents reach. It repeats after as many as the shares add up to, so one such period is always enough.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.llm.columns import restore, set_aside
+from churnloom.llm.deadlines import earliest_deadline_first
+from churnloom.operators.joins import lookup
+from churnloom.operators.ranking import with_running_sums
 from churnloom.operators.skew import shuffle_partitions
 from churnloom.storage.workspace import materialize
 
 BLOCK_SIZE = 4
+MAX_IDLE = 0.01
 
-# Bounds the table of one period, which is broadcast.
-MAX_PERIOD = 10_000
+# Tempered shares count millionths of a block, so rounding moves a source's target by far less than a document.
+_SHARES_PER_BLOCK = 1_000_000
+
+# A source's turns are listed in runs of this length, which spread over the tasks.
+_TURNS_PER_RUN = 256
 
 # Buckets land on tasks by hash, which is even only if a source has several per task.
 _BUCKETS_PER_TASK = 4
 
 
 def tempered_shares(
-    docs: DataFrame, source: str = "source", size: str | None = None, exponent: float = 0.5, resolution: int = 1000
+    docs: DataFrame,
+    source: str = "source",
+    size: str | None = None,
+    exponent: float = 0.5,
+    *,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``source`` and ``share``: target weights that hold large sources back and ask of no source more than it has.
 
     Up to the mean size, a source's weight follows its size. Beyond that it grows only with the size to the power of
-    ``exponent``. Shares add up to about ``resolution``, and sources too small for one are pooled as the null source.
+    ``exponent``. Sources with under a thousandth of the whole are pooled as the null source.
+
+    A short last block takes a whole slot, and counts as a whole one. Interleaved with the same ``size`` and
+    ``block_size``, sources up to the mean size therefore have all their blocks in the mix.
     """
     sizes = docs.select(F.col(source).alias("source"), _amount(size).alias("size"))
     sizes = materialize(sizes.groupBy("source").agg(F.sum("size").alias("size")).where(F.col("size") > 0))
-    is_listed = F.col("size") >= sizes.agg(F.sum("size") / resolution).scalar()
-    pooled = sizes.groupBy(F.when(is_listed, F.col("source")).alias("source")).agg(F.sum("size").alias("size"))
-    all_sources = Window.partitionBy()
-    relative = F.col("size") / F.avg("size").over(all_sources)
-    targets = pooled.select("source", F.least(relative, relative**exponent).alias("target"))
-    share = F.floor(F.round(resolution * F.col("target") / F.sum("target").over(all_sources), 6))
-    return targets.select("source", F.greatest(share, F.lit(1)).alias("share"))
+    is_listed = F.col("size") >= sizes.agg(F.sum("size") / 1000).scalar()
+    sizes = sizes.groupBy(F.when(is_listed, F.col("source")).alias("source")).agg(F.sum("size").alias("size"))
+    sizes = materialize(sizes)
+    relative = F.col("size") / sizes.agg(F.avg("size")).scalar()
+    target = _ceil_div(F.col("size"), block_size) * F.least(F.lit(1), relative ** (exponent - 1))
+    return sizes.select("source", F.ceil(target * _SHARES_PER_BLOCK).alias("share"))
 
 
 def interleave_sources(
@@ -51,7 +65,7 @@ def interleave_sources(
     source: str = "source",
     size: str | None = None,
     block_size: int = BLOCK_SIZE,
-    max_idle: float = 0.01,
+    max_idle: float = MAX_IDLE,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``, in place of columns so named.
@@ -66,91 +80,115 @@ def interleave_sources(
     the weight, so with 0 it ends at the first empty slot. Later rows keep their slots, but ``in_mix`` is false. Every
     row stays; rows with equal or null keys follow one another in any order.
     """
-    lanes = _lanes(shares)
-    period = lanes.agg(F.sum("share")).first()[0] or 1
-    if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}; scale them down to at most {MAX_PERIOD}")
-    turns = F.broadcast(materialize(_earliest_deadline_first(lanes.where(F.col("share") > 0), period)))
+    return _schedule(docs, shares, key, source, size, block_size, max_idle, seed, beyond_mix=True)
+
 
+def mixed_corpus(docs: DataFrame, shares: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The rows that ``interleave_sources`` puts into the mix, unchanged and in the order of their slots."""
+    rows = set_aside(docs, key=key, source=source)
+    scheduled = _schedule(rows, shares, "key", "source", None, BLOCK_SIZE, MAX_IDLE, seed=0, beyond_mix=False)
+    return restore(scheduled.where("in_mix").orderBy("slot", "key"), docs)
+
+
+def _schedule(
+    docs: DataFrame,
+    shares: DataFrame,
+    key: str,
+    source: str,
+    size: str | None,
+    block_size: int,
+    max_idle: float,
+    seed: int,
+    beyond_mix: bool,
+) -> DataFrame:
+    """``interleave_sources``. Without ``beyond_mix``, rows that aren't in the mix may be left without a slot."""
+    lanes, period = _lanes(shares)
     rows = set_aside(docs, source=source, draw=F.xxhash64(F.lit(seed), key), size=_amount(size))
     rows = _with_lanes(rows, lanes).withColumn("bucket", _bucket(rows))
     buckets = materialize(rows.groupBy("lane", "bucket").agg(F.sum("size").alias("size")))
-    end = _end_of_mix(buckets, turns, period, block_size, max_idle)
 
-    blocks = _with_positions(rows, buckets).withColumn("block", _floor_div(F.col("position"), block_size))
     block, share = F.col("block"), F.col("share")
+    release, deadline = _release(block, share, period), _deadline(block, share, period)
+    missing = materialize(_first_missing_blocks(buckets, lanes, block_size).withColumn("deadline", deadline))
+    latest_end = None if beyond_mix else _end_of_mix(missing, "deadline", period, max_idle)
+    horizon = latest_end or missing.agg(F.max("deadline")).first()[0] or 0
+    turns = _turns(missing, period, min(horizon, period))
+    end = _end_of_mix(_with_slots(missing, turns, period), "slot", period, max_idle)
+
+    blocks = _with_positions(rows, buckets).withColumn("block", _floor_div(F.col("position"), block_size))
     return restore(
         _with_slots(blocks, turns, period),
         docs,
         weight=share / period,
         block=F.when(share.isNotNull(), block),
-        release=_release(block, share, period),
-        deadline=_deadline(block, share, period),
+        release=release,
+        deadline=deadline,
         slot="slot",
         in_mix=F.coalesce(F.col("slot") < end, F.col("slot").isNotNull()),
     )
 
 
-def mixed_corpus(docs: DataFrame, shares: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The rows that ``interleave_sources`` puts into the mix, unchanged and in the order of their slots."""
-    scheduled = interleave_sources(set_aside(docs, key=key, source=source), shares, "key")
-    return restore(scheduled.where("in_mix").orderBy("slot", "key"), docs)
-
-
 def _amount(size: str | None) -> Column:
     return (F.greatest(size, F.lit(0)) if size else F.lit(1)).cast("long")
 
 
-def _floor_div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))
+def _wide(number: Column) -> Column:
+    """A whole number that can be multiplied by a fine share without overflow."""
+    return number.cast("decimal(19, 0)")
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _floor_div(block * period, share)
+def _floor_div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor).cast("long"))
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _floor_div((block + 1) * period + share - 1, share)
+def _ceil_div(dividend: Column, divisor: Column | int) -> Column:
+    return _floor_div(dividend + divisor - 1, divisor)
+
 
+def _release(block: Column, share: Column, period: int) -> Column:
+    return _floor_div(_wide(block) * period, share)
 
-def _lanes(shares: DataFrame) -> DataFrame:
-    """The listed sources, numbered from 0 in ``lane`` with the heaviest first."""
-    listed = materialize(shares.groupBy("source").agg(F.coalesce(F.sum("share"), F.lit(0)).alias("share")))
-    sources, invalid = listed.agg(F.count("*"), F.count_if((F.col("share") < 0) | (F.col("share") % 1 != 0))).first()
-    if invalid or sources > MAX_PERIOD:
-        raise ValueError(f"Shares must be whole numbers from 0 up, for at most {MAX_PERIOD} sources")
-    lane = F.row_number().over(Window.orderBy(F.desc("share"), "source")) - 1
-    return materialize(listed.select("source", F.col("share").cast("long"), lane.alias("lane")))
 
+def _deadline(block: Column, share: Column, period: int) -> Column:
+    return _ceil_div(_wide(block + 1) * period, share)
 
-def _earliest_deadline_first(lanes: DataFrame, period: int) -> DataFrame:
-    """One period: the ``offset`` of the slot in which each ``lane`` has its ``turn``. Ties go to the lower lane."""
 
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, lane: Column) -> Column:
-            share = F.col("shares")[lane]
-            due = F.struct(_deadline(block, share, period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(block, share, period) <= slot, due)
+def _with_share_before(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    return with_running_sums(rows.withColumn("all", F.lit(0)), "all", order_by, ["share"])
 
-        def grant(winner: Column) -> Column:
-            served = F.transform(state.served, lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state.order, winner).alias("order"))
 
-        return F.transform(F.array(F.array_min(F.transform(state.served, claim)).lane), grant)[0]
+def _lanes(shares: DataFrame) -> tuple[DataFrame, int]:
+    """The listed sources and the period. A ``lane`` is the sum of the shares before it, with the heaviest first.
 
-    by_lane = lanes.agg(F.array_sort(F.collect_list(F.struct("lane", "share"))).share.alias("shares"))
-    none_served = F.array_repeat(F.lit(0), F.size("shares"))
-    start = F.struct(none_served.alias("served"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill).order
-    slots = by_lane.where(F.size("shares") > 0).select("shares", F.posexplode(order).alias("offset", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return slots.select("lane", F.col("shares")[F.col("lane")].alias("share"), turn.alias("turn"), "offset")
+    Sources without a positive share have a null one, and lane -1.
+    """
+    share = F.col("share")
+    listed = materialize(shares.groupBy("source").agg(F.coalesce(F.sum(share), F.lit(0)).alias("share")))
+    period, invalid = listed.agg(F.sum(share), F.count_if((share < 0) | (share % 1 != 0))).first()
+    if invalid:
+        raise ValueError("Shares must be whole numbers from 0 up")
+    placed = _with_share_before(listed.withColumn("share", share.cast("long")), F.desc("share"), "source")
+    lane = F.when(share > 0, F.col("share_before")).otherwise(-1)
+    lanes = placed.select("source", F.when(share > 0, share).alias("share"), lane.alias("lane"))
+    return materialize(lanes), int(period or 1)
+
+
+def _turns(lanes: DataFrame, period: int, slots: int) -> DataFrame:
+    """The first ``slots`` of a period: the ``offset`` of each ``turn``. A lane's turns count from ``lane`` up."""
+    block, share, first = F.col("block"), F.col("share"), F.col("first")
+    last = _ceil_div(_wide(share) * slots, period) - 1
+    runs = lanes.select("lane", "share", F.explode(F.sequence(F.lit(0), last, F.lit(_TURNS_PER_RUN))).alias("first"))
+    runs = runs.repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+    blocks = runs.withColumn("block", F.explode(F.sequence(first, F.least(first + _TURNS_PER_RUN - 1, last))))
+    jobs = blocks.select(F.col("lane") + block, _release(block, share, period), _deadline(block, share, period))
+    return earliest_deadline_first(jobs.toDF("job", "release", "deadline"), slots).toDF("turn", "offset")
 
 
 def _with_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-    rest = lanes.where(F.col("source").isNull()).first()
-    joined = rows.join(F.broadcast(lanes.select("source", "lane")), "source", "left")
-    return joined.withColumn("lane", F.coalesce("lane", F.lit(rest.lane if rest else -1)))
+    """Add each row's ``lane`` and its ``share``."""
+    rest_lane, rest_share = lanes.where(F.isnull("source")).select("lane", "share").first() or (-1, None)
+    share = F.when(F.isnull("lane"), F.lit(rest_share)).otherwise(F.col("share"))
+    return lookup(rows, lanes, "source").withColumns({"lane": F.coalesce("lane", F.lit(rest_lane)), "share": share})
 
 
 def _bucket(rows: DataFrame) -> Column:
@@ -171,18 +209,22 @@ def _with_positions(rows: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """Add the ``share`` of each row's ``lane``, and the ``slot`` of its ``block``."""
+    """Add the ``slot`` of each row's ``block``. Rows without a share get negative turns, to spread over the tasks."""
+    block, share = F.col("block"), F.col("share")
     return (
-        blocks.join(turns.where(F.col("turn") == 0).select("lane", "share"), "lane", "left")
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(turns.drop("share"), ["lane", "turn"], "left")
-        .withColumn("slot", _floor_div(F.col("block"), F.col("share")) * period + F.col("offset"))
+        blocks.withColumn("turn", F.coalesce(F.col("lane") + block % share, -1 - block))
+        .join(turns, "turn", "left")
+        .withColumn("slot", _floor_div(block, share) * period + F.col("offset"))
     )
 
 
-def _end_of_mix(buckets: DataFrame, turns: DataFrame, period: int, block_size: int, max_idle: float) -> int | None:
-    sizes = buckets.select("lane", "size").union(turns.select("lane", F.lit(0)))
-    first_missing = sizes.groupBy("lane").agg(_floor_div(F.sum("size") + block_size - 1, block_size).alias("block"))
-    idle = F.sum("share").over(Window.orderBy("slot")) / period
-    dry = _with_slots(first_missing, turns, period).withColumn("idle", idle)
-    return dry.where(F.col("idle") > max_idle).agg(F.min("slot")).first()[0]
+def _first_missing_blocks(buckets: DataFrame, lanes: DataFrame, block_size: int) -> DataFrame:
+    """For each ``lane`` with a ``share``, the ``block`` at which it runs dry."""
+    sizes = lanes.dropna(subset="share").join(buckets.groupBy("lane").agg(F.sum("size").alias("size")), "lane", "left")
+    return sizes.select("lane", "share", _ceil_div(F.coalesce("size", F.lit(0)), block_size).alias("block"))
+
+
+def _end_of_mix(missing: DataFrame, time: str, period: int, max_idle: float) -> int | None:
+    """The ``time`` of the missing block with which dry lanes come to hold more than ``max_idle`` of the weight."""
+    dry = _with_share_before(missing.select("lane", "share", time).dropna(), time, "lane")
+    return dry.where((F.col("share_before") + F.col("share")) / period > max_idle).agg(F.min(time)).first()[0]
