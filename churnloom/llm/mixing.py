@@ -43,16 +43,13 @@ def tempered_shares(
     """``source`` and ``share``: target weights that hold large sources back and ask of no source more than it has.
 
     Up to the mean size, a source's weight follows its size. Beyond that it grows only with the size to the power of
-    ``exponent``. Sources with under a thousandth of the whole are pooled as the null source.
+    ``exponent``. Every source has a share of its own, however small it is and however many there are.
 
     A short last block takes a whole slot, and counts as a whole one. Interleaved with the same ``size`` and
     ``block_size``, sources up to the mean size therefore have all their blocks in the mix.
     """
     sizes = docs.select(F.col(source).alias("source"), _amount(size).alias("size"))
     sizes = materialize(sizes.groupBy("source").agg(F.sum("size").alias("size")).where(F.col("size") > 0))
-    is_listed = F.col("size") >= sizes.agg(F.sum("size") / 1000).scalar()
-    sizes = sizes.groupBy(F.when(is_listed, F.col("source")).alias("source")).agg(F.sum("size").alias("size"))
-    sizes = materialize(sizes)
     relative = F.col("size") / sizes.agg(F.avg("size")).scalar()
     target = _ceil_div(F.col("size"), block_size) * F.least(F.lit(1), relative ** (exponent - 1))
     return sizes.select("source", F.ceil(target * _SHARES_PER_BLOCK).alias("share"))
