@@ -1,13 +1,22 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib import resources
 from typing import NamedTuple
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 
 class Template(NamedTuple):
     license: str
     text: str
 
 
+class FullText(NamedTuple):
+    license: str
+    title: str
+    text: str
+
+
 # The names under which one-line notices refer to a licence.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
@@ -98,5 +107,27 @@ TEMPLATES = (
     ),
     *(Template(name, _GNU_HEADER.format(*edition)) for name, edition in _GNU_EDITIONS.items()),
     *(Template(name, grant) for name, grant in _GRANTS.items()),
-    Template("LicenseRef-Proprietary", "All rights reserved."),
+    Template(PROPRIETARY, "All rights reserved."),
+)
+
+# Related licences share nearly all their words, and are told apart by their titles.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "The Artistic License Preamble",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+FULL_TEXTS = tuple(
+    FullText(name, title, (resources.files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8"))
+    for name, title in _TITLES.items()
 )

@@ -6,12 +6,13 @@ texts are read once, and only their passages on legal matters are shuffled.
 
 import json
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnloom.llm.license_templates import TEMPLATES, Template
+from churnloom.llm.license_templates import FULL_TEXTS, PROPRIETARY, TEMPLATES, FullText, Template
 from churnloom.operators.joins import lookup
 from churnloom.storage.workspace import materialize
 
@@ -26,6 +27,8 @@ _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 # Within a comment, a line of nothing but its markers ends a paragraph as a blank line does.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
+_SENTENCE_BREAK = r"[.!?;]\s+"
+_SEE_LICENSE_FILE = r"\b(licen[sc]e|copying)(\.(txt|md|rst)|\W+file)\b|\b(see|in the file)\W+(licen[sc]e|copying)\b"
 
 
 def scan_licenses(
@@ -36,6 +39,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     legal_words: Sequence[str] = LEGAL_WORDS,
     min_similarity: float = MIN_SIMILARITY,
+    full_texts: Sequence[FullText] = FULL_TEXTS,
 ) -> DataFrame:
     """For every row: its key and path, ``license``, ``origin``, ``license_path`` and the cosine ``similarity``.
 
@@ -44,6 +48,10 @@ def scan_licenses(
     the one that matches the most wording decides, and then the last by licence name. A licence file that matches
     nothing still shields its directory from those above, as ``NOASSERTION``.
 
+    A notice may share its line with other words, such as a holder and a year. If it only reserves all rights, it then
+    yields to any other notice of the file, and to a reference to a licence file. Licence files are also compared with
+    those of ``full_texts`` whose title they bear.
+
     Null and empty texts have no header, and long ones are read whole. A row with a null path inherits nothing. Keys
     and rows may repeat, and other columns are ignored.
     """
@@ -57,10 +65,12 @@ def scan_licenses(
             "path",
             is_license_file.alias("is_license_file"),
             _legal_passages(F.col("text"), is_license_file, legal_words).alias("passages"),
-        ).withColumn("content", F.md5(F.to_json("passages")))
+        ).withColumn("content", F.md5(F.to_json(F.struct("is_license_file", "passages"))))
     )
-    passages = scanned.select("content", F.explode("passages").alias("passage")).distinct()
-    matches = _cosines(passages, templates).where(F.col("similarity") >= min_similarity)
+    matches = _notice_cosines(scanned, templates, legal_words)
+    if full_texts:
+        matches = matches.unionByName(_full_text_cosines(scanned.where("is_license_file"), full_texts))
+    matches = matches.where(F.col("similarity") >= min_similarity)
     own = materialize(lookup(scanned.drop("passages"), _best_matches(matches), "content"))
 
     located = own.withColumn("directory", _directory(F.col("path")))
@@ -90,6 +100,48 @@ def _legal_passages(text: Column, is_license_file: Column, legal_words: Sequence
     return F.array_distinct(F.transform(F.array(F.lower(text)), passages)[0])
 
 
+def _word_for_word(wordings: Iterable[str], first_terms: int | None = None) -> str:
+    """A pattern for any of the wordings in lower case, the longest first, with any marks between their terms."""
+    listed = {tuple(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", wording.lower())[:first_terms]) for wording in wordings}
+    choices = (r"[^\p{L}\d]*+".join(map(re.escape, terms)) for terms in sorted(listed, reverse=True))
+    return rf"(?<![\p{{L}}\d])(?<!not )(?:{'|'.join(choices)})(?![\p{{L}}\d]|\.\d)"
+
+
+def _notice_cosines(scanned: DataFrame, templates: Sequence[Template], legal_words: Sequence[str]) -> DataFrame:
+    """The cosines of the passages, for which ``is_whole`` holds, and of their parts.
+
+    Parts are a passage's legal sentences, their ends from where a template's first words stand, and any template that
+    it holds word for word.
+    """
+    wordings = [wording for _, wording in templates]
+    opening = _word_for_word(wordings, first_terms=2)
+    sentences = F.filter(F.split("passage", _SENTENCE_BREAK), lambda one: F.exists(F.lit([*legal_words]), one.contains))
+    ends = F.transform(sentences, lambda one: F.regexp_extract_all(one, F.lit(f"(?s){opening}.*"), 0))
+    quoted = F.regexp_extract_all("passage", F.lit(f"(?={opening}){_word_for_word(wordings)}"), 0)
+    part = F.explode(F.array_distinct(F.concat(F.array("passage"), sentences, F.flatten(ends), quoted)))
+
+    refers = F.exists("passages", lambda passage: passage.rlike(_SEE_LICENSE_FILE)).alias("refers")
+    passages = scanned.select("content", refers, "passages").withColumn("passage", F.explode("passages"))
+    parts = passages.drop("passages").withColumn("part", part).groupBy("content", "refers", "part")
+    parts = parts.agg(F.max(F.col("part") == F.col("passage")).alias("is_whole")).withColumnRenamed("part", "passage")
+    return _cosines(parts, templates).where(~(F.col("refers") & _reserves_in_passing())).drop("refers")
+
+
+def _full_text_cosines(license_files: DataFrame, full_texts: Sequence[FullText]) -> DataFrame:
+    """The cosines of the licence files' passages to the full texts whose title they bear."""
+    passage = F.col("passage")
+    titles = F.array(*(F.when(passage.rlike(_word_for_word([title])), name) for name, title, _ in full_texts))
+    passages = license_files.select("content", F.explode("passages").alias("passage")).distinct()
+    titled = passages.withColumn("titles", F.array_compact(titles)).where(F.size("titles") > 0)
+    cosines = _cosines(titled, [Template(name, text) for name, _, text in full_texts])
+    named = cosines.where(F.array_contains("titles", F.col("license")))
+    return named.drop("titles").withColumn("is_whole", F.lit(True))
+
+
+def _reserves_in_passing() -> Column:
+    return (F.col("license") == PROPRIETARY) & ~F.col("is_whole")
+
+
 def _term_counts(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     """Each distinct ``term`` of a text, with its damped ``frequency``."""
     terms = rows.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term"))
@@ -110,22 +162,28 @@ def _vocabulary(spark: SparkSession, templates: Sequence[Template]) -> DataFrame
 
 
 def _cosines(passages: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The ``similarity`` of each passage to each template with which it shares a term."""
+    """The ``similarity`` of each passage to each template with which it shares a term. Other columns are kept."""
+    keys = [*passages.drop("passage").columns, "number"]
     vocabulary = F.broadcast(materialize(_vocabulary(passages.sparkSession, templates)))
     numbered = passages.withColumn("number", F.xxhash64("passage")).repartition("content", "number")
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1 + math.log(1 + len(templates))))
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("content", "number")))
-    vectors = _term_counts(numbered, "passage", "content", "number").join(vocabulary, "term", "left")
-    products = vectors.withColumn("share", weight / length).select("content", "number", "share", F.inline("postings"))
+    vectors = _term_counts(numbered, "passage", *keys).join(vocabulary, "term", "left")
+    products = vectors.withColumn("share", weight / length).select(*keys, "share", F.inline("postings"))
     similarity = F.round(F.sum(F.col("share") * F.col("unit_weight")), 9).alias("similarity")
-    return products.groupBy("content", "number", "template", "license", "norm").agg(similarity)
+    return products.groupBy(*keys, "template", "license", "norm").agg(similarity)
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    evidence = F.round(F.col("similarity") * F.col("norm"), 6).alias("evidence")
-    match = F.struct(evidence, "license", "similarity")
-    closest = F.max_by(match, F.struct("similarity", match)).alias("match")
-    return matches.groupBy("content", "number").agg(closest).groupBy("content").agg(F.max("match").alias("match"))
+    """The ``match`` with the most evidence. Its similarity is that of a part only if no whole passage agrees."""
+    evidence = F.when(_reserves_in_passing(), 0.0).otherwise(F.round(F.col("similarity") * F.col("norm"), 6))
+    match = F.struct("evidence", "license", "similarity")
+    by_passage = matches.withColumn("evidence", evidence).groupBy("content", "number", "is_whole")
+    closest = by_passage.agg(F.max_by(match, F.struct("similarity", match)).alias("match"))
+    similarity = F.max_by("similarity", F.struct("is_whole", "evidence", "similarity")).alias("similarity")
+    by_license = closest.select("content", "is_whole", "match.*").groupBy("content", "license")
+    licenses = by_license.agg(F.max("evidence").alias("evidence"), similarity)
+    return licenses.groupBy("content").agg(F.max(match).alias("match"))
 
 
 def _own_finding() -> Column:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from churnloom.llm.license_templates import TEMPLATES, Template
+from churnloom.llm.license_templates import FULL_TEXTS, PROPRIETARY, TEMPLATES, Template
 from churnloom.llm.licenses import UNRECOGNISED, scan_licenses
 from churnloom.storage.workspace import small_table
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings
@@ -76,6 +76,34 @@ def test_files_take_their_own_header_or_else_the_nearest_licence_file(spark):
         assert_same_rows(scan_licenses(files).drop("doc_id", "similarity"), [(path, *rest) for path, _, *rest in rows])
 
 
+def test_a_notice_may_share_its_line_with_other_words(spark):
+    # The holders and their notices are made up for the test.
+    notices = {
+        "Copyright (c) 2020 Acme Inc. All rights reserved.": PROPRIETARY,
+        "(c) 2020 Acme Widgets all rights reserved worldwide": PROPRIETARY,
+        "// Copyright (c) 2020 Acme Inc. Licensed under the MIT License.": "MIT",
+        "Photo by Jane Doe, licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Photo (licensed under CC BY-SA 4.0) taken near Oslo by Jane Doe": "CC-BY-SA-4.0",
+        "Copyright 2020 Jane Doe, Acme Widgets, released under MIT license": "MIT",
+        "Acme Widgets 2020, licensed under the GNU Lesser\n# General Public License version 2.1 since May": "LGPL-2.1",
+        "Copyright (c) 2020 Acme Inc. All rights reserved.\nLicensed under the MIT License.": "MIT",
+        "Copyright (c) 2020 Acme Inc. All rights reserved.\nThe terms are found in the LICENSE file.": "ISC",
+        "Jane Doe says that the fishing boat is licensed under harbour rules.": "ISC",
+    }
+    rows = [(-1, "LICENSE", LONGEST["ISC"]), *((at, "x.c", text) for at, text in enumerate(notices))]
+    _, *found = sorted(scan_licenses(small_table(spark, rows, FILES)).collect())
+    assert [row.license for row in found] == list(notices.values())
+    assert all((row.origin == "inherited") == (row.license == "ISC") for row in found)
+
+
+def test_a_licence_file_is_recognised_by_its_full_text(spark):
+    texts = {name: text for name, _, text in FULL_TEXTS}
+    # Made up for the test: a relative of the GPL that has its words but another title.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU\s+General", "GNU Affero General", texts["GPL-3.0"])
+    rows = [(at, f"{at}/LICENSE", f"Copyright 2020 Nobody\n\n{text}") for at, text in enumerate(texts.values())]
+    assert [row.license for row in sorted(scan_licenses(small_table(spark, rows, FILES)).collect())] == list(texts)
+
+
 def test_an_empty_table_gives_no_findings(spark):
     assert scan_licenses(small_table(spark, [], FILES)).collect() == []
 
