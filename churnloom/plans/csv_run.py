@@ -1,5 +1,6 @@
 """The whole way from raw CSV files to a CSV file of scores, for teams whose tools exchange nothing else."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -19,7 +20,7 @@ from churnloom.plans.normalization import normalize_stored
 from churnloom.schemas import KEY, LABEL, SCORING_COHORT, TRAINING_COHORT
 from churnloom.session import side_by_side
 from churnloom.sources.csv_files import csv_writer, read_csv_export, write_csv_shards
-from churnloom.storage.workspace import job_folder
+from churnloom.storage.workspace import job_folder, materialize
 
 
 def churn_run_csv(
@@ -57,9 +58,19 @@ def churn_run_csv(
 def _write_features(spark: SparkSession, input_dir: str, folder: str, as_of: date) -> None:
     history, training, scoring = read_history(spark, input_dir, TRAINING_COHORT, SCORING_COHORT)
     history = history.with_stored_usage(TRAIN_FOREST.columns)
-    cohorts = ((TRAIN_ENCODED, training), (TRAIN_FOREST, training), (SCORE_ENCODED, scoring))
-    tables = {table.name: table.build(history, cohort, as_of) for table, cohort in cohorts}
-    side_by_side(spark, [partial(write_csv_shards, rows, f"{folder}/{name}") for name, rows in tables.items()])
+
+    def write_training() -> None:
+        """Both training tables are columns of the same rows, so the files are parsed and joined once for the two."""
+        tables = TRAIN_ENCODED, TRAIN_FOREST
+        both = replace(TRAIN_FOREST, columns=tuple(dict.fromkeys(name for table in tables for name in table.columns)))
+        rows = materialize(both.build(history, training, as_of))
+        writes = (partial(write_csv_shards, rows.select(*table.columns), f"{folder}/{table.name}") for table in tables)
+        side_by_side(spark, writes)
+
+    def write_scoring() -> None:
+        write_csv_shards(SCORE_ENCODED.build(history, scoring, as_of), f"{folder}/{SCORE_ENCODED.name}")
+
+    side_by_side(spark, [write_training, write_scoring])
 
 
 def _train_lasso(spark: SparkSession, folder: str) -> Row:

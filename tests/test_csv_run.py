@@ -1,11 +1,13 @@
 import pytest
 
+from churnloom.features.tables import TRAIN_ENCODED, TRAIN_FOREST, History
+from churnloom.functions.dates import AS_OF
 from churnloom.models.forest import ForestSettings
-from churnloom.plans.csv_run import churn_run_csv
+from churnloom.plans.csv_run import _write_features, churn_run_csv
 from churnloom.plans.lasso_jobs import lasso_cv
 from churnloom.plans.scoring import score_cohort
 from churnloom.schemas import MEMBERS, PAYMENTS, SCORING_COHORT, TRAINING_COHORT, USER_LOGS
-from churnloom.sources.csv_files import write_csv_shards
+from churnloom.sources.csv_files import read_csv_export, write_csv_shards
 from churnloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, expected, read_csv_records
 
@@ -24,3 +26,13 @@ def test_handing_over_as_csv_changes_no_result(spark, awkward, tmp_path):
     labels = expected(awkward, "complete_cases")["is_churn"].to_numpy()
     assert figures.forest_rows == len(labels) and figures.forest_mse < 0.9 * labels.var()
     assert len(read_csv_records(tmp_path / "churn_run_csv" / "lasso_cv_stored" / "curve.csv")) == 100
+
+
+def test_both_training_tables_come_from_one_join(spark, worked_example, tmp_path, monkeypatch):
+    training_rows, joins = History.training_rows, []
+    monkeypatch.setattr(History, "training_rows", lambda *given: joins.append(given) or training_rows(*given))
+    _write_features(spark, worked_example, f"{tmp_path}/out", AS_OF)
+    assert len(joins) == 1
+    for table in (TRAIN_ENCODED, TRAIN_FOREST):
+        direct = table.from_folder(spark, worked_example)
+        assert_same_rows(read_csv_export(spark, f"{tmp_path}/out/{table.name}", direct.schema), direct)
