@@ -9,11 +9,10 @@ from churnloom.features.cases import Formula
 from churnloom.functions.statistics import squared_error
 from churnloom.models.folds import hold_out
 from churnloom.models.forest import ChurnForest, ForestSettings, TooFewCases, stored_nodes, task_count
-from churnloom.operators.row_identity import with_donor
+from churnloom.operators.row_identity import ROW_ID, with_donor
 from churnloom.storage.workspace import small_table
 
 _RISES = "predictor string, base_mse double, shuffled_mse double, mse_increase double, importance_rank int"
-_UNSHUFFLED = "_nothing"
 
 
 def impurity_importance(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -45,21 +44,13 @@ def permutation_importance(forest: ChurnForest, unseen: DataFrame, seed: int = 1
     row_count = unseen.count()
     if not row_count:
         raise TooFewCases("Permutation importance needs at least one held-out row")
-    formula, inputs = forest.encoding.formula, forest.encoding.inputs
-    variants = (_UNSHUFFLED, *inputs)
+    encoding, formula = forest.encoding, forest.encoding.formula
+    variants = range(1 + len(formula.terms))
     tasks = task_count(row_count * len(variants))
-    paired = with_donor(forest.encoding.identified(unseen, tasks), inputs, row_count, tasks, seed)
-    altered = (
-        F.struct(
-            F.lit(shuffled).alias("shuffled"),
-            *(F.col(f"donor.{name}").alias(name) if name == shuffled else name for name in inputs),
-        )
-        for shuffled in variants
-    )
-    predicted = forest.predict_banded(paired.select(formula.label, F.inline(F.array(*altered))))
-    errors = predicted.select("shuffled", squared_error(F.col(formula.label), F.col("prediction")).alias("error"))
-    means = (F.avg(F.when(F.col("shuffled") == name, F.col("error"))).alias(name) for name in variants)
-    base, *shuffled = errors.agg(*means).first()
+    rows = encoding.identified(unseen, tasks).select(ROW_ID, formula.label, *encoding.values.values())
+    predicted = forest.predict_swapped(with_donor(rows, encoding.inputs, row_count, tasks, seed))
+    errors = (squared_error(F.col(formula.label), F.col("predictions")[variant]) for variant in variants)
+    base, *shuffled = predicted.agg(*map(F.avg, errors)).first()
 
     mse = dict(zip(formula.terms, shuffled))
     rises = {name: mse[name] - base for name in mse}
